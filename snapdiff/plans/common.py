@@ -95,3 +95,44 @@ def resolve_run(spark: SparkSession, data_dir: str, run_date=None
 
 def empty_like(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB formulations of the same results, used as independent checks of
+# the DataFrame plans.  Tables are views under their own names.
+
+# White space as in WHITESPACE_CLASS, in RE2 syntax.
+WHITESPACE_RUN_RE2 = (r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                      r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+")
+
+
+def clean_display_text_sql(col: str) -> str:
+    return (f"NULLIF(replace(trim(regexp_replace({col}, '{WHITESPACE_RUN_RE2}', ' ', 'g')), "
+            f"'&amp;', '&'), '')")
+
+
+UTC_DATE_SQL = "CAST(timezone('UTC', {}) AS DATE)"
+
+# Daily snapshots: latest valid sighting per UTC day and job_ref.
+SNAPSHOTS_SQL = f"""
+SELECT snapshot_date, job_ref, sighting_id, crawl_id, seen_at, title, company, location,
+       salary_text, category, seniority, employment_type, tags
+FROM (
+  SELECT {UTC_DATE_SQL.format('seen_at')} AS snapshot_date, job_ref, sighting_id, crawl_id,
+         seen_at, {clean_display_text_sql('title')} AS title,
+         {clean_display_text_sql('company')} AS company,
+         {clean_display_text_sql('location')} AS location,
+         salary_text, category, seniority, employment_type, tags,
+         row_number() OVER (PARTITION BY {UTC_DATE_SQL.format('seen_at')}, job_ref
+                            ORDER BY seen_at DESC, sighting_id DESC) AS rn
+  FROM job_sightings WHERE job_ref IS NOT NULL) ranked
+WHERE rn = 1
+"""
+
+# Run date (latest snapshot date) and its t-1, as a one-row relation.
+RUN_DATES_SQL = """
+SELECT max(snapshot_date) AS run_date,
+       (SELECT max(snapshot_date) FROM snaps
+        WHERE snapshot_date < (SELECT max(snapshot_date) FROM snaps)) AS prev_date
+FROM snaps
+"""

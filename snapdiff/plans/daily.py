@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators import aggregates, compare
 from snapdiff.operators.snapshots import snapshot_pairs as pair_dates
-from snapdiff.plans.common import (CHANGE_COLUMNS, COMPARE, DATE, KEY, SNAPSHOT_COLUMNS,
-                                   as_date, empty_like, resolve_run, snapshots)
+from snapdiff.plans.common import (CHANGE_COLUMNS, COMPARE, DATE, KEY, RUN_DATES_SQL,
+                                   SNAPSHOT_COLUMNS, SNAPSHOTS_SQL, as_date, empty_like,
+                                   resolve_run, snapshots)
 from snapdiff.session import dataset_store
 from snapdiff.sources import files
 
@@ -214,3 +215,110 @@ def changed_columns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_jobs"),
         F.count_if(F.col("new_value").isNull()).alias("n_to_null"),
         F.count_if(F.col("old_value").isNull()).alias("n_from_null"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+BUILD_DAILY_SNAPSHOTS_SQL = SNAPSHOTS_SQL
+
+SNAPSHOT_PAIRS_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}),
+dates AS (SELECT DISTINCT snapshot_date FROM snaps)
+SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date,
+       CAST(snapshot_date - lag(snapshot_date) OVER (ORDER BY snapshot_date) AS INTEGER)
+         AS gap_days
+FROM dates
+"""
+
+NEW_JOBS_TODAY_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), run AS ({RUN_DATES_SQL})
+SELECT c.snapshot_date, c.job_ref, c.title, c.company, c.location, c.salary_text, c.category,
+       c.seniority
+FROM snaps c, run
+WHERE c.snapshot_date = run.run_date
+  AND c.job_ref NOT IN (SELECT job_ref FROM snaps p WHERE p.snapshot_date = run.prev_date)
+"""
+
+NEW_JOBS_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS n_jobs FROM ({NEW_JOBS_TODAY_SQL}) GROUP BY category
+"""
+
+_DIFF_LABELS = """
+  CASE WHEN p.job_ref IS NULL THEN 'added' WHEN c.job_ref IS NULL THEN 'removed'
+       WHEN c.title IS DISTINCT FROM p.title OR c.location IS DISTINCT FROM p.location
+         OR c.salary_text IS DISTINCT FROM p.salary_text THEN 'changed'
+       ELSE 'unchanged' END"""
+
+_DIFF_COLUMNS = """
+  CASE WHEN c.job_ref IS NOT NULL AND p.job_ref IS NOT NULL THEN list_filter([
+       CASE WHEN c.title IS DISTINCT FROM p.title THEN 'title' END,
+       CASE WHEN c.location IS DISTINCT FROM p.location THEN 'location' END,
+       CASE WHEN c.salary_text IS DISTINCT FROM p.salary_text THEN 'salary_text' END],
+       lambda x: x IS NOT NULL) ELSE CAST([] AS VARCHAR[]) END"""
+
+_DIFF_ATTRS = ", ".join(
+    f"CASE WHEN c.job_ref IS NULL THEN p.{a} ELSE c.{a} END AS {a}"
+    for a in ["title", "company", "location", "salary_text", "category"])
+
+SNAPSHOT_DIFF_LATEST_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), run AS ({RUN_DATES_SQL}),
+cur AS (SELECT s.* FROM snaps s, run WHERE s.snapshot_date = run.run_date),
+prev AS (SELECT s.* FROM snaps s, run WHERE s.snapshot_date = run.prev_date)
+SELECT (SELECT run_date FROM run) AS snapshot_date, coalesce(c.job_ref, p.job_ref) AS job_ref,
+       {_DIFF_LABELS} AS change_type, {_DIFF_COLUMNS} AS changed_columns, {_DIFF_ATTRS}
+FROM cur c FULL OUTER JOIN prev p ON c.job_ref = p.job_ref
+"""
+
+CHANGE_HISTORY_BACKFILL_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}),
+pairs AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+          FROM (SELECT DISTINCT snapshot_date FROM snaps)),
+shifted AS (SELECT pr.snapshot_date AS next_date, s.*
+            FROM snaps s JOIN pairs pr ON s.snapshot_date = pr.prev_date),
+labelled AS (
+  SELECT coalesce(c.snapshot_date, p.next_date) AS snapshot_date,
+         coalesce(c.job_ref, p.job_ref) AS job_ref, {_DIFF_LABELS} AS change_type,
+         {_DIFF_COLUMNS} AS changed_columns, {_DIFF_ATTRS}
+  FROM snaps c FULL OUTER JOIN shifted p
+    ON c.snapshot_date = p.next_date AND c.job_ref = p.job_ref)
+SELECT * FROM labelled WHERE change_type <> 'unchanged'
+"""
+
+DAILY_JOB_COUNTS_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), log AS ({CHANGE_HISTORY_BACKFILL_SQL}),
+o AS (SELECT snapshot_date, count(*) AS n_open FROM snaps GROUP BY 1),
+c AS (SELECT snapshot_date,
+             count(*) FILTER (WHERE change_type = 'added') AS n_added,
+             count(*) FILTER (WHERE change_type = 'removed') AS n_removed,
+             count(*) FILTER (WHERE change_type = 'changed') AS n_changed
+      FROM log GROUP BY 1)
+SELECT o.snapshot_date, o.n_open, coalesce(c.n_added, 0) AS n_added,
+       coalesce(c.n_removed, 0) AS n_removed, coalesce(c.n_changed, 0) AS n_changed
+FROM o LEFT JOIN c USING (snapshot_date)
+"""
+
+COUNT_JOBS_BY_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), run AS ({RUN_DATES_SQL})
+SELECT category, seniority, count(*) AS n_jobs
+FROM snaps, run WHERE snapshot_date = run.run_date
+GROUP BY category, seniority
+ORDER BY n_jobs DESC, category ASC NULLS LAST, seniority ASC NULLS LAST
+LIMIT 10
+"""
+
+ATTRIBUTE_CHANGE_LOG_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}),
+pairs AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+          FROM (SELECT DISTINCT snapshot_date FROM snaps)),
+both_days AS (
+  SELECT c.snapshot_date, c.job_ref, c.title AS ct, p.title AS pt, c.location AS cl,
+         p.location AS pl, c.salary_text AS cs, p.salary_text AS ps
+  FROM snaps c JOIN pairs pr ON c.snapshot_date = pr.snapshot_date
+  JOIN snaps p ON p.snapshot_date = pr.prev_date AND p.job_ref = c.job_ref)
+SELECT snapshot_date, job_ref, 'title' AS column_name, pt AS old_value, ct AS new_value
+FROM both_days WHERE ct IS DISTINCT FROM pt
+UNION ALL
+SELECT snapshot_date, job_ref, 'location', pl, cl FROM both_days WHERE cl IS DISTINCT FROM pl
+UNION ALL
+SELECT snapshot_date, job_ref, 'salary_text', ps, cs FROM both_days WHERE cs IS DISTINCT FROM ps
+"""
