@@ -9,7 +9,8 @@ from snapdiff.functions.location import countries, places, work_mode
 from snapdiff.functions.salary import parse_salary
 from snapdiff.functions.text import WHITESPACE_CLASS, utc_date, week_start
 from snapdiff.operators import aggregates
-from snapdiff.plans.common import DATE, KEY, resolve_run, snapshots, valid_sightings
+from snapdiff.plans.common import (DATE, KEY, SNAPSHOTS_SQL, WHITESPACE_RUN_RE2, resolve_run,
+                                   snapshots, valid_sightings)
 from snapdiff.sources import tables
 
 
@@ -267,3 +268,62 @@ def approx_top_skills(spark: SparkSession, data_dir: str, top: int = 20) -> Data
               .where(F.col("skill").isNotNull()).select("sighting_id", "skill").distinct())
     counts = skills.groupBy("skill").agg(F.count(F.lit(1)).alias("n_est"))
     return counts.orderBy(F.col("n_est").desc(), F.col("skill")).limit(top)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_AMOUNT_RE2 = r"(\d+(?:,\d+)*)([Kk])?"
+_SALARY_RE2 = (r"^(?:(USD|EUR|GBP|CAD|INR|CHF) )?([$€£])?" + _AMOUNT_RE2
+               + r"(?: *[-–] *([$€£])?" + _AMOUNT_RE2 + r")?( per hour)?$")
+
+
+def _amount_sql(d: int, k: int) -> str:
+    g = f"regexp_extract(t, '{_SALARY_RE2}', {{}})"
+    return (f"CAST(replace({g.format(d)}, ',', '') AS DOUBLE) * "
+            f"CASE WHEN {g.format(k)} <> '' THEN 1000 ELSE 1 END")
+
+
+def _symbol_sql(i: int) -> str:
+    g = f"regexp_extract(t, '{_SALARY_RE2}', {i})"
+    return f"CASE {g} WHEN '$' THEN 'USD' WHEN '€' THEN 'EUR' WHEN '£' THEN 'GBP' END"
+
+
+SALARY_PARSE_SQL = f"""
+WITH x AS (SELECT DISTINCT salary_text, trim(salary_text) AS t FROM job_sightings
+           WHERE salary_text IS NOT NULL),
+y AS (SELECT *, regexp_full_match(t, '{_SALARY_RE2}') AS ok FROM x)
+SELECT salary_text, ok AS parsed,
+       CASE WHEN ok THEN coalesce(nullif(regexp_extract(t, '{_SALARY_RE2}', 1), ''),
+                                  {_symbol_sql(2)}, {_symbol_sql(5)}) END AS currency,
+       CASE WHEN ok THEN {_amount_sql(3, 4)} END AS min_amount,
+       CASE WHEN ok THEN CASE WHEN regexp_extract(t, '{_SALARY_RE2}', 6) <> ''
+                              THEN {_amount_sql(6, 7)} ELSE {_amount_sql(3, 4)} END END
+         AS max_amount,
+       CASE WHEN ok THEN CASE WHEN regexp_extract(t, '{_SALARY_RE2}', 8) <> ''
+                              THEN 'hour' ELSE 'year' END END AS period
+FROM y
+"""
+
+_EDGE_WS_RE2 = f"^{WHITESPACE_RUN_RE2}|{WHITESPACE_RUN_RE2}$"
+
+SKILL_ALIAS_RESOLUTION_SQL = f"""
+WITH tags AS (SELECT DISTINCT unnest(tags) AS tag FROM job_sightings),
+t AS (SELECT tag, regexp_replace(tag, '{_EDGE_WS_RE2}', '', 'g') AS trimmed FROM tags
+      WHERE tag IS NOT NULL)
+SELECT tag, lower(trimmed) AS tag_key,
+       CASE WHEN trimmed = '' THEN NULL ELSE coalesce(a.skill, trimmed) END AS skill,
+       trimmed <> '' AND a.skill IS NOT NULL AS matched
+FROM t LEFT JOIN skill_aliases a ON a.alias = lower(t.trimmed)
+"""
+
+SKILL_DEMAND_DAILY_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}),
+t AS (SELECT snapshot_date, job_ref,
+             regexp_replace(unnest(tags), '{_EDGE_WS_RE2}', '', 'g') AS trimmed FROM snaps),
+sk AS (SELECT DISTINCT snapshot_date, job_ref,
+              CASE WHEN trimmed = '' THEN NULL ELSE coalesce(a.skill, trimmed) END AS skill
+       FROM t LEFT JOIN skill_aliases a ON a.alias = lower(t.trimmed)),
+n AS (SELECT snapshot_date, count(*) AS n_open FROM snaps GROUP BY 1)
+SELECT sk.snapshot_date, skill, count(*) AS n_jobs, count(*) / any_value(n.n_open) AS share
+FROM sk JOIN n USING (snapshot_date) WHERE skill IS NOT NULL GROUP BY 1, 2
+"""

@@ -191,3 +191,70 @@ def job_ref_from_url(spark: SparkSession, data_dir: str) -> DataFrame:
     ref = job_ref_of_url("job_url")
     return s.select("sighting_id", "job_url",
                     F.when(ref.rlike(JOB_REF_PATTERN), ref).alias("recovered_ref"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+LATE_ARRIVALS_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT ON (sighting_id) * FROM job_sightings)
+SELECT CAST(timezone('UTC', seen_at) AS DATE) AS seen_date, count(*) AS n_records,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(seen_at) > 24 * 3600e6) AS n_late,
+       max((epoch_us(ingested_at) - epoch_us(seen_at)) / 3600e6) AS max_delay_hours
+FROM s GROUP BY 1
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH per_id AS (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, sighting_id,
+                       count(*) AS n FROM job_sightings GROUP BY 1, 2)
+SELECT ingest_date, sum(n) AS n_rows, count(*) AS n_ids,
+       count(*) FILTER (WHERE n > 1) AS n_repeated_ids, sum(n) - count(*) AS n_extra_rows
+FROM per_id GROUP BY 1
+"""
+
+CRAWL_HEALTH_DAILY_SQL = """
+WITH feeds AS (SELECT run_date, feed, bool_or(status = 'succeeded') AS ok
+               FROM crawl_runs GROUP BY 1, 2),
+recs AS (SELECT r.run_date, count(DISTINCT s.sighting_id) AS n_records
+         FROM crawl_runs r JOIN job_sightings s USING (crawl_id) GROUP BY 1)
+SELECT r.run_date, (SELECT count(*) FROM feeds f WHERE f.run_date = r.run_date) AS n_feeds,
+       count(*) AS n_attempts,
+       count(*) FILTER (WHERE status = 'succeeded') AS n_succeeded,
+       count(*) FILTER (WHERE status = 'failed') AS n_failed,
+       count(*) FILTER (WHERE status = 'interrupted') AS n_interrupted,
+       (SELECT count(*) FROM feeds f WHERE f.run_date = r.run_date AND NOT f.ok)
+         AS n_feeds_no_success,
+       coalesce((SELECT n_records FROM recs WHERE recs.run_date = r.run_date), 0) AS n_records
+FROM crawl_runs r GROUP BY r.run_date
+"""
+
+CRAWL_DURATION_STATS_SQL = """
+SELECT feed, count(*) AS n_attempts, count(*) FILTER (WHERE finished_at IS NULL) AS n_unfinished,
+       quantile_cont((epoch_us(finished_at) - epoch_us(started_at)) / 60e6, 0.5)
+         FILTER (WHERE status = 'succeeded' AND finished_at IS NOT NULL) AS median_minutes,
+       max((epoch_us(finished_at) - epoch_us(started_at)) / 60e6)
+         FILTER (WHERE status = 'succeeded' AND finished_at IS NOT NULL) AS max_minutes
+FROM crawl_runs GROUP BY feed
+"""
+
+JOB_REF_FROM_URL_SQL = """
+WITH s AS (SELECT DISTINCT sighting_id, job_url FROM job_sightings WHERE job_ref IS NULL),
+r AS (SELECT sighting_id, job_url,
+             regexp_extract(job_url, '^[^?#]*?/jobs/([^/?#]+)', 1) AS seg FROM s)
+SELECT sighting_id, job_url,
+       CASE WHEN regexp_full_match(seg, 'jb-[0-9a-f]{12}') THEN seg END AS recovered_ref
+FROM r
+"""
+
+MISSED_FEED_DAYS_SQL = """
+WITH grid AS (SELECT f.feed, d.run_date FROM (SELECT DISTINCT feed FROM crawl_runs) f,
+                                          (SELECT DISTINCT run_date FROM crawl_runs) d),
+recs AS (SELECT crawl_id, count(DISTINCT sighting_id) AS n FROM job_sightings GROUP BY 1),
+cells AS (SELECT feed, run_date, count(*) AS n_attempts,
+                 arg_max(status, attempt) AS last_status,
+                 bool_or(status = 'succeeded') AS ok, sum(coalesce(recs.n, 0)) AS n_records
+          FROM crawl_runs LEFT JOIN recs USING (crawl_id) GROUP BY 1, 2)
+SELECT g.feed, g.run_date, coalesce(c.n_attempts, 0) AS n_attempts, c.last_status,
+       coalesce(c.n_records, 0) AS n_records
+FROM grid g LEFT JOIN cells c USING (feed, run_date)
+WHERE c.ok IS NULL OR NOT c.ok
+"""

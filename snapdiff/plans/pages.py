@@ -149,7 +149,8 @@ def page_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail URLs whose latest fetch within a crawl failed."""
     pages = tables.board_pages(spark, data_dir).where(F.col("kind") == "detail")
-    ok = ((F.col("http_status") == 200) & F.col("html").isNotNull() & (F.col("html") != ""))
+    ok = F.coalesce((F.col("http_status") == 200) & F.col("html").isNotNull()
+                    & (F.col("html") != ""), F.lit(False))
     last = F.max_by(F.struct(F.col("http_status"), F.col("fetched_at"), ok.alias("ok")),
                     F.struct("fetched_at", "page_id"))
     per = pages.groupBy("crawl_id", "url").agg(last.alias("_l"),
@@ -234,3 +235,31 @@ def near_duplicate_postings(spark: SparkSession, data_dir: str,
     pairs = similar_pairs(docs, KEY, "shingles", threshold)
     return pairs.select(F.col("id_a").alias("job_ref_a"), F.col("id_b").alias("job_ref_b"),
                         "similarity")
+
+
+# ------------------------------------------------------------ reference SQL
+
+PAGE_FETCH_OUTCOMES_SQL = """
+WITH p AS (SELECT *, html IS NOT NULL AND html <> '' AS has_body FROM board_pages),
+retried AS (SELECT crawl_id, count(*) AS n FROM (SELECT crawl_id, url FROM p GROUP BY 1, 2
+                                                HAVING count(*) > 1) GROUP BY 1)
+SELECT p.crawl_id, r.feed, r.run_date, count(*) AS n_pages,
+       count(*) FILTER (WHERE http_status = 200 AND has_body) AS n_ok,
+       count(*) FILTER (WHERE http_status BETWEEN 400 AND 499) AS n_client_error,
+       count(*) FILTER (WHERE http_status BETWEEN 500 AND 599) AS n_server_error,
+       count(*) FILTER (WHERE http_status IS NULL) AS n_timeout,
+       count(*) FILTER (WHERE http_status = 200 AND NOT has_body) AS n_empty,
+       coalesce(any_value(retried.n), 0) AS n_retried_urls
+FROM p LEFT JOIN crawl_runs r USING (crawl_id) LEFT JOIN retried USING (crawl_id)
+GROUP BY p.crawl_id, r.feed, r.run_date
+"""
+
+REFETCH_QUEUE_SQL = """
+WITH d AS (SELECT * FROM board_pages WHERE kind = 'detail'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY crawl_id, url
+                                        ORDER BY fetched_at DESC, page_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY crawl_id, url) AS attempts FROM d)
+SELECT crawl_id, url, http_status AS last_status, fetched_at AS last_fetched_at, attempts
+FROM ranked
+WHERE rn = 1 AND (http_status IS NULL OR http_status <> 200 OR html IS NULL OR html = '')
+"""

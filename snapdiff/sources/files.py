@@ -82,8 +82,18 @@ def _as_date(v) -> _dt.date:
     return v if isinstance(v, _dt.date) else _dt.date.fromisoformat(str(v))
 
 
+def _partition_value(value) -> str:
+    """Folder text of a partition value: ISO dates, other values as text."""
+    if isinstance(value, (_dt.date, str)):
+        try:
+            return _as_date(value).isoformat()
+        except ValueError:
+            return str(value)
+    return str(value)
+
+
 def _partition_dir(path: str, part_col: str, value) -> str:
-    return f"{path.rstrip('/')}/{part_col}={_as_date(value).isoformat()}"
+    return f"{path.rstrip('/')}/{part_col}={_partition_value(value)}"
 
 
 def write_partition(df: DataFrame, path: str, part_col: str, value, fmt: str = "parquet") -> None:
