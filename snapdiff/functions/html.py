@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapdiff.functions.text import WHITESPACE_RUN, _c, empty_to_null
+from snapdiff.functions.text import _c, empty_to_null, squash_ws
 
 # Character entities decoded in element text, '&amp;' last so that a
 # double-escaped entity such as '&amp;quot;' is decoded only once.
@@ -44,7 +44,7 @@ def markup_to_text(fragment) -> Column:
     """Visible text of an HTML fragment: tags removed, entities decoded,
     white space squashed, ends trimmed, empty as NULL."""
     no_tags = F.regexp_replace(_c(fragment), r"<[^>]*>", "")
-    text = F.trim(F.regexp_replace(decode_entities(no_tags), WHITESPACE_RUN, " "))
+    text = squash_ws(decode_entities(no_tags))
     return empty_to_null(text)
 
 
@@ -52,14 +52,28 @@ def _class_attr(cls: str) -> str:
     return rf"""\bclass\s*=\s*"(?:[^"]*\s)?{cls}(?:\s[^"]*)?\""""
 
 
-def element_inner(clean_html, tag: str, cls: str | None = None) -> Column:
-    """Inner markup of the first ``<tag class="cls">`` element, NULL if absent
-    or not closed."""
+def _element_pattern(tag: str, cls: str | None) -> str:
     attrs = rf"[^>]*{_class_attr(cls)}[^>]*" if cls else r"[^>]*"
-    pattern = rf"(?is)<{tag}\b{attrs}>(.*?)</{tag}\s*>"
-    found = F.regexp_extract(_c(clean_html), pattern, 1)
-    has = _c(clean_html).rlike(pattern)
-    return F.when(has, found)
+    return rf"(?is)<{tag}\b{attrs}>(.*?)</{tag}\s*>"
+
+
+def element_inner(clean_html, tag: str, cls: str | None = None) -> Column:
+    """Inner markup of the first ``<tag class="cls">`` element.
+
+    NULL when the element is absent, not closed, or empty (one scan).
+    """
+    return empty_to_null(F.regexp_extract(_c(clean_html), _element_pattern(tag, cls), 1))
+
+
+def element_present_inner(clean_html, tag: str, cls: str | None = None) -> Column:
+    """Inner markup of the element ('' when empty), NULL only when absent.
+
+    The whole element is matched once in the page; its inner part is then
+    taken from that short match.
+    """
+    pattern = _element_pattern(tag, cls)
+    whole = F.regexp_extract(_c(clean_html), pattern, 0)
+    return F.when(whole != F.lit(""), F.regexp_extract(whole, pattern, 1))
 
 
 def element_text(clean_html, tag: str, cls: str | None = None) -> Column:
@@ -77,7 +91,7 @@ def list_item_texts(clean_html, list_tag: str, cls: str) -> Column:
 
     NULL when the list is absent; an empty list gives an empty array.
     """
-    inner = element_inner(clean_html, list_tag, cls)
+    inner = element_present_inner(clean_html, list_tag, cls)
     items = F.regexp_extract_all(inner, F.lit(r"(?is)<li\b[^>]*>(.*?)</li\s*>"), F.lit(1))
     return F.when(inner.isNotNull(), F.transform(items, lambda x: markup_to_text(x)))
 

@@ -29,14 +29,33 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters outside ASCII '\s' (same set as above).
+UNICODE_SPACES = ("\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+                  + "".join(chr(c) for c in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
+
+
+def spaces_to_single(c) -> Column:
+    """Each white-space run becomes one space.
+
+    Non-ASCII spaces are first mapped to ' ' with ``translate`` (a
+    per-character table lookup), so the regular expression only needs
+    the fast ASCII class; the result equals replacing runs of
+    WHITESPACE_CLASS.
+    """
+    mapped = F.translate(_c(c), UNICODE_SPACES, " " * len(UNICODE_SPACES))
+    return F.regexp_replace(mapped, r"\s+", " ")
+
+
 def squash_ws(c) -> Column:
     """Each white-space run becomes one space and the ends are trimmed."""
-    return F.trim(F.regexp_replace(_c(c), WHITESPACE_RUN, " "))
+    return F.trim(spaces_to_single(c))
 
 
 def empty_to_null(c) -> Column:
-    c = _c(c)
-    return F.when(c != F.lit(""), c)
+    """'' becomes NULL.  ``nullif`` evaluates its argument once, which
+    matters when the argument is a chain of regular expressions."""
+    return F.nullif(_c(c), F.lit(""))
 
 
 def clean_display_text(c) -> Column:

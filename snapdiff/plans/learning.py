@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,12 +33,11 @@ def _words(c) -> F.Column:
 def _title_tokens(title) -> F.Column:
     """Title words plus adjacent word pairs (e.g. 'data analyst')."""
     w = _words(title)
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 1, F.lit(1))),
-                        lambda i: F.concat_ws("_", F.try_element_at(w, i),
-                                            F.try_element_at(w, i + 1)))
-    return F.concat(F.transform(w, lambda x: F.concat(F.lit("t:"), x)),
-                    F.transform(F.filter(pairs, lambda p: F.size(w) >= 2),
-                                lambda x: F.concat(F.lit("b:"), x)))
+    m = F.greatest(F.size(w) - 1, F.lit(0))
+    pairs = F.transform(F.arrays_zip(F.slice(w, 1, m).alias("a"), F.slice(w, 2, m).alias("b")),
+                        lambda z: F.concat(F.lit("b:"), z["a"], F.lit("_"), z["b"]))
+    words = F.transform(w, lambda x: F.concat(F.lit("t:"), x))
+    return F.concat(words, F.when(F.size(w) >= 2, pairs).otherwise(F.array().cast("array<string>")))
 
 
 # ----------------------------------------------------------- classification
@@ -67,14 +66,13 @@ def category_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def train_category_model(examples: DataFrame):
-    """Multinomial logistic regression on hashed, IDF-weighted title and skill tokens."""
+    """Multinomial logistic regression on hashed title and skill tokens."""
     indexer = StringIndexer(inputCol="category", outputCol="label",
                             handleInvalid="skip").fit(examples)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16, binary=True)
-    idf = IDF(inputCol="tf", outputCol="features")
-    lr = LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0,
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14, binary=True)
+    lr = LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0,
                             family="multinomial")
-    model = Pipeline(stages=[tf, idf, lr]).fit(indexer.transform(examples))
+    model = Pipeline(stages=[tf, lr]).fit(indexer.transform(examples))
     return model, indexer.labels
 
 

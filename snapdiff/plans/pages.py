@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions import html
-from snapdiff.functions.text import WHITESPACE_RUN, squash_ws, utc_date
+from snapdiff.functions.text import squash_ws, utc_date
 from snapdiff.functions.urls import canonical_url, job_ref_of_url, resolve_href
 from snapdiff.operators import aggregates
 from snapdiff.operators.minhash import similar_pairs, word_shingles
@@ -85,11 +85,19 @@ def _good_details(spark, data_dir) -> DataFrame:
 
 
 def job_details_latest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest good detail record per job with its number of good fetches.
+
+    One window over job_ref gives both the newest row and the count, so
+    the pages are extracted and shuffled once.
+    """
     good = _good_details(spark, data_dir).where(
         F.col(KEY).isNotNull() & F.col("title").isNotNull())
-    counts = good.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_fetches"))
-    latest = latest_per_key(good, [KEY], [F.col("fetched_at").desc(), F.col("page_id").desc()])
-    return latest.join(counts, KEY).select(
+    w = Window.partitionBy(KEY).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = (good.withColumn("_rn", F.row_number().over(w))
+              .withColumn("n_fetches", F.count(F.lit(1)).over(whole))
+              .where(F.col("_rn") == 1))
+    return latest.select(
         KEY, "page_id", "fetched_at", "lang", "title", "company", "location", "salary_text",
         "posted_on", "tags", "description", "n_fetches")
 
@@ -218,7 +226,7 @@ def description_term_counts(spark: SparkSession, data_dir: str, top: int = 50) -
 def exact_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs sharing a description apart from case and spacing."""
     cat = job_details_latest_frame(spark, data_dir).where(F.col("description").isNotNull())
-    key = F.trim(F.regexp_replace(F.lower("description"), WHITESPACE_RUN, " "))
+    key = squash_ws(F.lower("description"))
     groups = cat.groupBy(key.alias("_k")).agg(F.array_sort(F.collect_set(KEY)).alias("job_refs"))
     return groups.where(F.size("job_refs") >= 2).select(
         F.col("job_refs")[0].alias("first_job_ref"), "job_refs",
