@@ -40,8 +40,10 @@ def build_daily_snapshots(spark: SparkSession, data_dir: str,
     """
     path = store_path(spark, data_dir, SNAPSHOT_TABLE)
     day_list = [as_date(d) for d in days] if days is not None else None
+    _, _, all_dates = resolve_run(spark, data_dir)
+    present = [d for d in all_dates if day_list is None or d in set(day_list)]
     snaps = snapshots(spark, data_dir, day_list)
-    written = files.write_partitions(snaps, path, DATE, day_list)
+    written = files.write_partitions(snaps, path, DATE, day_list, present=present)
     stored = files.read_snapshots(spark, path, written, schema=snaps.schema)
     return stored.select(*SNAPSHOT_COLUMNS)
 
@@ -126,7 +128,7 @@ def change_history_frame(spark: SparkSession, data_dir: str,
 
 
 def change_history_backfill(spark: SparkSession, data_dir: str, days: Iterable | None = None,
-                            batch_days: int = 16, resume: bool = True) -> DataFrame:
+                            batch_days: int = 32, resume: bool = True) -> DataFrame:
     """Compute and store the change log of many dates in one resumable job.
 
     Dates are processed in batches; each batch is checkpointed (cutting
@@ -145,7 +147,11 @@ def change_history_backfill(spark: SparkSession, data_dir: str, days: Iterable |
     else:
         files.clear_progress(spark, path, DATE, wanted)
         todo = wanted
-    snaps = snapshots(spark, data_dir)
+    if todo:
+        # The snapshots are computed once and kept in the checkpoint folder;
+        # every batch reads only the columns and dates it needs from there.
+        snaps = snapshots(spark, data_dir).select(
+            DATE, KEY, *DIFF_ATTRS).checkpoint(eager=True)
     for i in range(0, len(todo), batch_days):
         batch = todo[i:i + batch_days]
         log = compare.change_history(snaps, [KEY], COMPARE, DIFF_ATTRS, batch).select(

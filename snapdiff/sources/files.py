@@ -109,24 +109,31 @@ def write_partition(df: DataFrame, path: str, part_col: str, value, fmt: str = "
 
 
 def write_partitions(df: DataFrame, path: str, part_col: str,
-                     values: Iterable | None = None, fmt: str = "parquet") -> list:
+                     values: Iterable | None = None, fmt: str = "parquet",
+                     present: Iterable | None = None) -> list:
     """Replace the partitions ``values`` of the table at ``path`` with ``df``.
 
     Rows are written in one job with dynamic partition overwrite, so only
     partitions that receive rows are replaced.  Partitions listed in
     ``values`` that receive none are then cleared one by one.  ``df``
     should be cheap to evaluate twice (checkpointed or read from storage):
-    the set of partitions present is taken from a small aggregate of it.
-    Returns the partition values written.
+    the set of partitions present is taken from a small aggregate of it,
+    unless the caller passes ``present`` (the partition values that have
+    rows), which saves that pass.  Returns the partition values written.
     """
     _check_fmt(fmt)
-    present = {r[0] for r in df.select(part_col).distinct().collect()}
+    if present is None:
+        present = {r[0] for r in df.select(part_col).distinct().collect()}
+    else:
+        present = {_as_date(v) for v in present}
     wanted = set(present) if values is None else {_as_date(v) for v in values}
     extra = present - wanted
     if extra:
         raise ValueError(f"rows for partitions not requested: {sorted(extra)[:5]}")
     if present:
-        (_encode(df, fmt).write.mode("overwrite")
+        # REBALANCE lets AQE gather each partition's rows into few files
+        # while splitting a partition that is too large for one task.
+        (_encode(df.hint("rebalance", part_col), fmt).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(part_col).format(fmt).options(**_options(fmt)).save(path))
     spark = df.sparkSession
