@@ -39,8 +39,8 @@ def resolve_href(href, page_url) -> Column:
     page = _c(page_url)
     scheme = F.try_parse_url(page, F.lit("PROTOCOL"))
     host = F.try_parse_url(page, F.lit("HOST"))
-    port = F.try_parse_url(page, F.lit("PORT"))
-    authority = F.when(port.isNotNull(), F.concat(host, F.lit(":"), port)).otherwise(host)
+    # host[:port] of the page, without any user information
+    authority = F.regexp_replace(F.try_parse_url(page, F.lit("AUTHORITY")), "^.*@", "")
     root_relative = h.startswith("/") & ~h.startswith("//")
     protocol_relative = h.startswith("//")
     return (F.when(root_relative & host.isNotNull(),
