@@ -34,6 +34,7 @@ def strip_blocks(html) -> Column:
 
 
 def decode_entities(c) -> Column:
+    """Decode the supported character entities once ('&amp;' last)."""
     c = _c(c)
     for ent, ch in ENTITIES:
         c = F.replace(c, F.lit(ent), F.lit(ch))
@@ -77,6 +78,7 @@ def element_present_inner(clean_html, tag: str, cls: str | None = None) -> Colum
 
 
 def element_text(clean_html, tag: str, cls: str | None = None) -> Column:
+    """Visible text of the first matching element, NULL when absent or empty."""
     return markup_to_text(element_inner(clean_html, tag, cls))
 
 

@@ -9,6 +9,7 @@ from snapdiff.functions.text import _c
 
 
 def work_mode(location) -> Column:
+    """'remote' or 'hybrid' when the location starts so (any case), else 'onsite'."""
     low = F.lower(_c(location))
     return (F.when(low.startswith("remote"), F.lit("remote"))
             .when(low.startswith("hybrid"), F.lit("hybrid"))

@@ -101,10 +101,12 @@ def week_start(d) -> Column:
 
 
 def hours_between(later, earlier) -> Column:
+    """Fractional hours from ``earlier`` to ``later`` (instants)."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(3_600_000_000.0)
 
 
 def minutes_between(later, earlier) -> Column:
+    """Fractional minutes from ``earlier`` to ``later`` (instants)."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(60_000_000.0)
 
 

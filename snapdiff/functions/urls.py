@@ -17,6 +17,7 @@ def job_ref_of_url(url) -> Column:
 
 
 def valid_job_ref(c) -> Column:
+    """True when the value is a well-formed posting id."""
     return _c(c).rlike(JOB_REF_PATTERN)
 
 

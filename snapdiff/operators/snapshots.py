@@ -43,6 +43,7 @@ def daily_snapshot(observations: DataFrame, keys: Sequence[str], ts: str, tiebre
 
 
 def snapshot_dates(snapshots: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
+    """Distinct snapshot dates (one row per date)."""
     return snapshots.select(date_col).distinct()
 
 

@@ -85,6 +85,7 @@ def _with_usd(rows: DataFrame, fx: DataFrame, day: Column, first_day, last_day)
 
 
 def salary_usd_normalized_frame(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
+    """Run-date snapshot rows with parsed salary, rate and USD amounts."""
     run, _, _ = resolve_run(spark, data_dir, run_date)
     snaps = snapshots(spark, data_dir, [run] if run else [])
     fx = tables.fx_rates(spark, data_dir)

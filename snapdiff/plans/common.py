@@ -29,17 +29,20 @@ TEXT_COLUMNS = ["title", "company", "location"]
 
 
 def as_date(v) -> _dt.date | None:
+    """A date from a date or an ISO string (None stays None)."""
     if v is None or isinstance(v, _dt.date):
         return v
     return _dt.date.fromisoformat(str(v))
 
 
 def day_bounds(day: _dt.date) -> tuple[_dt.datetime, _dt.datetime]:
+    """UTC start and end instants of a calendar day."""
     start = _dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc)
     return start, start + _dt.timedelta(days=1)
 
 
 def valid_sightings(sightings: DataFrame) -> DataFrame:
+    """Sightings that carry a job key."""
     return sightings.where(F.col(KEY).isNotNull())
 
 
@@ -71,6 +74,7 @@ def build_snapshots(sightings: DataFrame) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, data_dir: str, days: Iterable | None = None) -> DataFrame:
+    """Daily snapshots of a data folder, all days or only ``days``."""
     s = tables.sightings(spark, data_dir)
     if days is not None:
         s = seen_on(s, days)
@@ -94,6 +98,7 @@ def resolve_run(spark: SparkSession, data_dir: str, run_date=None
 
 
 def empty_like(df: DataFrame) -> DataFrame:
+    """An empty DataFrame with the schema of ``df``."""
     return df.where(F.lit(False))
 
 
@@ -107,6 +112,7 @@ WHITESPACE_RUN_RE2 = (r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{20
 
 
 def clean_display_text_sql(col: str) -> str:
+    """SQL text of the display-text normalisation of a column."""
     return (f"NULLIF(replace(trim(regexp_replace({col}, '{WHITESPACE_RUN_RE2}', ' ', 'g')), "
             f"'&amp;', '&'), '')")
 

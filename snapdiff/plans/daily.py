@@ -26,6 +26,7 @@ DIFF_ATTRS = ["title", "company", "location", "salary_text", "category"]
 
 
 def store_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Folder of one derived table of a data folder."""
     return f"{dataset_store(spark, data_dir)}/{table}"
 
 
@@ -165,6 +166,7 @@ def change_history_backfill(spark: SparkSession, data_dir: str, days: Iterable |
 
 
 def daily_job_counts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, added, removed and changed counts, lazily."""
     snaps = snapshots(spark, data_dir)
     changes = compare.change_history(snaps, [KEY], COMPARE, DIFF_ATTRS)
     return aggregates.daily_counts(snaps, changes)

@@ -39,6 +39,7 @@ def _step_log(root: str) -> str:
 
 
 def finished_steps(spark: SparkSession, root: str, day: _dt.date) -> set:
+    """Steps already finished for a run date, from the step log."""
     try:
         rows = (spark.read.parquet(_step_log(root))
                 .where(F.col("run_date") == F.lit(day)).select("step").collect())
@@ -50,6 +51,7 @@ def finished_steps(spark: SparkSession, root: str, day: _dt.date) -> set:
 
 
 def mark_step(spark: SparkSession, root: str, day: _dt.date, step: str) -> None:
+    """Record a finished step of a run date in the step log."""
     schema = T.StructType([T.StructField("run_date", T.DateType()),
                            T.StructField("step", T.StringType())])
     (spark.createDataFrame([(day, step)], schema).withColumn("at", F.current_timestamp())

@@ -22,6 +22,7 @@ from snapdiff.sources import tables
 
 
 def held_out(col: str = KEY):
+    """Rows whose key ends in '0' or '1' (kept out of training)."""
     return F.col(col).rlike("[01]$")
 
 
@@ -77,6 +78,7 @@ def train_category_model(examples: DataFrame):
 
 
 def predict_category(model, labels, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_category`` to rows with a ``tokens`` column."""
     scored = model.transform(rows)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_category",
                              labels=labels)
@@ -141,6 +143,7 @@ def train_salary_model(examples: DataFrame, seed: int = 17):
 
 
 def predict_salary(model, rows: DataFrame) -> DataFrame:
+    """Add ``estimated_usd`` to rows with a ``tokens`` column."""
     return model.transform(rows).withColumn("estimated_usd", F.exp(F.col("prediction")))
 
 

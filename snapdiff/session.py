@@ -75,6 +75,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
+    """Root folder for stored tables (see the module notes)."""
     root = spark.conf.get(STORE_CONF, None)
     if root:
         return root.rstrip("/")

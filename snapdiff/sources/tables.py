@@ -62,6 +62,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table file in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -75,28 +76,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def sightings(spark, data_dir):
+    """Job cards seen on listing pages."""
     return read_table(spark, data_dir, "job_sightings")
 
 
 def board_pages(spark, data_dir):
+    """Fetched board pages with their HTML."""
     return read_table(spark, data_dir, "board_pages")
 
 
 def crawl_runs(spark, data_dir):
+    """Crawl attempts per feed and day."""
     return read_table(spark, data_dir, "crawl_runs")
 
 
 def companies(spark, data_dir):
+    """Company profiles kept by the board."""
     return read_table(spark, data_dir, "companies")
 
 
 def posting_registry(spark, data_dir):
+    """Published postings table the daily merges start from."""
     return read_table(spark, data_dir, "posting_registry")
 
 
 def fx_rates(spark, data_dir):
+    """Daily US-dollar rates of the other currencies."""
     return read_table(spark, data_dir, "fx_rates")
 
 
 def skill_aliases(spark, data_dir):
+    """Skill tag synonyms and their canonical names."""
     return read_table(spark, data_dir, "skill_aliases")

@@ -93,6 +93,7 @@ def start_sighting_ingest(spark: SparkSession, source: str, target: str, quarant
 # ------------------------------------------------------------ first-seen alerts
 
 def alert_bucket(n_buckets: int):
+    """Hash bucket of a job key in the alert table."""
     return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
 
 
@@ -136,6 +137,7 @@ def start_first_seen_alerts(spark: SparkSession, source: str, target: str, check
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alert table: one earliest sighting per job."""
     return spark.read.parquet(target).select(KEY, "first_seen_at", "sighting_id", "title",
                                              "company")
 
@@ -166,6 +168,7 @@ def start_ingest_lag_hourly(spark: SparkSession, source: str, target: str, check
 
 
 def read_lag_hourly(spark: SparkSession, target: str) -> DataFrame:
+    """Hourly arrival counts and lags, combined from the per-batch parts."""
     parts = spark.read.parquet(target)
     return parts.groupBy("window_start").agg(
         F.sum("n_records").cast("bigint").alias("n_records"),
@@ -224,6 +227,7 @@ def start_daily_open_counts(spark: SparkSession, source: str, target: str, check
 
 
 def read_daily_open_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Distinct kept jobs and dropped records per seen date."""
     kept = spark.read.parquet(f"{target}/kept").select("seen_date", KEY)
     dropped = _read_or_none(spark, f"{target}/dropped")
     jobs = kept.groupBy("seen_date").agg(F.count_distinct(KEY).alias("n_jobs"))
