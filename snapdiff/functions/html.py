@@ -8,6 +8,8 @@ closing tag is missing (a truncated body) does not match and yields NULL.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,3 +107,37 @@ def anchor_hrefs(clean_html, cls: str) -> Column:
     hrefs = F.transform(
         with_cls, lambda t: F.regexp_extract(t, r'(?is)\bhref\s*=\s*"([^"]*)"', 1))
     return F.filter(hrefs, lambda h: h != F.lit(""))
+
+
+@dataclass(frozen=True)
+class Field:
+    """Where a record field sits in a page and how it is typed.
+
+    ``tag``/``cls`` select the first element (``cls`` optional).  With
+    ``attr`` the field is that attribute's value, otherwise the element's
+    text.  ``items`` takes the texts of the element's ``li`` items as an
+    array (NULL when the element is absent).  ``cast`` converts the text
+    with ``try_cast`` (``'date'`` parses yyyy-MM-dd), so an invalid value
+    is NULL, never an error.
+    """
+
+    tag: str
+    cls: str | None = None
+    attr: str | None = None
+    items: bool = False
+    cast: str | None = None
+
+
+def field_value(clean_html, field: Field) -> Column:
+    """Column expression of one field over script-free page markup."""
+    if field.items:
+        value = list_item_texts(clean_html, field.tag, field.cls)
+    elif field.attr:
+        value = attribute_of(clean_html, field.tag, field.attr)
+    else:
+        value = element_text(clean_html, field.tag, field.cls)
+    if field.cast == "date":
+        return F.try_to_date(value, "yyyy-MM-dd")
+    if field.cast:
+        return value.try_cast(field.cast)
+    return value

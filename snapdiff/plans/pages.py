@@ -20,31 +20,41 @@ DETAIL_COLUMNS = ["page_id", "crawl_id", "fetched_at", "http_status", "job_ref",
                   "seniority", "posted_on", "tags", "description"]
 
 
-def extract_details(pages: DataFrame) -> DataFrame:
-    """One typed record per stored job detail page (bad pages give NULL fields).
-
-    All fields come from one projection of regular-expression column
-    functions over the page body, so extraction is a narrow, codegen'd
-    map with no shuffle and no Python worker.
+# Where the board's detail pages keep each field.
+DETAIL_FIELDS = {
+    "lang": html.Field("html", attr="lang"),
+    "title": html.Field("h1", "job-title"),
+    "company": html.Field("div", "company"),
+    "location": html.Field("li", "location"),
+    "salary_text": html.Field("li", "salary"),
+    "employment_type": html.Field("li", "type"),
+    "seniority": html.Field("li", "level"),
+    "posted_on": html.Field("time", attr="datetime", cast="date"),
+    "tags": html.Field("ul", "tags", items=True),
+    "description": html.Field("article"),
+}
+
+
+def extract_fields(pages: DataFrame, fields: dict, keep: tuple = ()) -> DataFrame:
+    """One typed record per page: ``keep`` columns, job_ref and ``fields``.
+
+    Script, style and comment blocks are removed once per page; every
+    field is then one column expression over that text, so extraction is a
+    narrow, codegen'd projection with no shuffle and no Python worker.
+    NULL or empty bodies give NULL fields; the row is kept.
     """
     body = F.when(F.col("html").isNotNull() & (F.col("html") != ""), F.col("html"))
     p = pages.withColumn("_clean", html.strip_blocks(body))
     c = F.col("_clean")
-    return p.select(
-        *[x for x in ("page_id", "crawl_id", "fetched_at", "http_status") if x in pages.columns],
-        job_ref_of_url("url").alias("job_ref"),
-        html.attribute_of(c, "html", "lang").alias("lang"),
-        html.element_text(c, "h1", "job-title").alias("title"),
-        html.element_text(c, "div", "company").alias("company"),
-        html.element_text(c, "li", "location").alias("location"),
-        html.element_text(c, "li", "salary").alias("salary_text"),
-        html.element_text(c, "li", "type").alias("employment_type"),
-        html.element_text(c, "li", "level").alias("seniority"),
-        F.try_to_date(html.attribute_of(c, "time", "datetime"), "yyyy-MM-dd")
-        .alias("posted_on"),
-        html.list_item_texts(c, "ul", "tags").alias("tags"),
-        html.element_text(c, "article").alias("description"),
-    )
+    return p.select(*[x for x in keep if x in pages.columns],
+                    job_ref_of_url("url").alias("job_ref"),
+                    *[html.field_value(c, f).alias(name) for name, f in fields.items()])
+
+
+def extract_details(pages: DataFrame) -> DataFrame:
+    """Job records of the board's detail pages (bad pages give NULL fields)."""
+    return extract_fields(pages, DETAIL_FIELDS,
+                          keep=("page_id", "crawl_id", "fetched_at", "http_status"))
 
 
 def extract_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +71,21 @@ def extract_details_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return extract_details(files.read_pages(spark, folder, fmt="html"))
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
-    """Job links of listing pages, in document order, resolved against the page URL."""
+def extract_links(pages: DataFrame, link_class: str = "job-link",
+                  base_url: str | None = None) -> DataFrame:
+    """Links of class ``link_class`` on listing pages, in document order.
+
+    Root-relative links are resolved against ``base_url`` when given, else
+    against the page's own scheme and host; pages read from files have no
+    host, so their links stay as written.
+    """
     body = F.when(F.col("html").isNotNull() & (F.col("html") != ""), F.col("html"))
-    hrefs = html.anchor_hrefs(html.strip_blocks(body), "job-link")
-    links = pages.select("page_id", "crawl_id", "url",
-                         F.posexplode(hrefs).alias("_pos", "_href"))
-    job_url = resolve_href(F.col("_href"), F.col("url"))
-    return links.select("page_id", "crawl_id", (F.col("_pos") + 1).cast("int").alias("position"),
+    hrefs = html.anchor_hrefs(html.strip_blocks(body), link_class)
+    keep = [c for c in ("page_id", "crawl_id") if c in pages.columns]
+    links = pages.select(*keep, "url", F.posexplode(hrefs).alias("_pos", "_href"))
+    base = F.lit(base_url) if base_url else F.col("url")
+    job_url = resolve_href(F.col("_href"), base)
+    return links.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"),
                         job_url.alias("job_url")).withColumn(KEY, job_ref_of_url("job_url"))
 
 
