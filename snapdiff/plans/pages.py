@@ -104,16 +104,20 @@ def _good_details(spark, data_dir) -> DataFrame:
 def job_details_latest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest good detail record per job with its number of good fetches.
 
-    One window over job_ref gives both the newest row and the count, so
-    the pages are extracted and shuffled once.
+    A record is good when its page has a title.  That condition orders the
+    window instead of filtering before it: a filter on an extracted field
+    would be pushed below the extraction and run the page's regular
+    expressions twice.  One window over job_ref then gives both the newest
+    good row and the count, so pages are extracted and shuffled once.
     """
-    good = _good_details(spark, data_dir).where(
-        F.col(KEY).isNotNull() & F.col("title").isNotNull())
-    w = Window.partitionBy(KEY).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    good = _good_details(spark, data_dir).where(F.col(KEY).isNotNull()) \
+        .withColumn("_ok", F.col("title").isNotNull())
+    w = Window.partitionBy(KEY).orderBy(F.col("_ok").desc(), F.col("fetched_at").desc(),
+                                        F.col("page_id").desc())
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest = (good.withColumn("_rn", F.row_number().over(w))
-              .withColumn("n_fetches", F.count(F.lit(1)).over(whole))
-              .where(F.col("_rn") == 1))
+              .withColumn("n_fetches", F.count_if(F.col("_ok")).over(whole))
+              .where((F.col("_rn") == 1) & F.col("_ok")))
     return latest.select(
         KEY, "page_id", "fetched_at", "lang", "title", "company", "location", "salary_text",
         "posted_on", "tags", "description", "n_fetches")
