@@ -101,26 +101,29 @@ def _good_details(spark, data_dir) -> DataFrame:
     return extract_details(pages)
 
 
+CATALOGUE_FIELDS = ["page_id", "fetched_at", "lang", "title", "company", "location",
+                    "salary_text", "posted_on", "tags", "description"]
+
+
 def job_details_latest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest good detail record per job with its number of good fetches.
 
-    A record is good when its page has a title.  That condition orders the
-    window instead of filtering before it: a filter on an extracted field
-    would be pushed below the extraction and run the page's regular
-    expressions twice.  One window over job_ref then gives both the newest
-    good row and the count, so pages are extracted and shuffled once.
+    A record is good when its page has a title.  One grouped aggregation
+    picks the newest good record (``max_by`` ordered by goodness, fetch
+    time and page id) and counts the good ones; it is combined map-side,
+    so a job fetched very often (a pinned posting) ships one row per task
+    rather than all of its pages.  The title condition orders the choice
+    instead of filtering first: a filter on an extracted field would be
+    pushed below the extraction and run the page's expressions twice.
     """
     good = _good_details(spark, data_dir).where(F.col(KEY).isNotNull()) \
         .withColumn("_ok", F.col("title").isNotNull())
-    w = Window.partitionBy(KEY).orderBy(F.col("_ok").desc(), F.col("fetched_at").desc(),
-                                        F.col("page_id").desc())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    latest = (good.withColumn("_rn", F.row_number().over(w))
-              .withColumn("n_fetches", F.count_if(F.col("_ok")).over(whole))
-              .where((F.col("_rn") == 1) & F.col("_ok")))
-    return latest.select(
-        KEY, "page_id", "fetched_at", "lang", "title", "company", "location", "salary_text",
-        "posted_on", "tags", "description", "n_fetches")
+    best = F.max_by(F.struct(*CATALOGUE_FIELDS),
+                    F.struct(F.col("_ok"), F.col("fetched_at"), F.col("page_id")))
+    per_job = good.groupBy(KEY).agg(best.alias("_r"), F.max("_ok").alias("_any"),
+                                    F.count_if(F.col("_ok")).alias("n_fetches"))
+    return per_job.where(F.col("_any")).select(
+        KEY, *[F.col("_r." + c).alias(c) for c in CATALOGUE_FIELDS], "n_fetches")
 
 
 def upsert_catalogue(current: DataFrame | None, updates: DataFrame, key: str,
