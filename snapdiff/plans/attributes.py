@@ -9,7 +9,8 @@ from snapdiff.functions.location import countries, places, work_mode
 from snapdiff.functions.salary import parse_salary
 from snapdiff.functions.text import WHITESPACE_CLASS, utc_date, week_start
 from snapdiff.operators import aggregates
-from snapdiff.plans.common import (DATE, KEY, SNAPSHOTS_SQL, WHITESPACE_RUN_RE2, resolve_run,
+from snapdiff.plans.common import (DATE, KEY, RUN_DATES_SQL, SNAPSHOTS_SQL, WHITESPACE_RUN_RE2,
+                                   resolve_run,
                                    snapshots, valid_sightings)
 from snapdiff.sources import tables
 
@@ -328,3 +329,107 @@ n AS (SELECT snapshot_date, count(*) AS n_open FROM snaps GROUP BY 1)
 SELECT sk.snapshot_date, skill, count(*) AS n_jobs, count(*) / any_value(n.n_open) AS share
 FROM sk JOIN n USING (snapshot_date) WHERE skill IS NOT NULL GROUP BY 1, 2
 """
+
+_JOB_SKILLS_SQL = f"""
+t AS (SELECT snapshot_date, job_ref, category,
+             regexp_replace(unnest(tags), '{_EDGE_WS_RE2}', '', 'g') AS trimmed FROM snaps),
+sk AS (SELECT DISTINCT snapshot_date, job_ref, category,
+              CASE WHEN trimmed = '' THEN NULL ELSE coalesce(a.skill, trimmed) END AS skill
+       FROM t LEFT JOIN skill_aliases a ON a.alias = lower(t.trimmed))
+"""
+
+_PLACES_SQL = """
+SELECT location,
+       CASE WHEN starts_with(lower(location), 'remote') THEN 'remote'
+            WHEN starts_with(lower(location), 'hybrid') THEN 'hybrid' ELSE 'onsite' END
+         AS work_mode,
+       list_filter(list_transform(string_split(location, ';'), lambda p: trim(p)),
+                   lambda p: p <> '') AS places
+FROM locs
+"""
+
+LOCATION_NORMALIZE_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}),
+locs AS (SELECT DISTINCT location FROM snaps WHERE location IS NOT NULL),
+parts AS ({_PLACES_SQL}),
+rest AS (SELECT *, list_transform(places,
+                     lambda p: regexp_replace(p, '^(Hybrid|Remote) - ', '')) AS r FROM parts)
+SELECT location, work_mode, CAST(len(places) AS INTEGER) AS n_places,
+       list_sort(list_distinct(list_transform(list_filter(r, lambda x: contains(x, ',')),
+                 lambda x: trim(string_split(x, ',')[-1])))) AS countries
+FROM rest
+"""
+
+JOBS_BY_COUNTRY_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), run AS ({RUN_DATES_SQL}),
+cur AS (SELECT s.* FROM snaps s, run WHERE s.snapshot_date = run.run_date),
+locs AS (SELECT DISTINCT location FROM cur WHERE location IS NOT NULL),
+ln AS ({LOCATION_NORMALIZE_SQL.replace("WITH snaps AS", "WITH _unused AS")}),
+j AS (SELECT c.job_ref, n.work_mode, n.countries FROM cur c LEFT JOIN ln n USING (location))
+SELECT unnest(countries) AS country, count(*) AS n_jobs,
+       count(*) FILTER (WHERE work_mode = 'remote') AS n_remote
+FROM j WHERE len(countries) > 0 GROUP BY 1
+UNION ALL
+SELECT NULL, count(*), count(*) FILTER (WHERE work_mode = 'remote')
+FROM j WHERE countries IS NULL OR len(countries) = 0
+HAVING count(*) > 0
+"""
+
+_SALARY_USD_ROWS_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), run AS ({RUN_DATES_SQL}),
+sp AS ({SALARY_PARSE_SQL}),
+fx AS (SELECT currency, arg_max(usd_per_unit, rate_date) AS rate FROM fx_rates, run
+       WHERE rate_date <= run.run_date GROUP BY currency),
+j AS (SELECT s.job_ref, s.category, sp.currency, sp.period, sp.min_amount, sp.max_amount,
+             CASE WHEN sp.currency = 'USD' THEN 1.0 ELSE fx.rate END AS rate
+      FROM snaps s JOIN run ON s.snapshot_date = run.run_date
+      JOIN sp ON sp.salary_text = s.salary_text AND sp.parsed
+      LEFT JOIN fx ON fx.currency = sp.currency)
+SELECT job_ref, currency, period, rate, min_amount * rate AS min_usd, max_amount * rate AS max_usd,
+       category
+FROM j
+"""
+
+SALARY_USD_NORMALIZED_SQL = f"""
+SELECT job_ref, currency, period, rate, min_usd, max_usd FROM ({_SALARY_USD_ROWS_SQL})
+"""
+
+SALARY_QUANTILES_BY_CATEGORY_SQL = f"""
+WITH v AS (SELECT category, (min_usd + max_usd) / 2 AS x FROM ({_SALARY_USD_ROWS_SQL})
+           WHERE period = 'year' AND min_usd IS NOT NULL)
+SELECT category, count(*) AS n_values, quantile_cont(x, 0.25) AS p25,
+       quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75
+FROM v GROUP BY category
+"""
+
+TOP_SKILLS_PER_CATEGORY_SQL = f"""
+WITH all_snaps AS ({SNAPSHOTS_SQL}), snaps AS (
+  SELECT * FROM all_snaps WHERE snapshot_date = (SELECT max(snapshot_date) FROM all_snaps)),
+{_JOB_SKILLS_SQL},
+c AS (SELECT category, skill, count(*) AS n_jobs FROM sk WHERE skill IS NOT NULL GROUP BY 1, 2)
+SELECT category, CAST(rank AS INTEGER) AS rank, skill, n_jobs FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY n_jobs DESC, skill) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+SKILL_COOCCURRENCE_SQL = f"""
+WITH all_snaps AS ({SNAPSHOTS_SQL}), snaps AS (
+  SELECT * FROM all_snaps WHERE snapshot_date = (SELECT max(snapshot_date) FROM all_snaps)),
+{_JOB_SKILLS_SQL},
+s AS (SELECT DISTINCT job_ref, skill FROM sk WHERE skill IS NOT NULL),
+n AS (SELECT skill, count(*) AS n FROM s GROUP BY 1),
+p AS (SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS n_jobs
+      FROM s a JOIN s b ON a.job_ref = b.job_ref AND a.skill < b.skill GROUP BY 1, 2)
+SELECT skill_a, skill_b, n_jobs,
+       n_jobs * (SELECT count(*) FROM snaps) / (na.n * nb.n) AS lift
+FROM p JOIN n na ON na.skill = p.skill_a JOIN n nb ON nb.skill = p.skill_b
+"""
+
+SKILL_TREND_WEEKLY_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), {_JOB_SKILLS_SQL},
+w AS (SELECT CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start, skill,
+             count(DISTINCT job_ref) AS n_jobs FROM sk WHERE skill IS NOT NULL GROUP BY 1, 2)
+SELECT a.week_start, a.skill, a.n_jobs, coalesce(b.n_jobs, 0) AS prev_n_jobs,
+       a.n_jobs - coalesce(b.n_jobs, 0) AS change
+FROM w a LEFT JOIN w b ON b.skill = a.skill AND b.week_start = a.week_start - INTERVAL 7 DAYS
+"""

@@ -142,3 +142,12 @@ SELECT max(snapshot_date) AS run_date,
         WHERE snapshot_date < (SELECT max(snapshot_date) FROM snaps)) AS prev_date
 FROM snaps
 """
+
+
+# Company name key (see snapdiff.functions.text.name_key) in SQL.
+def name_key_sql(col: str) -> str:
+    base = f"lower(trim(regexp_replace({col}, '{WHITESPACE_RUN_RE2}', ' ', 'g')))"
+    cases = " ".join(
+        f"WHEN suffix(b, '{s}') THEN left(b, length(b) - {len(s)})"
+        for s in [" inc.", " inc", " gmbh", " ltd", " sas", " s.l.", " b.v.", " ag"])
+    return f"(SELECT rtrim(CASE {cases} ELSE b END, ', ') FROM (SELECT {base} AS b))"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from snapdiff.functions.text import name_key, week_start
 from snapdiff.operators import aggregates
 from snapdiff.operators.components import connected_components
-from snapdiff.plans.common import DATE, KEY, resolve_run, snapshots
-from snapdiff.plans.daily import change_history_frame
+from snapdiff.plans.common import (DATE, KEY, RUN_DATES_SQL, SNAPSHOTS_SQL, name_key_sql,
+                                   resolve_run, snapshots)
+from snapdiff.plans.daily import CHANGE_HISTORY_BACKFILL_SQL, change_history_frame
 from snapdiff.sources import tables
 
 
@@ -118,3 +119,73 @@ def open_jobs_by_industry(spark: SparkSession, data_dir: str, run_date=None) ->
     return out.groupBy("resolved", "industry", "hq_country").agg(
         F.count(F.lit(1)).alias("n_jobs"))
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+_PROFILES_SQL = f"""
+SELECT nk AS name_key, min(company_id) AS company_id, count(*) AS n_candidates
+FROM (SELECT company_id, {name_key_sql('name')} AS nk FROM companies) GROUP BY nk
+"""
+
+COMPANY_NAME_RESOLUTION_SQL = f"""
+WITH names AS (SELECT DISTINCT company FROM job_sightings WHERE company IS NOT NULL),
+keyed AS (SELECT company, {name_key_sql('company')} AS name_key FROM names)
+SELECT k.company, k.name_key, p.company_id, coalesce(p.n_candidates, 0) AS n_candidates
+FROM keyed k LEFT JOIN ({_PROFILES_SQL}) p USING (name_key)
+"""
+
+_ADDED_SQL = f"""
+WITH log AS ({CHANGE_HISTORY_BACKFILL_SQL}),
+first_day AS (SELECT min(snapshot_date) AS d FROM log),
+added AS (SELECT snapshot_date, lower(company) AS company_key FROM log, first_day
+          WHERE change_type = 'added' AND company IS NOT NULL AND snapshot_date <> first_day.d)
+"""
+
+TOP_HIRING_COMPANIES_WEEKLY_SQL = _ADDED_SQL + """
+SELECT week_start, CAST(rank AS INTEGER) AS rank, company_key, n_added FROM (
+  SELECT week_start, company_key, n_added,
+         row_number() OVER (PARTITION BY week_start ORDER BY n_added DESC, company_key) AS rank
+  FROM (SELECT CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start, company_key,
+               count(*) AS n_added FROM added GROUP BY 1, 2))
+WHERE rank <= 5
+"""
+
+COMPANY_HIRING_VELOCITY_7D_SQL = _ADDED_SQL + f""",
+dates AS (SELECT DISTINCT snapshot_date FROM ({SNAPSHOTS_SQL}))
+SELECT d.snapshot_date, a.company_key, count(*) AS added_7d
+FROM dates d JOIN added a
+  ON a.snapshot_date BETWEEN d.snapshot_date - INTERVAL 6 DAYS AND d.snapshot_date
+GROUP BY 1, 2
+"""
+
+COMPANY_ACTIVITY_SPAN_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL})
+SELECT lower(company) AS company_key, min(snapshot_date) AS first_seen,
+       max(snapshot_date) AS last_seen, count(DISTINCT job_ref) AS n_jobs,
+       count(DISTINCT snapshot_date) AS n_days,
+       min(snapshot_date) > (SELECT min(snapshot_date) FROM snaps) AS new_in_window
+FROM snaps WHERE company IS NOT NULL GROUP BY 1
+"""
+
+COMPANY_CHURN_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), run AS ({RUN_DATES_SQL}),
+prev AS (SELECT lower(company) AS company_key, count(*) AS n_jobs_prev FROM snaps, run
+         WHERE snapshot_date = run.prev_date AND company IS NOT NULL GROUP BY 1),
+cur AS (SELECT DISTINCT lower(company) AS company_key FROM snaps, run
+        WHERE snapshot_date = run.run_date AND company IS NOT NULL)
+SELECT * FROM prev WHERE company_key NOT IN (SELECT company_key FROM cur)
+"""
+
+OPEN_JOBS_BY_INDUSTRY_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), run AS ({RUN_DATES_SQL}),
+cur AS (SELECT company, {name_key_sql('company')} AS name_key FROM snaps, run
+        WHERE snapshot_date = run.run_date),
+res AS (SELECT c.company, p.company_id FROM cur c LEFT JOIN ({_PROFILES_SQL}) p USING (name_key))
+SELECT company IS NOT NULL AND r.company_id IS NOT NULL AS resolved,
+       CASE WHEN company IS NOT NULL AND r.company_id IS NOT NULL THEN co.industry END AS industry,
+       CASE WHEN company IS NOT NULL AND r.company_id IS NOT NULL THEN co.hq_country END
+         AS hq_country,
+       count(*) AS n_jobs
+FROM res r LEFT JOIN companies co USING (company_id) GROUP BY ALL
+"""

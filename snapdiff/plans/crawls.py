@@ -258,3 +258,13 @@ SELECT g.feed, g.run_date, coalesce(c.n_attempts, 0) AS n_attempts, c.last_statu
 FROM grid g LEFT JOIN cells c USING (feed, run_date)
 WHERE c.ok IS NULL OR NOT c.ok
 """
+
+FEED_VOLUME_DROPS_SQL = """
+WITH d AS (SELECT r.feed, r.run_date, count(DISTINCT s.job_ref) AS n_jobs
+           FROM crawl_runs r JOIN job_sightings s USING (crawl_id)
+           WHERE s.job_ref IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, lag(run_date) OVER w AS prev_date, lag(n_jobs) OVER w AS prev_n_jobs
+      FROM d WINDOW w AS (PARTITION BY feed ORDER BY run_date))
+SELECT feed, run_date, n_jobs, prev_date, prev_n_jobs, n_jobs / prev_n_jobs AS ratio
+FROM l WHERE prev_date IS NOT NULL AND n_jobs < 0.5 * prev_n_jobs
+"""

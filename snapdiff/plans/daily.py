@@ -330,3 +330,24 @@ SELECT snapshot_date, job_ref, 'location', pl, cl FROM both_days WHERE cl IS DIS
 UNION ALL
 SELECT snapshot_date, job_ref, 'salary_text', ps, cs FROM both_days WHERE cs IS DISTINCT FROM ps
 """
+
+RECORD_DAILY_CHANGES_SQL = f"""
+SELECT * FROM ({SNAPSHOT_DIFF_LATEST_SQL}) WHERE change_type <> 'unchanged'
+"""
+
+REBUILD_SNAPSHOT_FROM_CHANGES_SQL = f"""
+WITH log AS ({CHANGE_HISTORY_BACKFILL_SQL}),
+last AS (SELECT job_ref, arg_max_null(change_type, snapshot_date) AS ct,
+                arg_max_null(title, snapshot_date) AS title,
+                arg_max_null(location, snapshot_date) AS location,
+                arg_max_null(salary_text, snapshot_date) AS salary_text
+         FROM log GROUP BY job_ref)
+SELECT job_ref, title, location, salary_text FROM last WHERE ct <> 'removed'
+"""
+
+CHANGED_COLUMNS_SUMMARY_SQL = f"""
+SELECT snapshot_date, column_name, count(*) AS n_jobs,
+       count(*) FILTER (WHERE new_value IS NULL) AS n_to_null,
+       count(*) FILTER (WHERE old_value IS NULL) AS n_from_null
+FROM ({ATTRIBUTE_CHANGE_LOG_SQL}) GROUP BY 1, 2
+"""

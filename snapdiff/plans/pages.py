@@ -295,3 +295,17 @@ SELECT crawl_id, url, http_status AS last_status, fetched_at AS last_fetched_at,
 FROM ranked
 WHERE rn = 1 AND (http_status IS NULL OR http_status <> 200 OR html IS NULL OR html = '')
 """
+
+CANONICAL_JOB_URLS_SQL = r"""
+WITH raw AS (SELECT url AS raw_url FROM board_pages WHERE kind = 'detail'
+             UNION SELECT job_url FROM job_sightings),
+p AS (SELECT raw_url, regexp_extract(raw_url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1) AS auth,
+             regexp_extract(raw_url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path
+      FROM raw WHERE raw_url IS NOT NULL),
+c AS (SELECT raw_url, CASE WHEN auth <> '' AND NOT contains(auth, ' ')
+                          THEN 'https://' || lower(regexp_replace(auth, ':\d+$', ''))
+                               || regexp_replace(path, '/+$', '') END AS canonical_url FROM p)
+SELECT raw_url, canonical_url,
+       nullif(regexp_extract(canonical_url, '/jobs/([^/]+)', 1), '') AS job_ref
+FROM c
+"""
