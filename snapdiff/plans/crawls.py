@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.text import hours_between, minutes_between, utc_date
 from snapdiff.functions.urls import JOB_REF_PATTERN, job_ref_of_url, valid_job_ref
-from snapdiff.plans.common import DATE, KEY, build_snapshots
+from snapdiff.plans import daily
+from snapdiff.plans.common import DATE, KEY, build_snapshots, resolve_run
 from snapdiff.plans.daily import store_path
 from snapdiff.sources import files, tables
 
@@ -108,8 +109,7 @@ def late_arrivals_report(spark: SparkSession, data_dir: str, late_hours: float =
         F.max(delay).alias("max_delay_hours"))
 
 
-def late_sighting_reconcile(spark: SparkSession, data_dir: str,
-                            cutoff_hours: float = 24) -> DataFrame:
+def late_days_report(spark: SparkSession, data_dir: str, cutoff_hours: float = 24) -> DataFrame:
     """Snapshot dates whose content changes once late records are included.
 
     A sighting is on time when it landed before the end of its UTC seen
@@ -131,6 +131,36 @@ def late_sighting_reconcile(spark: SparkSession, data_dir: str,
     return out.where((F.col("n_missing_jobs") > 0) | (F.col("n_replaced") > 0))
 
 
+def recompute_days(spark: SparkSession, data_dir: str, days) -> list:
+    """Rebuild the stored snapshots and change log of ``days`` and of each
+    one's next snapshot date (whose comparison used the old snapshot)."""
+    _, _, dates = resolve_run(spark, data_dir)
+    targets = set(days)
+    for d in days:
+        later = [x for x in dates if x > d]
+        if later:
+            targets.add(later[0])
+    targets = sorted(targets)
+    if targets:
+        daily.build_daily_snapshots(spark, data_dir, targets)
+        daily.change_history_backfill(spark, data_dir, days=targets, resume=False)
+    return targets
+
+
+def late_sighting_reconcile(spark: SparkSession, data_dir: str, cutoff_hours: float = 24,
+                            recompute: bool = True) -> DataFrame:
+    """Report the dates changed by late records and recompute what they affect.
+
+    The report is checkpointed; its dates (one per affected day, a short
+    list) drive the recomputation of the stored snapshots and change log
+    of those dates and of their next snapshot dates.
+    """
+    report = late_days_report(spark, data_dir, cutoff_hours).checkpoint(eager=True)
+    if recompute:
+        recompute_days(spark, data_dir, [r[0] for r in report.select(DATE).collect()])
+    return report
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: rows, distinct ids, ids delivered more than once, extra rows."""
     s = tables.sightings(spark, data_dir).select("sighting_id", "ingested_at")

@@ -199,3 +199,26 @@ def test_learned_fills_meet_quality_targets(spark, sf_mid):
     assert learning.salary_estimator_error(spark, sf_mid) <= 0.25
     filled = learning.salary_estimator(spark, sf_mid)
     assert filled.where("estimated_usd <= 0").count() == 0
+
+
+def test_registry_merge_composes_over_date_batches(spark, data_dir):
+    snaps = common.snapshots(spark, data_dir).cache()
+    dates = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
+    base = tables.posting_registry(spark, data_dir).select(*lifetimes.REGISTRY_COLUMNS)
+    whole = lifetimes.merge_registry(base, snaps, dates)
+    cut = len(dates) // 3
+    first = lifetimes.merge_registry(
+        base, snaps.where(F.col("snapshot_date").isin(dates[:cut])), dates[:cut])
+    second = lifetimes.merge_registry(
+        first, snaps.where(F.col("snapshot_date").isin(dates[cut:])), dates[cut:])
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in second.collect())
+
+
+def test_stored_history_and_registry_are_stable_on_rerun(spark, data_dir):
+    h1 = sorted(tuple(r) for r in lifetimes.posting_history_scd2(spark, data_dir).collect())
+    h2 = sorted(tuple(r) for r in lifetimes.posting_history_scd2(spark, data_dir).collect())
+    assert h1 == h2 == sorted(tuple(r) for r in lifetimes.posting_history_frame(spark, data_dir)
+                              .collect())
+    r1 = sorted(tuple(r) for r in lifetimes.upsert_posting_registry(spark, data_dir).collect())
+    r2 = sorted(tuple(r) for r in lifetimes.upsert_posting_registry(spark, data_dir).collect())
+    assert r1 == r2

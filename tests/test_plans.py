@@ -27,7 +27,7 @@ READ_ONLY = [
     attributes.skill_cooccurrence, attributes.skill_trend_weekly,
     attributes.approx_distinct_jobs_weekly, attributes.approx_top_skills,
     crawls.crawl_health_daily, crawls.missed_feed_days, crawls.feed_volume_drops,
-    crawls.late_sighting_reconcile, crawls.duplicate_delivery_report,
+    crawls.late_days_report, crawls.duplicate_delivery_report,
     pages.extract_listing_links, pages.job_details_latest_frame, pages.canonical_job_urls,
     pages.page_fetch_outcomes, pages.refetch_queue, pages.detail_sighting_mismatches,
     pages.listing_coverage_check, pages.description_term_counts,
