@@ -105,19 +105,18 @@ CATALOGUE_FIELDS = ["page_id", "fetched_at", "lang", "title", "company", "locati
                     "salary_text", "posted_on", "tags", "description"]
 
 
-def job_details_latest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest good detail record per job with its number of good fetches.
-
-    A record is good when its page has a title.  One grouped aggregation
-    picks the newest good record (``max_by`` ordered by goodness, fetch
-    time and page id) and counts the good ones; it is combined map-side,
-    so a job fetched very often (a pinned posting) ships one row per task
-    rather than all of its pages.  The title condition orders the choice
-    instead of filtering first: a filter on an extracted field would be
-    pushed below the extraction and run the page's expressions twice.
+def latest_good_records(details: DataFrame) -> DataFrame:
+    """Per job: the newest record with a title and the number of such records.
+
+    One grouped aggregation picks the newest good record (``max_by``
+    ordered by goodness, fetch time and page id) and counts the good ones;
+    it is combined map-side, so a job fetched very often (a pinned
+    posting) ships one row per task rather than all of its pages.  The
+    title condition orders the choice instead of filtering first: a filter
+    on an extracted field would be pushed below the extraction and run the
+    page's expressions twice.
     """
-    good = _good_details(spark, data_dir).where(F.col(KEY).isNotNull()) \
-        .withColumn("_ok", F.col("title").isNotNull())
+    good = details.where(F.col(KEY).isNotNull()).withColumn("_ok", F.col("title").isNotNull())
     best = F.max_by(F.struct(*CATALOGUE_FIELDS),
                     F.struct(F.col("_ok"), F.col("fetched_at"), F.col("page_id")))
     per_job = good.groupBy(KEY).agg(best.alias("_r"), F.max("_ok").alias("_any"),
@@ -126,19 +125,57 @@ def job_details_latest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, *[F.col("_r." + c).alias(c) for c in CATALOGUE_FIELDS], "n_fetches")
 
 
-def upsert_catalogue(current: DataFrame | None, updates: DataFrame, key: str,
-                     order: list) -> DataFrame:
-    """Keep, per key, the newest record of a stored catalogue and new records."""
-    rows = updates if current is None else current.unionByName(updates)
-    return latest_per_key(rows, [key], order)
+def job_details_latest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest good detail record per job with its number of good fetches, lazily."""
+    return latest_good_records(_good_details(spark, data_dir))
+
 
+def upsert_catalogue(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge new per-job records into catalogue rows of the same jobs.
+
+    The newer record (by fetch time, then page id) wins and fetch counts
+    add up, so a failed or title-less fetch never replaces a good record.
+    """
+    rows = current.select(KEY, *CATALOGUE_FIELDS, "n_fetches").unionByName(
+        updates.select(KEY, *CATALOGUE_FIELDS, "n_fetches"))
+    best = F.max_by(F.struct(*CATALOGUE_FIELDS), F.struct(F.col("fetched_at"), F.col("page_id")))
+    return rows.groupBy(KEY).agg(best.alias("_r"), F.sum("n_fetches").alias("n_fetches")) \
+        .select(KEY, *[F.col("_r." + c).alias(c) for c in CATALOGUE_FIELDS], "n_fetches")
 
-def job_details_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue of the latest good detail record of every job, stored by job_ref."""
-    latest = job_details_latest_frame(spark, data_dir)
-    path = store_path(spark, data_dir, "job_catalogue")
-    latest.write.mode("overwrite").parquet(path)
-    return spark.read.schema(latest.schema).parquet(path)
+
+def job_details_latest(spark: SparkSession, data_dir: str, n_buckets: int = 64) -> DataFrame:
+    """Upsert the latest good detail record of every job into the stored catalogue.
+
+    The catalogue is hash-bucketed by job_ref and remembers which fetch
+    days it has absorbed.  A run extracts only pages of new fetch days,
+    merges them into the catalogue rows of the jobs they touch and
+    replaces only those buckets; re-running absorbs nothing twice.
+    """
+    root = store_path(spark, data_dir, "job_catalogue")
+    table = f"{root}/table"
+    pages_ = tables.board_pages(spark, data_dir).where(
+        (F.col("kind") == "detail") & (F.col("http_status") == 200))
+    days = sorted(r[0] for r in pages_.select(utc_date("fetched_at")).distinct().collect())
+    done = files.finished_partitions(spark, root, "fetch_date")
+    new_days = [d for d in days if d not in done]
+    if new_days:
+        fresh = latest_good_records(extract_details(
+            pages_.where(utc_date("fetched_at").isin(new_days))))
+        fresh = fresh.withColumn("bucket", _bucket(n_buckets)).checkpoint(eager=True)
+        rows = fresh
+        if done:
+            buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
+            stored = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
+            rows = upsert_catalogue(stored, fresh).withColumn("bucket", _bucket(n_buckets))
+        rows = rows.checkpoint(eager=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
+        files.mark_finished(spark, root, "fetch_date", new_days)
+    return spark.read.parquet(table).select(KEY, *CATALOGUE_FIELDS, "n_fetches")
+
+
+def _bucket(n_buckets: int):
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
 
 
 def canonical_job_urls(spark: SparkSession, data_dir: str) -> DataFrame:
