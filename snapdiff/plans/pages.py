@@ -89,6 +89,22 @@ def extract_links(pages: DataFrame, link_class: str = "job-link",
                         job_url.alias("job_url")).withColumn(KEY, job_ref_of_url("job_url"))
 
 
+def extract_listings(pages: DataFrame, link_pattern: str = r'<a\b[^>]*href="([^"]*)"',
+                     base_url: str | None = None) -> DataFrame:
+    """One ``(url, position, job_url)`` row per link matching ``link_pattern``.
+
+    The pattern's first group is the link.  Root-relative links are
+    resolved against ``base_url``, else against the page's host; pages
+    read from files have no host, so their links stay as written.
+    """
+    body = F.when(F.col("html").isNotNull() & (F.col("html") != ""), F.col("html"))
+    links = F.regexp_extract_all(html.strip_blocks(body), F.lit(link_pattern), F.lit(1))
+    rows = pages.select("url", F.posexplode(links).alias("_pos", "_href"))
+    base = F.lit(base_url) if base_url else F.col("url")
+    return rows.select("url", (F.col("_pos") + 1).cast("int").alias("position"),
+                       resolve_href(F.col("_href"), base).alias("job_url"))
+
+
 def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job link of every stored listing page."""
     pages = tables.board_pages(spark, data_dir).where(F.col("kind") == "listing")

@@ -200,3 +200,18 @@ def test_element_inner_and_text(spark):
     r = df.select(html.element_inner("v", "div", "company").alias("i"),
                   html.element_text("v", "div", "company").alias("t")).first()
     assert r.i == "<b>A</b>&lt;B&gt;" and r.t == "A<B>"
+
+
+def test_extract_listings_by_pattern(spark):
+    from snapdiff.plans.pages import extract_listings
+    # Made-up pages: one served from a host, one read from a file (no host).
+    df = spark.createDataFrame(
+        [("https://b.example/list", '<a href="/jobs/1">x</a> <a href="https://o/2">y</a>'),
+         ("/saved/page.html", '<a href="/jobs/3">z</a>'), ("https://b/", None)],
+        "url string, html string")
+    rows = sorted(tuple(r) for r in extract_listings(df).collect())
+    assert rows == [("/saved/page.html", 1, "/jobs/3"),
+                    ("https://b.example/list", 1, "https://b.example/jobs/1"),
+                    ("https://b.example/list", 2, "https://o/2")]
+    based = extract_listings(df, base_url="https://base.example")
+    assert "https://base.example/jobs/3" in {r.job_url for r in based.collect()}
