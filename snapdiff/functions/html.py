@@ -27,12 +27,23 @@ ENTITIES = [
     ("&amp;", "&"),
 ]
 
-_BLOCKS = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
+# Script, style and comment blocks.  Each pattern is written as an
+# "unrolled loop" (runs of non-'<' characters, then a '<' that does not
+# start the closing tag), which matches exactly what a lazy '.*?' up to
+# the first closing tag matches but backtracks far less on long pages.
+_BLOCKS = [
+    r"(?i)<script\b[^<]*(?:<(?!/script\s*>)[^<]*)*</script\s*>",
+    r"(?i)<style\b[^<]*(?:<(?!/style\s*>)[^<]*)*</style\s*>",
+    r"<!--[^-]*(?:-(?!->)[^-]*)*-->",
+]
 
 
 def strip_blocks(html) -> Column:
     """Remove script, style and comment blocks."""
-    return F.regexp_replace(_c(html), _BLOCKS, "")
+    out = _c(html)
+    for pattern in _BLOCKS:
+        out = F.regexp_replace(out, pattern, "")
+    return out
 
 
 def decode_entities(c) -> Column:
@@ -56,8 +67,11 @@ def _class_attr(cls: str) -> str:
 
 
 def _element_pattern(tag: str, cls: str | None) -> str:
+    """First ``<tag class=cls>`` element; group 1 is its inner markup up to
+    the first closing tag (unrolled loop, see _BLOCKS)."""
     attrs = rf"[^>]*{_class_attr(cls)}[^>]*" if cls else r"[^>]*"
-    return rf"(?is)<{tag}\b{attrs}>(.*?)</{tag}\s*>"
+    inner = rf"[^<]*(?:<(?!/{tag}\s*>)[^<]*)*"
+    return rf"(?is)<{tag}\b{attrs}>({inner})</{tag}\s*>"
 
 
 def element_inner(clean_html, tag: str, cls: str | None = None) -> Column:
