@@ -17,4 +17,4 @@ Layout:
 * ``streaming``  - Structured Streaming jobs over arriving records.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
