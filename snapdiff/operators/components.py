@@ -1,57 +1,73 @@
-"""Connected components of records linked through shared keys.
+"""Connected components of linked records.
 
-Records are linked when they share the value of any key column (a
-domain, a name key, ...).  Instead of materialising all pairs of records
-that share a value - quadratic in the size of a popular value - the graph
-is kept bipartite (record <-> key value) and labels are propagated by
-alternating two grouped minimums:
-
-    label(value)  = min label of the records carrying it
-    label(record) = min(label(record), min label of its values)
-
-until no label changes.  Every step is a shuffle-based aggregation and
-join, each round's labels are checkpointed to cut the lineage, and the
-number of rounds is bounded by the diameter of the graph.
+``link_components`` contracts a graph of pairwise links to stars: every
+node ends up linked to the least node of its component.  Two steps take
+turns.  The *large* step links each node's greater neighbours to its least
+neighbour, the *small* step does the same with its lesser neighbours.
+Both keep the components and shorten all paths, so the number of rounds
+grows with the logarithm of the longest path; there is no limit on it.
+Each round is a few grouped minimums and joins whose size never exceeds
+the number of links, and its result is checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(records: DataFrame, id_col: str, key_cols: Sequence[str],
-                         max_rounds: int = 50) -> DataFrame:
+def link_components(links: DataFrame) -> DataFrame:
+    """Components of the graph whose edges are the rows of ``links``.
+
+    The first two columns of ``links`` name the linked nodes; rows with a
+    null link nothing.  Returns ``node, component`` for each node that has
+    a link to another one, where ``component`` is the least node reachable.
+    """
+    a, b = (F.col(f"`{c}`") for c in links.columns[:2])
+    edges = (links.where(a != b).select(F.greatest(a, b).alias("node"),
+                                        F.least(a, b).alias("parent"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "parent"))).first()
+        if state == before:
+            return edges.select("node", F.col("parent").alias("component")).unionByName(
+                edges.select(F.col("parent").alias("node"), F.col("parent").alias("component"))
+                .distinct())
+        before = state
+        both = edges.unionByName(edges.select(F.col("parent").alias("node"),
+                                              F.col("node").alias("parent")))
+        least = both.groupBy("node").agg(
+            F.least(F.min("parent"), F.col("node")).alias("least"))
+        large = (both.join(least, "node").where(F.col("parent") > F.col("node"))
+                 .select(F.col("parent").alias("node"), F.col("least").alias("parent"))
+                 .distinct())
+        least = large.groupBy("node").agg(F.min("parent").alias("least"))
+        small = (large.join(least, "node").where(F.col("parent") != F.col("least"))
+                 .select(F.col("parent").alias("node"), F.col("least").alias("parent")))
+        edges = (small.unionByName(least.withColumnRenamed("least", "parent"))
+                 .distinct().checkpoint())
+
+
+def connected_components(records: DataFrame, id_col: str, key_cols: Sequence[str]) -> DataFrame:
     """Label each record with the least ``id_col`` of its component.
 
-    ``records`` holds one row per record; NULL key values link nothing.
-    Returns ``(id_col, component)`` for every record, singletons included.
+    Records are linked when they share the value of any key column; NULL
+    values link nothing.  A value's records are all linked to the least of
+    them instead of to each other, so a popular value adds one link per
+    record.  Returns ``(id_col, component)`` for every record, singletons
+    included.
     """
-    edges = None
+    links = []
     for k in key_cols:
-        e = (records.where(F.col(k).isNotNull())
-             .select(F.col(id_col).alias("node"),
-                     F.concat(F.lit(k + "\u0001"), F.col(k).cast("string")).alias("value")))
-        edges = e if edges is None else edges.unionByName(e)
-    edges = edges.distinct().checkpoint(eager=True)
-    labels = records.select(F.col(id_col).alias("node"), F.col(id_col).alias("label")) \
-        .distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        value_label = (edges.join(labels, "node")
-                       .groupBy("value").agg(F.min("label").alias("vlabel")))
-        proposed = (edges.join(value_label, "value")
-                    .groupBy("node").agg(F.min("vlabel").alias("plabel")))
-        new = (labels.join(proposed, "node", "left")
-               .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                       (F.coalesce(F.col("plabel"), F.col("label")) < F.col("label"))
-                       .alias("_moved")))
-        new = new.checkpoint(eager=True)
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
-    return labels.select(F.col("node").alias(id_col), F.col("label").alias("component"))
+        keyed = records.where(F.col(k).isNotNull()).select(F.col(id_col).alias("id"),
+                                                           F.col(k).alias("value"))
+        least = keyed.groupBy("value").agg(F.min("id").alias("least"))
+        links.append(keyed.join(least, "value").select("id", "least"))
+    found = link_components(reduce(DataFrame.unionByName, links))
+    return (records.select(F.col(id_col)).distinct()
+            .join(found.withColumnRenamed("node", id_col), id_col, "left")
+            .select(id_col, F.coalesce("component", id_col).alias("component")))
