@@ -93,11 +93,19 @@ class Words:
         """Index of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def windows_at(self, size: int) -> np.ndarray:
+        """First word of every run of ``size`` words of one text."""
+        left = self.first[1:].repeat(self.counts) - np.arange(len(self.hashes))
+        return np.flatnonzero(left >= size)
+
+    def window_hashes(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each given word on."""
+        return _range_hash(self.hashes, at, at + size)
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``size`` words of one text."""
-        left = self.first[1:].repeat(self.counts) - np.arange(len(self.hashes))
-        at = np.flatnonzero(left >= size)
-        return at, _range_hash(self.hashes, at, at + size)
+        at = self.windows_at(size)
+        return at, self.window_hashes(at, size)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Text and hash of every run of ``size`` words; a shorter text
