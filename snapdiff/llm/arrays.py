@@ -28,21 +28,17 @@ _LOWER[0x41:0x5B] += 0x20
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(
     0, 1 << 64, 256, dtype=np.uint64, endpoint=False)
 _BASE = 0x9E3779B97F4A7C1B
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_powers: list[np.ndarray] = [np.ones(1, np.uint64)] * 2
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    size = 1 << max(int(n).bit_length(), 16)
-    if size not in _powers:
-        _powers.clear()
-        tables = []
-        for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-            t = np.full(size, base, np.uint64)
+def _power_tables(n: int) -> list[np.ndarray]:
+    """At least ``n`` powers of an odd base and of its inverse, modulo 2**64."""
+    if len(_powers[0]) < n:
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            t = np.full(1 << int(n).bit_length(), base, np.uint64)
             t[0] = 1
-            tables.append(np.multiply.accumulate(t))
-        _powers[size] = (tables[0], tables[1])
-    return _powers[size]
+            _powers[i] = np.multiply.accumulate(t)
+    return _powers
 
 
 def mix(h: np.ndarray) -> np.ndarray:
