@@ -7,8 +7,8 @@ component of these links.
 1. Every document gets MinHash values.  Documents with equal shingle sets
    are one class from here on, however many copies there are.
 2. Classes that agree on all values of a band share a bucket.
-3. Two rounds compare the members of each bucket with one pivot only,
-   which joins most of a large group at a cost linear in its size.
+3. The first rounds compare the members of each bucket with one pivot
+   only, which joins most of a large group at a cost linear in its size.
 4. The last round compares what is left: all members of a bucket that are
    in different components.
 
@@ -35,9 +35,9 @@ from snapdiff.session import checkpoint_dir
 
 BANDS, ROWS = 32, 5
 """A pair with similarity 0.8 shares no band with probability 3e-6."""
-HASHES = 512
-BITS = 4
-"""Bits kept of each MinHash value for comparisons."""
+HASHES = 1024
+"""One bit of each MinHash value is kept for comparisons."""
+PIVOT_TURNS = 4
 BATCHES = 4
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(
@@ -84,8 +84,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
             used = least[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
             weights = _MULTIPLIERS[:ROWS]
             bands = (used * weights).sum(axis=2, dtype=np.uint64)
-            bits = np.concatenate([np.packbits((least >> np.uint64(40 + i)).astype(np.uint8) & 1,
-                                               axis=1) for i in range(BITS)], axis=1).view(np.uint64)
+            bits = np.packbits((least >> np.uint64(40)).astype(np.uint8) & 1, axis=1).view(np.uint64)
             keys = np.array(keys, np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()),
@@ -100,11 +99,13 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def least_matches(n: int, threshold: float, miss: float) -> int:
-    """The fewest matches of ``n`` values for which the similarity may still
-    reach the threshold with a posterior probability above ``miss``."""
-    chance = 1 / (1 << BITS)
+    """The fewest matches of ``n`` bits for which the similarity may still
+    reach the threshold with a posterior probability above ``miss``.
+
+    A bit matches if its values do, and else in half of all cases.
+    """
     grid = (np.arange(4000) + 0.5) / 4000
-    match = chance + (1 - chance) * grid
+    match = (1 + grid) / 2
     for m in range(n + 1):
         log = m * np.log(match) + (n - m) * np.log1p(-match)
         weight = np.exp(log - log.max())
@@ -114,21 +115,14 @@ def least_matches(n: int, threshold: float, miss: float) -> int:
 
 
 def _may_be_similar(a: str, b: str, threshold: float, miss: float) -> Column:
-    """Whether a pair passes every batch of signature values.
-
-    The first ``HASHES / 64`` longs hold the first bit of each value, the
-    next ones the second bit, and so on.
-    """
-    longs = HASHES // 64
-    passed, differing = F.lit(True), F.lit(0)
-    for i in range(longs):
-        unequal = F.lit(0)
-        for j in range(i, longs * BITS, longs):
-            unequal = unequal.bitwiseOR(F.col(a)[j].bitwiseXOR(F.col(b)[j]))
-        differing = differing + F.bit_count(unequal)
-        if (i + 1) % (longs // BATCHES) == 0:
-            n = 64 * (i + 1)
-            passed = passed & (differing <= n - least_matches(n, threshold, miss))
+    """Whether a pair passes every batch of signature bits."""
+    passed = F.lit(True)
+    for batch in range(1, BATCHES + 1):
+        n = HASHES // BATCHES * batch
+        unequal = F.zip_with(F.slice(a, 1, n // 64), F.slice(b, 1, n // 64),
+                             lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        most = n - least_matches(n, threshold, miss)
+        passed = passed & (F.aggregate(unequal, F.lit(0), lambda s, x: s + x) <= most)
     return passed
 
 
@@ -153,7 +147,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 5, threshold: float = 0.8,
-                          miss: float = 1e-4) -> DataFrame:
+                          miss: float = 1e-3) -> DataFrame:
     """Group documents by similar word shingles.
 
     Returns ``id_col, n_shingles, component_id, kept``: one row per input
@@ -191,20 +185,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     links = None
     part = candidates.withColumn("part", F.col("id"))
-    for turn in range(3):
+    for turn in range(PIVOT_TURNS + 1):
         placed = member.join(part, "id")
         mixed = placed.groupBy("band", "key").agg(
             F.min("part").alias("low"), F.max("part").alias("high"),
             F.min_by(F.struct("id", "part"), F.xxhash64("id", F.lit(turn))).alias("pivot")
         ).where("low < high")
-        if turn < 2:
+        if turn < PIVOT_TURNS:
             pairs = (placed.join(mixed, ["band", "key"]).where("part != pivot.part")
                      .select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct())
             pairs = (pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("x")), "a")
                      .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b")
                      .where(_may_be_similar("x", "y", threshold, miss)))
-            equal = F.size(F.filter(F.arrays_zip("x", "y"), lambda z: z["x"] == z["y"]))
-            pairs = pairs.groupBy("a").agg(F.max_by("b", equal).alias("b"))
+            unequal = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                                  F.lit(0), lambda s, n: s + n)
+            pairs = pairs.groupBy("a").agg(F.min_by("b", unequal).alias("b"))
         else:
             placed = (placed.join(mixed.select("band", "key"), ["band", "key"])
                       .join(bits, "id"))
