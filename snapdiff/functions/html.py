@@ -30,11 +30,12 @@ ENTITIES = [
 # Script, style and comment blocks.  Each pattern is written as an
 # "unrolled loop" (runs of non-'<' characters, then a '<' that does not
 # start the closing tag), which matches exactly what a lazy '.*?' up to
-# the first closing tag matches but backtracks far less on long pages.
+# the first closing tag matches.  The loops are possessive: they need no
+# stack, however long a page is.
 _BLOCKS = [
-    r"(?i)<script\b[^<]*(?:<(?!/script\s*>)[^<]*)*</script\s*>",
-    r"(?i)<style\b[^<]*(?:<(?!/style\s*>)[^<]*)*</style\s*>",
-    r"<!--[^-]*(?:-(?!->)[^-]*)*-->",
+    r"(?i)<script\b[^<]*+(?:<(?!/script\s*>)[^<]*+)*+</script\s*>",
+    r"(?i)<style\b[^<]*+(?:<(?!/style\s*>)[^<]*+)*+</style\s*>",
+    r"<!--[^-]*+(?:-(?!->)[^-]*+)*+-->",
 ]
 
 
@@ -68,9 +69,13 @@ def _class_attr(cls: str) -> str:
 
 def _element_pattern(tag: str, cls: str | None) -> str:
     """First ``<tag class=cls>`` element; group 1 is its inner markup up to
-    the first closing tag (unrolled loop, see _BLOCKS)."""
+    the first closing tag (unrolled loop, see _BLOCKS).
+
+    List items cannot hold each other, so one that isn't closed before the
+    next begins doesn't match."""
     attrs = rf"[^>]*{_class_attr(cls)}[^>]*" if cls else r"[^>]*"
-    inner = rf"[^<]*(?:<(?!/{tag}\s*>)[^<]*)*"
+    end = rf"/?{tag}\b" if tag == "li" else rf"/{tag}\s*>"
+    inner = rf"[^<]*+(?:<(?!{end})[^<]*+)*+"
     return rf"(?is)<{tag}\b{attrs}>({inner})</{tag}\s*>"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.text import _c, empty_to_null
 
 # The board's posting id: 'jb-' and exactly 12 lower-case hex digits.
-JOB_REF_PATTERN = r"^jb-[0-9a-f]{12}$"
+JOB_REF_PATTERN = r"^jb-[0-9a-f]{12}\z"
 
 
 def job_ref_of_url(url) -> Column:

@@ -250,9 +250,10 @@ def approx_distinct_jobs_weekly(spark: SparkSession, data_dir: str,
     """
     s = valid_sightings(tables.sightings(spark, data_dir)).withColumn(
         "week_start", week_start(utc_date("seen_at")))
-    return s.groupBy("week_start").agg(
-        F.approx_count_distinct(KEY, rsd).alias("n_jobs_est"),
-        F.count_distinct("sighting_id").alias("n_sightings"))
+    # Apart, as an exact distinct count beside a sketch would build one sketch per sighting.
+    jobs = s.groupBy("week_start").agg(F.approx_count_distinct(KEY, rsd).alias("n_jobs_est"))
+    sightings = s.groupBy("week_start").agg(F.count_distinct("sighting_id").alias("n_sightings"))
+    return jobs.join(sightings, "week_start")
 
 
 def approx_top_skills(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.text import clean_display_text, utc_date
 from snapdiff.operators.snapshots import daily_snapshot
-from snapdiff.sources import tables
+from snapdiff.session import dataset_store
+from snapdiff.sources import files, tables
 
 KEY = "job_ref"
 DATE = "snapshot_date"
@@ -46,17 +47,21 @@ def valid_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.where(F.col(KEY).isNotNull())
 
 
-def seen_on(sightings: DataFrame, days: Iterable) -> DataFrame:
-    """Sightings seen on the given UTC days.
+def in_days(rows: DataFrame, instant: str, days: Iterable) -> DataFrame:
+    """Rows whose instant falls on the given UTC days.
 
-    Expressed as ranges on ``seen_at`` so Parquet can skip row groups.
+    Expressed as ranges on the column so Parquet can skip row groups.
     """
-    cond = None
+    cond = F.lit(False)
     for d in days:
         lo, hi = day_bounds(as_date(d))
-        c = (F.col("seen_at") >= F.lit(lo)) & (F.col("seen_at") < F.lit(hi))
-        cond = c if cond is None else cond | c
-    return sightings.where(cond if cond is not None else F.lit(False))
+        cond = cond | ((F.col(instant) >= F.lit(lo)) & (F.col(instant) < F.lit(hi)))
+    return rows.where(cond)
+
+
+def seen_on(sightings: DataFrame, days: Iterable) -> DataFrame:
+    """Sightings seen on the given UTC days."""
+    return in_days(sightings, "seen_at", days)
 
 
 def build_snapshots(sightings: DataFrame) -> DataFrame:
@@ -73,19 +78,52 @@ def build_snapshots(sightings: DataFrame) -> DataFrame:
     return snaps.select(*SNAPSHOT_COLUMNS)
 
 
+SNAPSHOT_TABLE = "snapshots"
+
+
+def day_marks(records: DataFrame, day: Column, id_col: str) -> dict:
+    """For each date a mark that changes when records of that date arrive."""
+    rows = records.groupBy(day.alias("day")).agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64(id_col)).alias("ids")).collect()
+    return {r["day"]: f"{r['n']}:{r['ids']}" for r in rows if r["day"]}
+
+
+def refresh_snapshots(spark: SparkSession, data_dir: str) -> dict:
+    """Bring the stored snapshots up to date; returns the mark of each snapshot date.
+
+    If the input files are the same as last time, only their metadata is
+    looked at.  Otherwise the dates that new or late records fall on are
+    built anew, and no others.
+    """
+    path = f"{dataset_store(spark, data_dir)}/{SNAPSHOT_TABLE}"
+    sightings = tables.sightings(spark, data_dir)
+    found = sightings.select("_metadata.file_path", "_metadata.file_size",
+                             "_metadata.file_modification_time").distinct().agg(
+        F.count("*"), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()
+    state, done = f"{found[0]}:{found[1]}", files.finished_marks(spark, path)
+    last = done.pop(None, None)
+    if state == last:
+        return done
+    marks = day_marks(valid_sightings(sightings), utc_date("seen_at"), "sighting_id")
+    stale = sorted(d for d, mark in marks.items() if done.get(d) != mark)
+    if stale:
+        records = sightings if len(stale) == len(marks) else seen_on(sightings, stale)
+        files.write_partitions(build_snapshots(records), path, DATE, stale, present=stale)
+    files.mark_finished(spark, path, {d: marks[d] for d in stale} | {None: state})
+    return marks
+
+
 def snapshots(spark: SparkSession, data_dir: str, days: Iterable | None = None) -> DataFrame:
-    """Daily snapshots of a data folder, all days or only ``days``."""
-    s = tables.sightings(spark, data_dir)
-    if days is not None:
-        s = seen_on(s, days)
-    return build_snapshots(s)
+    """Stored daily snapshots of a data folder, all days or only ``days``."""
+    refresh_snapshots(spark, data_dir)
+    schema = build_snapshots(tables.sightings(spark, data_dir)).schema
+    return files.read_snapshots(spark, f"{dataset_store(spark, data_dir)}/{SNAPSHOT_TABLE}",
+                                days, schema=schema)
 
 
 def snapshot_date_list(spark: SparkSession, data_dir: str) -> list[_dt.date]:
-    """All snapshot dates, ascending (one small aggregate; a few hundred values)."""
-    s = valid_sightings(tables.sightings(spark, data_dir))
-    rows = s.select(utc_date("seen_at").alias(DATE)).distinct().collect()
-    return sorted(r[0] for r in rows)
+    """All snapshot dates, ascending, as noted with the stored snapshots."""
+    return sorted(refresh_snapshots(spark, data_dir))
 
 
 def resolve_run(spark: SparkSession, data_dir: str, run_date=None

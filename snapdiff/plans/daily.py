@@ -16,11 +16,11 @@ from snapdiff.operators import aggregates, compare
 from snapdiff.operators.snapshots import snapshot_pairs as pair_dates
 from snapdiff.plans.common import (CHANGE_COLUMNS, COMPARE, DATE, KEY, RUN_DATES_SQL,
                                    SNAPSHOT_COLUMNS, SNAPSHOTS_SQL, as_date, empty_like,
-                                   resolve_run, snapshots)
+                                   SNAPSHOT_TABLE, refresh_snapshots, resolve_run,
+                                   snapshot_date_list, snapshots)
 from snapdiff.session import dataset_store
 from snapdiff.sources import files
 
-SNAPSHOT_TABLE = "snapshots"
 CHANGE_LOG_TABLE = "change_log"
 DIFF_ATTRS = ["title", "company", "location", "salary_text", "category"]
 
@@ -34,41 +34,35 @@ def store_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def build_daily_snapshots(spark: SparkSession, data_dir: str,
                           days: Iterable | None = None) -> DataFrame:
-    """Build the daily snapshots and store them, one partition per date.
+    """Store the daily snapshots, one partition per date, and return them.
 
-    Only the computed dates are replaced in the stored table.  Returns the
-    stored rows of those dates.
+    Only dates with new or late records are built and replaced.
     """
-    path = store_path(spark, data_dir, SNAPSHOT_TABLE)
-    day_list = [as_date(d) for d in days] if days is not None else None
-    _, _, all_dates = resolve_run(spark, data_dir)
-    present = [d for d in all_dates if day_list is None or d in set(day_list)]
-    snaps = snapshots(spark, data_dir, day_list)
-    written = files.write_partitions(snaps, path, DATE, day_list, present=present)
-    stored = files.read_snapshots(spark, path, written, schema=snaps.schema)
-    return stored.select(*SNAPSHOT_COLUMNS)
+    return snapshots(spark, data_dir, days).select(*SNAPSHOT_COLUMNS)
 
 
 def snapshot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot date with the snapshot date it is compared against."""
-    dates = snapshots(spark, data_dir).select(DATE)
-    return pair_dates(dates).select(DATE, "prev_date", "gap_days")
+    dates = snapshot_date_list(spark, data_dir)
+    found = spark.createDataFrame([(d,) for d in dates], f"{DATE} date")
+    return pair_dates(found).select(DATE, "prev_date", "gap_days")
 
 
 def read_snapshot_range(spark: SparkSession, data_dir: str, days: Iterable | None = None,
                         fmt: str = "parquet") -> DataFrame:
     """Read stored snapshots of the chosen days back (all days by default).
 
-    The snapshots are stored first (in ``fmt``), then read back with the
-    declared schema, touching only the requested date folders.
+    Only the folders of those days are read.  For a format other than
+    Parquet, the days are exported first.
     """
     cols = ["snapshot_date", "job_ref", "title", "company", "location", "salary_text",
             "category", "seniority", "employment_type", "tags"]
+    snaps = snapshots(spark, data_dir, days).select(*cols)
+    if fmt == "parquet":
+        return snaps
     path = store_path(spark, data_dir, f"{SNAPSHOT_TABLE}_{fmt}")
-    snaps = snapshots(spark, data_dir).select(*cols)
-    files.write_partitions(snaps, path, DATE, fmt=fmt)
-    day_list = [as_date(d) for d in days] if days is not None else None
-    return files.read_snapshots(spark, path, day_list, schema=snaps.schema, fmt=fmt)
+    written = files.write_partitions(snaps, path, DATE, fmt=fmt)
+    return files.read_snapshots(spark, path, written, schema=snaps.schema, fmt=fmt)
 
 
 # --------------------------------------------------------------- comparison
@@ -108,17 +102,26 @@ def record_daily_changes(spark: SparkSession, data_dir: str, run_date=None) -> D
     """Record the run date's changes in the change log and return what it holds.
 
     The run date's partition is replaced (cleared when nothing changed);
-    other dates are untouched, so re-running is safe.
+    other dates are untouched, so re-running is safe.  A date without a
+    snapshot, when no crawl delivered anything, records nothing.
     """
     path = store_path(spark, data_dir, CHANGE_LOG_TABLE)
     diff = snapshot_diff_latest(spark, data_dir, run_date)
-    run = resolve_run(spark, data_dir, run_date)[0]
-    if run is None:
-        return empty_like(diff)
+    run, _, dates = resolve_run(spark, data_dir, run_date)
+    if run not in dates:
+        return empty_like(diff).select(*CHANGE_COLUMNS)
     files.record_changes(diff, path, run)
+    files.mark_finished(spark, path, {run: comparison_marks(spark, data_dir)[run]})
     return files.read_snapshots(spark, path, [run], schema=diff.schema).select(*CHANGE_COLUMNS)
 
 
+def comparison_marks(spark: SparkSession, data_dir: str) -> dict:
+    """For each snapshot date a mark of it and of the date it is compared with."""
+    marks = refresh_snapshots(spark, data_dir)
+    dates = sorted(marks)
+    return {d: f"{prev} {marks.get(prev)} {marks[d]}" for prev, d in zip([None, *dates], dates)}
+
+
 def change_history_frame(spark: SparkSession, data_dir: str,
                          days: Iterable | None = None) -> DataFrame:
     """The change log of the given snapshot dates (all by default), lazily."""
@@ -132,37 +135,28 @@ def change_history_backfill(spark: SparkSession, data_dir: str, days: Iterable |
                             batch_days: int = 32, resume: bool = True) -> DataFrame:
     """Compute and store the change log of many dates in one resumable job.
 
-    Dates are processed in batches; each batch is checkpointed (cutting
-    the lineage so a lost executor does not recompute the whole history),
-    written as date partitions, and then marked finished.  A resumed run
-    skips finished dates; with ``resume=False`` the given dates are
-    recomputed and replaced.  Returns the stored change log of ``days``.
+    Dates are processed in batches; each batch reads its own dates and the
+    one before from the stored snapshots, is written as date partitions,
+    and then marked finished.  A resumed run skips dates that are finished,
+    unless late records changed them or the date they are compared with.
+    With ``resume=False`` all given dates are recomputed and replaced.
+    Returns the stored change log of ``days``.
     """
-    path = store_path(spark, data_dir, CHANGE_LOG_TABLE + "_backfill")
-    _, _, all_dates = resolve_run(spark, data_dir)
-    wanted = sorted(as_date(d) for d in days) if days is not None else all_dates
-    wanted = [d for d in wanted if d in set(all_dates)]
-    if resume:
-        done = files.finished_partitions(spark, path, DATE)
-        todo = [d for d in wanted if d not in done]
-    else:
-        files.clear_progress(spark, path, DATE, wanted)
-        todo = wanted
-    if todo:
-        # The snapshots are computed once and kept in the checkpoint folder;
-        # every batch reads only the columns and dates it needs from there.
-        snaps = snapshots(spark, data_dir).select(
-            DATE, KEY, *DIFF_ATTRS).checkpoint(eager=True)
+    path = store_path(spark, data_dir, CHANGE_LOG_TABLE)
+    marks = comparison_marks(spark, data_dir)
+    all_dates = sorted(marks)
+    wanted = all_dates if days is None else sorted({as_date(d) for d in days} & set(all_dates))
+    done = files.finished_marks(spark, path) if resume else {}
+    todo = [d for d in wanted if done.get(d) != marks[d]]
     for i in range(0, len(todo), batch_days):
         batch = todo[i:i + batch_days]
-        log = compare.change_history(snaps, [KEY], COMPARE, DIFF_ATTRS, batch).select(
-            *CHANGE_COLUMNS)
-        log = log.checkpoint(eager=True)
-        files.write_partitions(log, path, DATE, batch)
-        files.mark_finished(spark, path, DATE, batch)
+        before = [all_dates[max(all_dates.index(d) - 1, 0)] for d in batch]
+        snaps = snapshots(spark, data_dir, sorted({*batch, *before})).select(DATE, KEY, *DIFF_ATTRS)
+        log = compare.change_history(snaps, [KEY], COMPARE, DIFF_ATTRS, batch).select(*CHANGE_COLUMNS)
+        files.write_partitions(log.checkpoint(), path, DATE, batch)
+        files.mark_finished(spark, path, {d: marks[d] for d in batch})
     template = change_history_frame(spark, data_dir, [])
-    return files.read_snapshots(spark, path, wanted, schema=template.schema).select(
-        *CHANGE_COLUMNS)
+    return files.read_snapshots(spark, path, wanted, schema=template.schema).select(*CHANGE_COLUMNS)
 
 
 def daily_job_counts_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 from snapdiff.functions.text import utc_date
 from snapdiff.operators import compare
 from snapdiff.plans.common import (CHANGE_COLUMNS, COMPARE, DATE, KEY, build_snapshots,
-                                   resolve_run, seen_on)
+                                   in_days, resolve_run, seen_on)
 from snapdiff.plans.crawls import INGEST_COLUMNS, split_valid
-from snapdiff.plans.daily import DIFF_ATTRS, store_path
+from snapdiff.plans.daily import CHANGE_LOG_TABLE, DIFF_ATTRS, comparison_marks, store_path
 from snapdiff.plans.pages import DETAIL_COLUMNS, extract_details
 from snapdiff.sources import files, tables
 
@@ -38,11 +38,12 @@ def _step_log(root: str) -> str:
     return f"{root}/_steps"
 
 
-def finished_steps(spark: SparkSession, root: str, day: _dt.date) -> set:
-    """Steps already finished for a run date, from the step log."""
+def finished_steps(spark: SparkSession, root: str, day: _dt.date, mark: str) -> set:
+    """Steps finished for a run date and this state of its records, from the step log."""
     try:
         rows = (spark.read.parquet(_step_log(root))
-                .where(F.col("run_date") == F.lit(day)).select("step").collect())
+                .where((F.col("run_date") == F.lit(day)) & (F.col("mark") == mark))
+                .select("step").collect())
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return set()
@@ -50,11 +51,12 @@ def finished_steps(spark: SparkSession, root: str, day: _dt.date) -> set:
     return {r[0] for r in rows}
 
 
-def mark_step(spark: SparkSession, root: str, day: _dt.date, step: str) -> None:
+def mark_step(spark: SparkSession, root: str, day: _dt.date, step: str, mark: str) -> None:
     """Record a finished step of a run date in the step log."""
     schema = T.StructType([T.StructField("run_date", T.DateType()),
-                           T.StructField("step", T.StringType())])
-    (spark.createDataFrame([(day, step)], schema).withColumn("at", F.current_timestamp())
+                           T.StructField("step", T.StringType()),
+                           T.StructField("mark", T.StringType())])
+    (spark.createDataFrame([(day, step, mark)], schema).withColumn("at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(_step_log(root)))
 
 
@@ -66,12 +68,17 @@ def run_day(spark: SparkSession, data_dir: str, run_date=None, restart: bool = F
     ``stop_after`` ends the run after the named step (as an interrupted
     run would), leaving the remaining steps for a later resume.
     """
-    run, prev, _ = resolve_run(spark, data_dir, run_date)
+    run, prev, dates = resolve_run(spark, data_dir, run_date)
+    counts_schema = T.StructType([T.StructField(DATE, T.DateType())]
+                                 + [T.StructField(c, T.LongType()) for c in COUNT_COLUMNS[1:]])
     root = store_path(spark, data_dir, "daily_run")
     landed_path, snap_path = f"{root}/sightings", f"{root}/snapshots"
-    log_path, counts_path = f"{root}/change_log", f"{root}/daily_counts"
+    log_path, counts_path = store_path(spark, data_dir, CHANGE_LOG_TABLE), f"{root}/daily_counts"
     days = [d for d in (prev, run) if d is not None]
-    done = set() if restart else finished_steps(spark, root, run)
+    if run not in dates:  # no crawl delivered anything: nothing to compare or record
+        return spark.createDataFrame([], counts_schema).select(*COUNT_COLUMNS)
+    mark = comparison_marks(spark, data_dir)[run]
+    done = set() if restart else finished_steps(spark, root, run, mark)
     sightings_schema = T.StructType(tables.SIGHTINGS_SCHEMA.fields
                                     + [T.StructField("seen_date", T.DateType())])
 
@@ -83,19 +90,19 @@ def run_day(spark: SparkSession, data_dir: str, run_date=None, restart: bool = F
             valid, bad = split_valid(raw)
             rows = (valid.dropDuplicates(["sighting_id"])
                     .withColumn("seen_date", utc_date("seen_at")).select(*INGEST_COLUMNS))
-            files.write_partitions(rows, landed_path, "seen_date", days)
+            files.write_partitions(rows, landed_path, "seen_date", days, present=days)
             files.write_partition(bad.withColumn("run_date", F.lit(run)), f"{root}/quarantine",
                                   "run_date", run)
         elif step == "extract":
-            pages = tables.board_pages(spark, data_dir).where(
-                (F.col("kind") == "detail") & (utc_date("fetched_at") == F.lit(run)))
+            pages = in_days(tables.board_pages(spark, data_dir).where(F.col("kind") == "detail"),
+                            "fetched_at", [run])
             files.write_partition(extract_details(pages).select(*DETAIL_COLUMNS),
                                   f"{root}/job_details", "fetch_date", run)
         elif step == "snapshot":
             landed = files.read_partitions(spark, landed_path, "seen_date", days,
                                            schema=sightings_schema)
             snaps = build_snapshots(landed.drop("seen_date"))
-            files.write_partitions(snaps, snap_path, DATE, days)
+            files.write_partitions(snaps, snap_path, DATE, days, present=days)
         elif step == "changes":
             snaps = files.read_partitions(spark, snap_path, DATE, days)
             cur = snaps.where(F.col(DATE) == F.lit(run))
@@ -103,6 +110,7 @@ def run_day(spark: SparkSession, data_dir: str, run_date=None, restart: bool = F
             diff = compare.snapshot_diff(cur, old, [KEY], COMPARE, DIFF_ATTRS).select(
                 F.lit(run).alias(DATE), *CHANGE_COLUMNS[1:])
             files.record_changes(diff, log_path, run)
+            files.mark_finished(spark, log_path, {run: mark})
         elif step == "publish":
             snaps = files.read_partitions(spark, snap_path, DATE, [run])
             changes = files.read_partitions(spark, log_path, DATE, [run])
@@ -115,13 +123,11 @@ def run_day(spark: SparkSession, data_dir: str, run_date=None, restart: bool = F
                                 *[counts.select(c).scalar().alias(c)
                                   for c in ("n_added", "n_removed", "n_changed")])
             files.write_partition(row, counts_path, DATE, run)
-        mark_step(spark, root, run, step)
+        mark_step(spark, root, run, step, mark)
         if step == stop_after:
             break
 
-    schema = T.StructType([T.StructField(DATE, T.DateType())]
-                          + [T.StructField(c, T.LongType()) for c in COUNT_COLUMNS[1:]])
-    return files.read_partitions(spark, counts_path, DATE, [run], schema=schema).select(
+    return files.read_partitions(spark, counts_path, DATE, [run], schema=counts_schema).select(
         *COUNT_COLUMNS)
 
 

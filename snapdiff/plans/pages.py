@@ -11,7 +11,7 @@ from snapdiff.functions.urls import canonical_url, job_ref_of_url, resolve_href
 from snapdiff.operators import aggregates
 from snapdiff.operators.minhash import similar_pairs, word_shingles
 from snapdiff.operators.snapshots import latest_per_key
-from snapdiff.plans.common import DATE, KEY, snapshots
+from snapdiff.plans.common import DATE, KEY, day_marks, in_days, snapshots
 from snapdiff.plans.daily import store_path
 from snapdiff.sources import files, tables
 
@@ -159,39 +159,31 @@ def upsert_catalogue(current: DataFrame, updates: DataFrame) -> DataFrame:
         .select(KEY, *[F.col("_r." + c).alias(c) for c in CATALOGUE_FIELDS], "n_fetches")
 
 
-def job_details_latest(spark: SparkSession, data_dir: str, n_buckets: int = 64) -> DataFrame:
+def job_details_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest good detail record of every job into the stored catalogue.
 
-    The catalogue is hash-bucketed by job_ref and remembers which fetch
-    days it has absorbed.  A run extracts only pages of new fetch days,
-    merges them into the catalogue rows of the jobs they touch and
-    replaces only those buckets; re-running absorbs nothing twice.
+    The catalogue remembers the state of each fetch day that it has
+    absorbed.  Jobs with pages on days that are new, or got pages since,
+    are extracted from all of their pages; all others are carried over.
     """
     root = store_path(spark, data_dir, "job_catalogue")
-    table = f"{root}/table"
     pages_ = tables.board_pages(spark, data_dir).where(
         (F.col("kind") == "detail") & (F.col("http_status") == 200))
-    days = sorted(r[0] for r in pages_.select(utc_date("fetched_at")).distinct().collect())
-    done = files.finished_partitions(spark, root, "fetch_date")
-    new_days = [d for d in days if d not in done]
-    if new_days:
-        fresh = latest_good_records(extract_details(
-            pages_.where(utc_date("fetched_at").isin(new_days))))
-        fresh = fresh.withColumn("bucket", _bucket(n_buckets)).checkpoint(eager=True)
-        rows = fresh
-        if done:
-            buckets = [r[0] for r in fresh.select("bucket").distinct().collect()]
-            stored = spark.read.parquet(table).where(F.col("bucket").isin(buckets))
-            rows = upsert_catalogue(stored, fresh).withColumn("bucket", _bucket(n_buckets))
-        rows = rows.checkpoint(eager=True)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
-        files.mark_finished(spark, root, "fetch_date", new_days)
-    return spark.read.parquet(table).select(KEY, *CATALOGUE_FIELDS, "n_fetches")
-
-
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
+    marks = day_marks(pages_, utc_date("fetched_at"), "page_id")
+    stored, done, _ = files.read_version(spark, root)
+    changed = [d for d, mark in marks.items() if done.get(d) != mark]
+    if stored is None or changed:
+        if stored is None:
+            rows = latest_good_records(extract_details(pages_))
+        else:
+            touched = in_days(pages_, "fetched_at", changed).select(
+                job_ref_of_url("url").alias(KEY)).distinct()
+            again = pages_.withColumn("_job", job_ref_of_url("url")).join(
+                touched.withColumnRenamed(KEY, "_job"), "_job", "left_semi").drop("_job")
+            rows = latest_good_records(extract_details(again)).unionByName(
+                stored.join(touched, KEY, "left_anti"))
+        stored = files.write_version(rows, root, marks)
+    return stored.select(KEY, *CATALOGUE_FIELDS, "n_fetches")
 
 
 def canonical_job_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,38 +82,12 @@ def store_root(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark)}/snapdiff"
 
 
-def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Names, sizes and modification times of the files under ``data_dir``.
-
-    Taken from the file system's metadata (no data is read), so derived
-    tables and progress markers of a run are only reused by runs over the
-    very same input.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(data_dir)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        items = []
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            items.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-        return "|".join(sorted(items))
-    except Exception:  # unreadable metadata: fall back to the path alone
-        return ""
-
-
 def dataset_store(spark: SparkSession, data_dir: str) -> str:
     """Storage folder for the tables derived from one input folder.
 
-    Derived tables of different inputs must not mix, and a changed input
-    or a new library version must not resume from old progress markers,
-    so each (input folder, input files, library version) gets its own
-    sub-folder named after a hash of them.
+    It depends on the path only, so that tables last when data arrive.
+    Jobs note with each table which state of the input it was made from.
     """
-    from snapdiff import __version__
     norm = os.path.normpath(data_dir)
-    key = "\n".join([norm, __version__, _input_fingerprint(spark, data_dir)])
-    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
-    name = os.path.basename(norm) or "data"
-    return f"{store_root(spark)}/{name}-{tag}"
+    tag = hashlib.sha1(norm.encode()).hexdigest()[:12]
+    return f"{store_root(spark)}/{os.path.basename(norm) or 'data'}-{tag}"

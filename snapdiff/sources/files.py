@@ -14,8 +14,10 @@ trailing spaces and allow multi-line values.
 from __future__ import annotations
 
 import datetime as _dt
+import time as _time
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -175,37 +177,67 @@ def read_partitions(spark: SparkSession, path: str, part_col: str, values: Itera
     return df
 
 
-def finished_partitions(spark: SparkSession, path: str, part_col: str) -> set:
-    """Partition values recorded as finished by :func:`mark_finished`."""
+def _rows_or_none(spark: SparkSession, path: str) -> list | None:
+    """All rows of a small table, or None if it was never written."""
     try:
-        rows = spark.read.parquet(f"{path.rstrip('/')}/{PROGRESS_DIR}").select(part_col).collect()
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return set()
-        raise
-    return {r[0] for r in rows}
-
-
-def mark_finished(spark: SparkSession, path: str, part_col: str, values: Iterable) -> None:
-    """Record partitions as finished (a small append-only progress table)."""
-    rows = [(_as_date(v),) for v in values]
-    if not rows:
-        return
-    schema = T.StructType([T.StructField(part_col, T.DateType(), False)])
-    (spark.createDataFrame(rows, schema).withColumn("finished_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{PROGRESS_DIR}"))
-
-
-def clear_progress(spark: SparkSession, path: str, part_col: str, values: Iterable) -> None:
-    """Forget finished marks of ``values`` (before they are recomputed)."""
-    done = finished_partitions(spark, path, part_col)
-    drop = {_as_date(v) for v in values}
-    keep = sorted(done - drop)
-    if done & drop:
-        schema = T.StructType([T.StructField(part_col, T.DateType(), False)])
-        (spark.createDataFrame([(v,) for v in keep], schema)
-         .withColumn("finished_at", F.current_timestamp())
-         .coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PROGRESS_DIR}"))
+        return spark.read.parquet(path).collect()
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+MARKS = T.StructType([T.StructField("run", T.LongType()), T.StructField("day", T.DateType()),
+                      T.StructField("mark", T.StringType())])
+
+
+def finished_marks(spark: SparkSession, path: str) -> dict:
+    """The last mark recorded for each date by :func:`mark_finished`."""
+    rows = _rows_or_none(spark, f"{path.rstrip('/')}/{PROGRESS_DIR}") or []
+    return {r["day"]: r["mark"] for r in sorted(rows, key=lambda r: r["run"])}
+
+
+def mark_finished(spark: SparkSession, path: str, marks: dict) -> None:
+    """Record that dates are finished for the state of their input named by a mark.
+
+    A date whose input has changed since then has another mark, so it is
+    not taken for finished.  Call this after the dates were written.
+    """
+    if marks:
+        rows = [(_time.time_ns(), day, mark) for day, mark in marks.items()]
+        (spark.createDataFrame(rows, MARKS).coalesce(1).write.mode("append")
+         .parquet(f"{path.rstrip('/')}/{PROGRESS_DIR}"))
+
+
+def read_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, dict, str]:
+    """The newest complete version of a table, its marks, and its slot.
+
+    A table has two slots, ``a`` and ``b``.  See :func:`write_version`.
+    """
+    states = {s: _rows_or_none(spark, f"{root}/{s}/state") or [] for s in "ab"}
+    slot = max("ab", key=lambda s: max((r["run"] for r in states[s]), default=0))
+    if not states[slot]:
+        return None, {}, "b"
+    marks = {r["day"]: r["mark"] for r in states[slot] if r["day"]}
+    return spark.read.parquet(f"{root}/{slot}/table"), marks, slot
+
+
+def write_version(df: DataFrame, root: str, marks: dict) -> DataFrame:
+    """Replace a table together with the marks of what it has absorbed.
+
+    The new version goes to the slot that the current one is not in, and
+    counts only once its marks are written.  If a run stops before that,
+    the table and its marks stay as they were.  ``df`` may read the
+    current version.
+    """
+    spark = df.sparkSession
+    slot = "a" if read_version(spark, root)[2] == "b" else "b"
+    spark.createDataFrame([], MARKS).write.mode("overwrite").parquet(f"{root}/{slot}/state")
+    df.write.mode("overwrite").parquet(f"{root}/{slot}/table")
+    run = _time.time_ns()
+    rows = [(run, None, None), *((run, day, mark) for day, mark in marks.items())]
+    spark.createDataFrame(rows, MARKS).coalesce(1).write.mode("overwrite").parquet(f"{root}/{slot}/state")
+    return spark.read.parquet(f"{root}/{slot}/table")
 
 
 # ---------------------------------------------------------------- snapshots

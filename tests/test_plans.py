@@ -47,15 +47,18 @@ def test_plan_is_jvm_only_without_pair_joins(spark, sf_small, query):
         assert word not in plan, word
 
 
-def test_run_date_snapshot_pushes_the_day_to_the_scan(spark, sf_small):
-    plan = _plan(daily.new_jobs_today(spark, sf_small))
+def test_building_one_day_pushes_it_to_the_scan(spark, sf_small):
+    from snapdiff.plans import common
+    from snapdiff.sources import tables
+    plan = _plan(common.build_snapshots(common.seen_on(tables.sightings(spark, sf_small), ["2026-10-30"])))
     assert "PushedFilters: [IsNotNull(job_ref), IsNotNull(seen_at), Or(" in plan or \
         "GreaterThanOrEqual(seen_at" in plan
 
 
 def test_snapshot_dedup_reduces_before_the_shuffle(spark, sf_small):
     from snapdiff.plans import common
-    plan = _plan(common.snapshots(spark, sf_small))
+    from snapdiff.sources import tables
+    plan = _plan(common.build_snapshots(tables.sightings(spark, sf_small)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "posted_text" not in plan.split("ReadSchema")[1].split("\n")[0]
 
