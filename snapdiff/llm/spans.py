@@ -80,11 +80,16 @@ def find(text: Column, kind: str, pattern: str, needs: str = "") -> Column:
 
 def replace(text: Column, pattern: str, new: Callable[[Column], Column], needs: str = "") -> Column:
     """The text with each match of a pattern replaced by what ``new`` makes of it."""
-    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"),
-                     F.split(text, pattern, -1).alias("between"))
-    return F.when(has(text, pattern, needs), bind(parts, lambda b: F.array_join(F.zip_with(
-        b["between"], b["matches"], lambda t, m: F.concat(t, F.coalesce(new(m), F.lit("")))), ""))
-    ).otherwise(text)
+    def joined(b: Column) -> Column:
+        return F.array_join(F.zip_with(b["between"], b["matches"], lambda t, m: F.concat(
+            t, F.coalesce(new(m), F.lit("")))), "")
+
+    def replaced(t: Column) -> Column:
+        parts = F.struct(F.regexp_extract_all(t, F.lit(pattern), F.lit(0)).alias("matches"),
+                         F.split(t, pattern, -1).alias("between"))
+        return F.when(has(t, pattern, needs), bind(parts, joined)).otherwise(t)
+
+    return bind(text, replaced)
 
 
 def written(spans: Column, kinds: list[str]) -> Column:
