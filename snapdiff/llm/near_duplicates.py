@@ -15,8 +15,10 @@ component of these links.
 A comparison looks at one batch of signature values after another.  After
 each batch the posterior probability that the similarity reaches the
 threshold, given the matches so far and a uniform prior, must be above
-``miss``, or the pair is dropped.  Survivors are verified on their full
-shingle sets.
+``miss``, or the pair is dropped.  A small parity map of each set then
+gives a lower bound of the number of shingles that only one of the two has,
+which drops most pairs just below the threshold and never a similar one.
+Survivors are verified on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.llm.arrays import Words, chunks
+from snapdiff.llm.arrays import Words, chunks, mix
 from snapdiff.operators.components import link_components
 from snapdiff.session import checkpoint_dir
 
@@ -37,6 +39,7 @@ BANDS, ROWS = 32, 5
 """A pair with similarity 0.8 shares no band with probability 3e-6."""
 HASHES = 1024
 """One bit of each MinHash value is kept for comparisons."""
+PARITY_BITS = 1024
 PIVOT_TURNS = 4
 BATCHES = 4
 
@@ -53,6 +56,16 @@ def _min_hashes(values: np.ndarray) -> np.ndarray:
     return least
 
 
+def _parities(values: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` cells whether an odd number of values falls into it.
+
+    Values that two sets share cancel out, so the maps of the sets differ in
+    no more bits than there are values in only one of them.
+    """
+    cells = mix(values) % np.uint64(PARITY_BITS)
+    return np.bincount(cells.astype(np.int64), minlength=PARITY_BITS) & 1
+
+
 def _sets(batch: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     text, h = Words(batch.column("text"), lower=True).shingles(shingle_words)
@@ -69,33 +82,35 @@ def _lists(rows: np.ndarray) -> pa.Array:
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``id, n_shingles, set_a, set_b, bands, bits`` of each row ``id, text``.
+    """``id, n_shingles, set_a, set_b, bands, bits, parities`` of each row ``id, text``.
 
     ``set_a`` and ``set_b`` identify the shingle set.
     """
     def sign(batches):
         for batch in chunks(batches, "text"):
-            sizes, keys, least = [], [], []
+            sizes, keys, least, parities = [], [], [], []
             for s in _sets(batch, shingle_words):
                 sizes.append(len(s))
                 keys.append((np.bitwise_xor.reduce(s), s.sum(dtype=np.uint64)))
                 least.append(_min_hashes(s))
+                parities.append(_parities(s))
             least = np.array(least)
             used = least[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
             weights = _MULTIPLIERS[:ROWS]
             bands = (used * weights).sum(axis=2, dtype=np.uint64)
             bits = np.packbits((least >> np.uint64(40)).astype(np.uint8) & 1, axis=1).view(np.uint64)
+            parities = np.packbits(np.array(parities, np.uint8), axis=1).view(np.uint64)
             keys = np.array(keys, np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()),
                  pa.array(keys[:, 0].view(np.int64) if len(keys) else [], pa.int64()),
                  pa.array(np.ascontiguousarray(keys[:, 1]).view(np.int64), pa.int64()),
-                 _lists(bands), _lists(bits)],
-                ["id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+                 _lists(bands), _lists(bits), _lists(parities)],
+                ["id", "n_shingles", "set_a", "set_b", "bands", "bits", "parities"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(sign, f"id {id_type}, n_shingles long, set_a long, set_b long, "
-                                 "bands array<long>, bits array<long>")
+                                 "bands array<long>, bits array<long>, parities array<long>")
 
 
 def least_matches(n: int, threshold: float, miss: float) -> int:
@@ -114,16 +129,24 @@ def least_matches(n: int, threshold: float, miss: float) -> int:
     return n
 
 
+def _unequal_bits(a: Column, b: Column) -> Column:
+    """The number of bits in which two arrays of 64-bit values differ."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda s, n: s + n)
+
+
 def _may_be_similar(a: str, b: str, threshold: float, miss: float) -> Column:
-    """Whether a pair passes every batch of signature bits."""
+    """Whether a pair of structs ``n_shingles, bits, parities`` passes every
+    batch of signature bits, and the bound that the parity maps give."""
     passed = F.lit(True)
     for batch in range(1, BATCHES + 1):
         n = HASHES // BATCHES * batch
-        unequal = F.zip_with(F.slice(a, 1, n // 64), F.slice(b, 1, n // 64),
-                             lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-        most = n - least_matches(n, threshold, miss)
-        passed = passed & (F.aggregate(unequal, F.lit(0), lambda s, x: s + x) <= most)
-    return passed
+        unequal = _unequal_bits(*(F.slice(f"{x}.bits", 1, n // 64) for x in (a, b)))
+        passed = passed & (unequal <= n - least_matches(n, threshold, miss))
+    percent = math.ceil(threshold * 100)
+    in_one = _unequal_bits(F.col(f"{a}.parities"), F.col(f"{b}.parities"))
+    both_sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return passed & (in_one * (100 + percent) <= both_sizes * (100 - percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -170,7 +193,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = member.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     member = member.join(shared, ["band", "key"]).checkpoint()
     candidates = member.select("id").distinct().checkpoint()
-    bits = first.join(candidates, "id", "left_semi").select("id", "bits", "bands").checkpoint()
+    sketches = first.join(candidates, "id", "left_semi").select(
+        "id", "bands", F.struct("n_shingles", "bits", "parities").alias("sketch")).checkpoint()
 
     def shingle_sets(batches):
         for batch in chunks(batches, "text"):
@@ -194,22 +218,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if turn < PIVOT_TURNS:
             pairs = (placed.join(mixed, ["band", "key"]).where("part != pivot.part")
                      .select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct())
-            pairs = (pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("x")), "a")
-                     .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b")
+            pairs = (pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
+                     .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b")
                      .where(_may_be_similar("x", "y", threshold, miss)))
-            unequal = F.aggregate(F.zip_with("x", "y", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
-                                  F.lit(0), lambda s, n: s + n)
+            unequal = _unequal_bits(F.col("x.bits"), F.col("y.bits"))
             pairs = pairs.groupBy("a").agg(F.min_by("b", unequal).alias("b"))
         else:
             placed = (placed.join(mixed.select("band", "key"), ["band", "key"])
-                      .join(bits, "id"))
+                      .join(sketches, "id"))
             x, y = placed.alias("x"), placed.alias("y")
             earlier = F.expr("exists(slice(zip_with(x.bands, y.bands, (p, q) -> p = q), "
                              "1, x.band), same -> same)")
             pairs = (x.join(y, (F.col("x.band") == F.col("y.band"))
                             & (F.col("x.key") == F.col("y.key"))
                             & (F.col("x.part") < F.col("y.part"))
-                            & _may_be_similar("x.bits", "y.bits", threshold, miss) & ~earlier)
+                            & _may_be_similar("x.sketch", "y.sketch", threshold, miss) & ~earlier)
                      .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
         found = _verified(pairs, sets, threshold)
         links = (found if links is None else links.unionByName(found)).checkpoint()
