@@ -16,11 +16,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.snapdiff.store"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def make_session(master: str | None = None, app_name: str = "snapdiff",
@@ -74,6 +77,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+@contextmanager
+def free_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each statement as soon as it ends.
+
+    For loops that checkpoint every step: nothing reads those files again,
+    and Spark would otherwise keep them until the driver collects garbage.
+    """
+    before = spark.conf.get(FREE_SHUFFLES_CONF, None)
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES_CONF)
+        else:
+            spark.conf.set(FREE_SHUFFLES_CONF, before)
+
+
 def store_root(spark: SparkSession) -> str:
     """Root folder for stored tables (see the module notes)."""
     root = spark.conf.get(STORE_CONF, None)
