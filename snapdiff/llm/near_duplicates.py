@@ -7,10 +7,12 @@ component of these links.
 1. Every document gets MinHash values.  Documents with equal shingle sets
    are one class from here on, however many copies there are.
 2. Classes that agree on all values of a band share a bucket.
-3. The first rounds compare the members of each bucket with one pivot
+3. The first turns compare the members of each bucket with one pivot
    only, which joins most of a large group at a cost linear in its size.
-4. The last round compares what is left: all members of a bucket that are
-   in different components.
+   Each part found so far joins one part of lower rank, so that the joins
+   of a turn form trees, whose roots name the parts of the next turn.
+4. The last turn compares what is left: each member outside the largest
+   part of its bucket with all members of other parts.
 
 A comparison looks at one batch of signature values after another.  After
 each batch the posterior probability that the similarity reaches the
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +36,14 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.arrays import Words, chunks, mix
 from snapdiff.operators.components import link_components
-from snapdiff.session import checkpoint_dir
+from snapdiff.session import checkpoint_dir, free_shuffles
 
 BANDS, ROWS = 32, 5
 """A pair with similarity 0.8 shares no band with probability 3e-6."""
 HASHES = 1024
 """One bit of each MinHash value is kept for comparisons."""
 PARITY_BITS = 1024
-PIVOT_TURNS = 4
+PIVOT_TURNS = 2
 BATCHES = 4
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(
@@ -129,10 +132,9 @@ def least_matches(n: int, threshold: float, miss: float) -> int:
     return n
 
 
-def _unequal_bits(a: Column, b: Column) -> Column:
-    """The number of bits in which two arrays of 64-bit values differ."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                       F.lit(0), lambda s, n: s + n)
+def _unequal_bits(a: Column, b: Column, bits: int) -> Column:
+    """The number of the first ``bits`` bits in which two arrays of 64-bit values differ."""
+    return reduce(Column.__add__, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(bits // 64)))
 
 
 def _may_be_similar(a: str, b: str, threshold: float, miss: float) -> Column:
@@ -141,17 +143,18 @@ def _may_be_similar(a: str, b: str, threshold: float, miss: float) -> Column:
     passed = F.lit(True)
     for batch in range(1, BATCHES + 1):
         n = HASHES // BATCHES * batch
-        unequal = _unequal_bits(*(F.slice(f"{x}.bits", 1, n // 64) for x in (a, b)))
+        unequal = _unequal_bits(F.col(f"{a}.bits"), F.col(f"{b}.bits"), n)
         passed = passed & (unequal <= n - least_matches(n, threshold, miss))
     percent = math.ceil(threshold * 100)
-    in_one = _unequal_bits(F.col(f"{a}.parities"), F.col(f"{b}.parities"))
+    in_one = _unequal_bits(F.col(f"{a}.parities"), F.col(f"{b}.parities"), PARITY_BITS)
     both_sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     return passed & (in_one * (100 + percent) <= both_sizes * (100 - percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
+    """The rows of ``pairs`` in which the full sets of ``a`` and ``b`` are similar enough."""
     percent = math.ceil(threshold * 100)
+    pairs_schema = pairs.schema
 
     def verify(batches):
         for batch in batches:
@@ -160,35 +163,39 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(pairs_schema.names).filter(pa.array(keep, pa.bool_()))
 
     a = sets.select(F.col("id").alias("a"), F.col("set").alias("set_of_a"))
     b = sets.select(F.col("id").alias("b"), F.col("set").alias("set_of_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "set_of_a", "set_of_b").mapInArrow(
-        verify, pairs.select("a", "b").schema)
+    return pairs.join(a, "a").join(b, "b").select(
+        *pairs.columns, "set_of_a", "set_of_b").mapInArrow(verify, pairs_schema)
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle_words: int = 5, threshold: float = 0.8,
-                          miss: float = 1e-3) -> DataFrame:
-    """Group documents by similar word shingles.
+def _roots(parents: DataFrame) -> DataFrame:
+    """``part, root`` for trees given as ``part, parent``.
 
-    Returns ``id_col, n_shingles, component_id, kept``: one row per input
-    row, where ``component_id`` is the least id of the group and ``kept``
-    marks that document.  Words are lower-cased from A to Z.  A text with
-    fewer than ``shingle_words`` words is one shingle; a null or empty one
-    has no shingles and is in a group of its own.  Rows with the same id
-    should have the same text and are one document.  A row whose id is null
-    belongs to no group: its component is null and it is kept.
+    Each step doubles the distance that every part has gone up its tree.
     """
-    checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = signatures(texts, shingle_words).checkpoint()
-    some = signed.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
-    same = ["n_shingles", "set_a", "set_b"]
-    classes = some.groupBy(same).agg(F.min("id").alias("class")).checkpoint()
-    first = some.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-
+    parents = parents.checkpoint()
+    while True:
+        above = parents.select(F.col("part").alias("parent"), F.col("parent").alias("above"))
+        parents = parents.select("part", "parent").join(above, "parent", "left").select(
+            "part", F.coalesce("above", "parent").alias("parent"),
+            F.col("above").isNotNull().alias("moved")).checkpoint()
+        if parents.where("moved").isEmpty():
+            return parents.select("part", F.col("parent").alias("root"))
+
+
+def _renamed(parts: DataFrame, names: DataFrame) -> DataFrame:
+    """``id, part`` with each part replaced by its name in ``part, name``, if it has one."""
+    part, name = names.columns
+    return parts.join(names.withColumnRenamed(part, "part"), "part", "left").select(
+        "id", F.coalesce(name, "part").alias("part")).checkpoint()
+
+
+def _components(texts: DataFrame, first: DataFrame, shingle_words: int, threshold: float,
+                miss: float) -> DataFrame:
+    """``id, component`` of the signed texts ``first`` that share a bucket with others."""
     member = first.select("id", F.posexplode("bands").alias("band", "key"))
     shared = member.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     member = member.join(shared, ["band", "key"]).checkpoint()
@@ -207,40 +214,71 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .mapInArrow(shingle_sets, f"id {id_type}, set binary")
             .dropDuplicates(["id"]).checkpoint())
 
-    links = None
-    part = candidates.withColumn("part", F.col("id"))
-    for turn in range(PIVOT_TURNS + 1):
-        placed = member.join(part, "id")
-        mixed = placed.groupBy("band", "key").agg(
+    parts = candidates.withColumn("part", F.col("id"))
+    for turn in range(PIVOT_TURNS):
+        placed = member.join(parts, "id")
+        rank = F.struct(F.xxhash64("part", F.lit(turn)), "part", F.xxhash64("id", F.lit(turn)))
+        pivots = placed.groupBy("band", "key").agg(
             F.min("part").alias("low"), F.max("part").alias("high"),
-            F.min_by(F.struct("id", "part"), F.xxhash64("id", F.lit(turn))).alias("pivot")
-        ).where("low < high")
-        if turn < PIVOT_TURNS:
-            pairs = (placed.join(mixed, ["band", "key"]).where("part != pivot.part")
-                     .select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct())
-            pairs = (pairs.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
-                     .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b")
-                     .where(_may_be_similar("x", "y", threshold, miss)))
-            unequal = _unequal_bits(F.col("x.bits"), F.col("y.bits"))
-            pairs = pairs.groupBy("a").agg(F.min_by("b", unequal).alias("b"))
-        else:
-            placed = (placed.join(mixed.select("band", "key"), ["band", "key"])
-                      .join(sketches, "id"))
-            x, y = placed.alias("x"), placed.alias("y")
-            earlier = F.expr("exists(slice(zip_with(x.bands, y.bands, (p, q) -> p = q), "
-                             "1, x.band), same -> same)")
-            pairs = (x.join(y, (F.col("x.band") == F.col("y.band"))
-                            & (F.col("x.key") == F.col("y.key"))
-                            & (F.col("x.part") < F.col("y.part"))
-                            & _may_be_similar("x.sketch", "y.sketch", threshold, miss) & ~earlier)
-                     .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-        found = _verified(pairs, sets, threshold)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        part = candidates.join(link_components(links).withColumnRenamed("node", "id"), "id", "left") \
-            .select("id", F.coalesce("component", "id").alias("part")).checkpoint()
-
-    groups = classes.join(part.withColumnRenamed("id", "class"), "class", "left").select(
-        *same, F.coalesce("part", "class").alias("least"))
+            F.min_by(F.struct("id", "part"), rank).alias("pivot")).where("low < high")
+        pairs = (placed.join(pivots, ["band", "key"]).where("part != pivot.part")
+                 .select(F.col("id").alias("a"), F.col("pivot.id").alias("b"), "part",
+                         F.col("pivot.part").alias("parent")).distinct()
+                 .join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
+                 .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b")
+                 .where(_may_be_similar("x", "y", threshold, miss)))
+        likeliest = F.min_by(F.struct("b", "part", "parent"),
+                             _unequal_bits(F.col("x.bits"), F.col("y.bits"), HASHES))
+        pairs = pairs.groupBy("a").agg(likeliest.alias("to")).select("a", "to.*")
+        parents = _verified(pairs, sets, threshold).groupBy("part").agg(
+            F.min_by("parent", F.xxhash64("parent", F.lit(turn))).alias("parent"))
+        parts = _renamed(parts, _roots(parents))
+
+    placed = member.join(parts, "id")
+    mixed = placed.groupBy("band", "key", "part").agg(F.count("*").alias("n")).groupBy("band", "key").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"),
+        F.max_by("part", F.struct("n", "part")).alias("largest")).where("low < high")
+    placed = placed.join(mixed.select("band", "key", "largest"), ["band", "key"]).join(sketches, "id")
+    x, y = placed.where("part != largest").alias("x"), placed.alias("y")
+    once = F.expr("y.part = y.largest or x.part < y.part")
+    earlier = F.expr("exists(slice(zip_with(x.bands, y.bands, (p, q) -> p = q), "
+                     "1, x.band), same -> same)")
+    pairs = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
+                    & (F.col("x.part") != F.col("y.part")) & once
+                    & _may_be_similar("x.sketch", "y.sketch", threshold, miss) & ~earlier)
+             .select(F.col("x.part").alias("part_of_a"), F.col("y.part").alias("part_of_b"),
+                     F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    parts = _renamed(parts, link_components(_verified(pairs, sets, threshold)))
+    least = parts.groupBy("part").agg(F.min("id").alias("component"))
+    return parts.join(least, "part").select("id", "component")
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          shingle_words: int = 5, threshold: float = 0.8,
+                          miss: float = 1e-3) -> DataFrame:
+    """Group documents by similar word shingles.
+
+    Returns ``id_col, n_shingles, component_id, kept``: one row per input
+    row, where ``component_id`` is the least id of the group and ``kept``
+    marks that document.  Words are lower-cased from A to Z.  A text with
+    fewer than ``shingle_words`` words is one shingle; a null or empty one
+    has no shingles and is in a group of its own.  Rows with the same id
+    should have the same text and are one document.  A row whose id is null
+    belongs to no group: its component is null and it is kept.
+    """
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    same = ["n_shingles", "set_a", "set_b"]
+    with free_shuffles(spark):
+        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        signed = signatures(texts, shingle_words).checkpoint()
+        some = signed.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
+        classes = some.groupBy(same).agg(F.min("id").alias("class")).checkpoint()
+        first = (some.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
+                 .dropDuplicates(["id"]))
+        components = _components(texts, first, shingle_words, threshold, miss).checkpoint()
+    groups = classes.join(components.withColumnRenamed("id", "class"), "class", "left").select(
+        *same, F.coalesce("component", "class").alias("least"))
     return (signed.select("id", *same).join(groups, same, "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("least", "id")).alias("component_id"))
