@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.location import countries, places, work_mode
 from snapdiff.functions.salary import parse_salary
 from snapdiff.functions.text import WHITESPACE_CLASS, utc_date, week_start
-from snapdiff.operators import aggregates
+from snapdiff.operators import aggregates, compare
 from snapdiff.plans.common import (DATE, KEY, RUN_DATES_SQL, SNAPSHOTS_SQL, WHITESPACE_RUN_RE2,
                                    resolve_run,
                                    snapshots, valid_sightings)
@@ -113,6 +113,34 @@ def salary_quantiles_by_category(spark: SparkSession, data_dir: str,
         F.percentile(v, 0.75).alias("p75"))
 
 
+def _yearly_usd(rows: DataFrame, text: str, rates: DataFrame, name: str) -> DataFrame:
+    """Add the yearly USD midpoint of a salary text at the rate of the row's date."""
+    pay = F.col("_pay")
+    rates = rates.select(F.col("currency").alias("_currency"), F.col("day").alias(DATE), "rate")
+    rows = rows.withColumn("_pay", parse_salary(text)).withColumn("_currency", F.col("_pay.currency"))
+    rate = F.when(F.col("_currency") == "USD", F.lit(1.0)).otherwise(F.col("rate"))
+    usd = F.when(pay["parsed"] & (pay["period"] == "year"),
+                 (pay["min_amount"] + pay["max_amount"]) / 2 * rate)
+    return (rows.join(rates, ["_currency", DATE], "left").withColumn(name, usd)
+            .drop("_pay", "_currency", "rate"))
+
+
+def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new yearly US-dollar pay of each job whose displayed salary changed.
+
+    Both amounts use the rates of the date of the change, so that a moving
+    exchange rate alone is no revision.  Texts without a yearly amount give NULL.
+    """
+    _, _, dates = resolve_run(spark, data_dir)
+    changes = compare.attribute_changes(snapshots(spark, data_dir), [KEY], ["salary_text"])
+    fx = tables.fx_rates(spark, data_dir)
+    last = dates[-1] if dates else F.current_date()
+    first = fx.agg(F.min("rate_date")).first()[0] or last
+    rates = rate_calendar(fx, min(first, dates[0]) if dates else last, last)
+    changes = _yearly_usd(changes, "old_value", rates, "old_usd")
+    return _yearly_usd(changes, "new_value", rates, "new_usd").select(DATE, KEY, "old_usd", "new_usd")
+
+
 def approx_salary_quantiles(spark: SparkSession, data_dir: str,
                             accuracy: int = 10_000) -> DataFrame:
     """Quartiles of yearly USD pay per category over every job-day, approximately.
@@ -395,6 +423,24 @@ SALARY_USD_NORMALIZED_SQL = f"""
 SELECT job_ref, currency, period, rate, min_usd, max_usd FROM ({_SALARY_USD_ROWS_SQL})
 """
 
+SALARY_REVISIONS_SQL = f"""
+WITH snaps AS ({SNAPSHOTS_SQL}), sp AS ({SALARY_PARSE_SQL}),
+pairs AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+          FROM (SELECT DISTINCT snapshot_date FROM snaps)),
+usd AS (
+  SELECT d.snapshot_date, sp.salary_text, (sp.min_amount + sp.max_amount) / 2
+         * CASE WHEN sp.currency = 'USD' THEN 1.0 ELSE
+             (SELECT arg_max(usd_per_unit, rate_date) FROM fx_rates
+              WHERE currency = sp.currency AND rate_date <= d.snapshot_date) END AS v
+  FROM pairs d, sp WHERE sp.parsed AND sp.period = 'year')
+SELECT c.snapshot_date, c.job_ref, o.v AS old_usd, n.v AS new_usd
+FROM snaps c JOIN pairs USING (snapshot_date)
+JOIN snaps p ON p.snapshot_date = pairs.prev_date AND p.job_ref = c.job_ref
+LEFT JOIN usd o ON o.snapshot_date = c.snapshot_date AND o.salary_text = p.salary_text
+LEFT JOIN usd n ON n.snapshot_date = c.snapshot_date AND n.salary_text = c.salary_text
+WHERE c.salary_text IS DISTINCT FROM p.salary_text
+"""
+
 SALARY_QUANTILES_BY_CATEGORY_SQL = f"""
 WITH v AS (SELECT category, (min_usd + max_usd) / 2 AS x FROM ({_SALARY_USD_ROWS_SQL})
            WHERE period = 'year' AND min_usd IS NOT NULL)

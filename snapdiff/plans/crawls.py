@@ -41,18 +41,23 @@ def crawl_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")))
 
 
-def missed_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed and run date without a successful crawl attempt.
+def _feed_days(runs: DataFrame) -> DataFrame:
+    """Every feed with every run date.
 
-    The grid is every feed times every run date.  Run dates are a short
-    list (one per day of the window), so each feed row is expanded by that
-    list rather than joining two tables without a key.
+    Run dates are a short list (one per day of the window), so each feed row
+    is expanded by that list rather than joining two tables without a key.
     """
-    runs = tables.crawl_runs(spark, data_dir)
     dates = sorted(r[0] for r in runs.select("run_date").distinct().collect())
-    grid = runs.select("feed").distinct().select(
-        "feed", F.explode(F.array(*[F.lit(d) for d in dates])).alias("run_date")) \
-        if dates else runs.select("feed", "run_date").where(F.lit(False))
+    if not dates:
+        return runs.select("feed", "run_date").where(F.lit(False))
+    return runs.select("feed").distinct().select(
+        "feed", F.explode(F.array(*[F.lit(d) for d in dates])).alias("run_date"))
+
+
+def missed_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed and run date without a successful crawl attempt."""
+    runs = tables.crawl_runs(spark, data_dir)
+    grid = _feed_days(runs)
     recs = _records_per_crawl(spark, data_dir)
     cells = (runs.join(recs, "crawl_id", "left").groupBy("feed", "run_date").agg(
         F.count(F.lit(1)).alias("n_attempts"),
@@ -79,13 +84,34 @@ def crawl_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(minutes).alias("max_minutes"))
 
 
-def feed_volume_drops(spark: SparkSession, data_dir: str, ratio: float = 0.5) -> DataFrame:
-    """Feed-days whose distinct jobs fell below ``ratio`` of the feed's previous day."""
+def _jobs_per_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct jobs that all attempts of a feed saw on a run date, if any."""
     runs = tables.crawl_runs(spark, data_dir).select("crawl_id", "feed", "run_date")
     jobs = (tables.sightings(spark, data_dir).where(F.col(KEY).isNotNull())
             .select("crawl_id", KEY).distinct())
-    per_day = (jobs.join(runs, "crawl_id").groupBy("feed", "run_date")
-               .agg(F.count_distinct(KEY).alias("n_jobs")).where(F.col("n_jobs") > 0))
+    return (jobs.join(runs, "crawl_id").groupBy("feed", "run_date")
+            .agg(F.count_distinct(KEY).alias("n_jobs")))
+
+
+def feed_coverage_daily(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
+    """Jobs seen per feed and day against the feed's median of the days before.
+
+    The median covers ``window_days`` calendar days without those on which
+    nothing was seen, so that missed crawls do not lower it.
+    """
+    grid = _feed_days(tables.crawl_runs(spark, data_dir))
+    days = grid.join(_jobs_per_feed_day(spark, data_dir), ["feed", "run_date"], "left").select(
+        "feed", "run_date", F.coalesce("n_jobs", F.lit(0)).cast("bigint").alias("n_jobs"))
+    before = (Window.partitionBy("feed").orderBy(F.unix_date("run_date"))
+              .rangeBetween(-window_days, -1))
+    seen = F.when(F.col("n_jobs") > 0, F.col("n_jobs"))
+    return days.withColumn("median_jobs", F.percentile(seen, 0.5).over(before)).withColumn(
+        "coverage", F.col("n_jobs") / F.col("median_jobs"))
+
+
+def feed_volume_drops(spark: SparkSession, data_dir: str, ratio: float = 0.5) -> DataFrame:
+    """Feed-days whose distinct jobs fell below ``ratio`` of the feed's previous day."""
+    per_day = _jobs_per_feed_day(spark, data_dir)
     w = Window.partitionBy("feed").orderBy("run_date")
     out = (per_day.withColumn("prev_date", F.lag("run_date").over(w))
            .withColumn("prev_n_jobs", F.lag("n_jobs").over(w)))
@@ -298,3 +324,16 @@ l AS (SELECT *, lag(run_date) OVER w AS prev_date, lag(n_jobs) OVER w AS prev_n_
 SELECT feed, run_date, n_jobs, prev_date, prev_n_jobs, n_jobs / prev_n_jobs AS ratio
 FROM l WHERE prev_date IS NOT NULL AND n_jobs < 0.5 * prev_n_jobs
 """
+
+FEED_COVERAGE_DAILY_SQL = """
+WITH d AS (SELECT f.feed, t.run_date, count(DISTINCT s.job_ref) AS n_jobs
+           FROM (SELECT DISTINCT feed FROM crawl_runs) f
+           CROSS JOIN (SELECT DISTINCT run_date FROM crawl_runs) t
+           LEFT JOIN crawl_runs r ON r.feed = f.feed AND r.run_date = t.run_date
+           LEFT JOIN job_sightings s USING (crawl_id) GROUP BY 1, 2),
+m AS (SELECT d.feed, d.run_date, d.n_jobs, median(b.n_jobs) AS median_jobs
+      FROM d LEFT JOIN d b ON b.feed = d.feed AND b.n_jobs > 0
+                          AND b.run_date BETWEEN d.run_date - 7 AND d.run_date - 1
+      GROUP BY ALL)
+SELECT feed, run_date, n_jobs, median_jobs, n_jobs / median_jobs AS coverage FROM m
+"""

@@ -280,6 +280,24 @@ def page_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_pages"), F.count_distinct(KEY).alias("n_jobs"))
 
 
+def extraction_fill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the job pages fetched each day that yield each field.
+
+    Beside it stands the share of the previous day with pages: a sudden fall
+    means that the board has changed its layout.
+    """
+    fields = [f for f in DETAIL_FIELDS if f != "lang"]
+    fetched = tables.board_pages(spark, data_dir).where(
+        (F.col("kind") == "detail") & (F.col("http_status") == 200) & (F.col("html") != ""))
+    days = extract_details(fetched).groupBy(utc_date("fetched_at").alias("fetch_date")).agg(
+        F.count(F.lit(1)).alias("n_pages"), *[F.count(f).alias(f) for f in fields])
+    per_field = days.unpivot(["fetch_date", "n_pages"], fields, "field", "n_filled")
+    before = Window.partitionBy("field").orderBy("fetch_date")
+    share = F.col("n_filled") / F.col("n_pages")
+    return per_field.select("fetch_date", "field", "n_pages", "n_filled", share.alias("share"),
+                            F.lag(share).over(before).alias("prev_share"))
+
+
 def description_term_counts(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
     """Most common description terms (letters only, 3+ characters) per language."""
     cat = job_details_latest_frame(spark, data_dir).where(F.col("description").isNotNull())

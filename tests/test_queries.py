@@ -181,3 +181,23 @@ def test_role_mapping_covers_every_title_once(spark, sf_small):
     assert sorted(r.title for r in got) == sorted(titles)
     roles = {name for name, _ in learning.ROLE_PATTERNS} | {"Other"}
     assert {r.role for r in got} <= roles
+
+
+def test_extraction_fill_counts_the_fields_of_extracted_pages(spark, sf_small):
+    pages_seen, filled = collections.Counter(), collections.Counter()
+    html = {r["page_id"]: r["html"] for r in tables.board_pages(spark, sf_small).collect()}
+    fields = [f for f in pages.DETAIL_FIELDS if f != "lang"]
+    details = pages.extract_job_details(spark, sf_small).withColumn(
+        "day", F.to_date("fetched_at"))  # the session runs in UTC
+    for r in details.where("http_status = 200").collect():
+        if html[r["page_id"]]:
+            pages_seen[r["day"]] += 1
+            filled.update((r["day"], f) for f in fields if r[f] is not None)
+    days = sorted(pages_seen)
+    want = {}
+    for before, day in zip([None, *days], days):
+        for f in fields:
+            want[day, f] = (pages_seen[day], filled[day, f], filled[day, f] / pages_seen[day],
+                            before and filled[before, f] / pages_seen[before])
+    got = pages.extraction_fill_daily(spark, sf_small).collect()
+    assert len(got) == len(want) and {tuple(r)[:2]: tuple(r)[2:] for r in got} == want
