@@ -1,27 +1,37 @@
 """Quality rules whose cutoffs come with a bound on false rejection.
 
 A rule rejects a document when one of its measures reaches a cutoff.  For
-each rule there is a fixed ladder of cutoffs from lenient to strict.  The
-labelled documents decide how far down a ladder it is safe to go: a cutoff
-is *proven* in a stratum (here, a language) if the exact binomial
-probability of seeing so few good documents rejected, were the true share
-``max_false_rejection / number of rules`` or more, is small enough.
-
-* Ladders are tested in order and left at the first cutoff that fails, so
-  the steps of a ladder need no correction among themselves.
-* The error probability is divided by the number of ladders, over all
-  rules and strata (Bonferroni).
+each rule there is a fixed ladder of cutoffs from lenient to strict.  A
+combination says how far down its ladder each rule goes.  The labelled
+documents decide which combinations are safe: one is *proven* in a stratum
+(here, a language) if the exact binomial probability of seeing so few good
+documents rejected by any of its rules, were the true share
+``max_false_rejection`` or more, is small enough.
+
+The error probability is divided by the number of strata, and then:
+
+* Nine tenths go to one fixed row of combinations, each one step stricter
+  than the one before.  It is left at the first that fails, so its steps
+  need no correction among themselves.
+* One tenth is divided by the number of all combinations (Bonferroni).  So
+  with more labels, a rule that suits a stratum badly does not hold up the
+  others.
+* What is more lenient than a proven combination is proven, too.
 
 With probability ``1 - error`` the rules together then reject at most
 ``max_false_rejection`` of the good documents of every stratum.  Of the
-proven cutoffs, the most lenient that rejects the most bad documents is
-used.  A stratum with too few labels to prove anything rejects nothing.
+proven combinations, the one that rejects the most bad documents is used,
+and of several the most lenient with the most rules.  A stratum with too
+few labels to prove anything rejects nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapdiff.session import checkpoint_dir
 
@@ -100,39 +110,72 @@ def binomial_tail(k: Column, n: Column, share: float) -> Column:
     return F.when(k < n * share, F.exp(top) * total).otherwise(F.lit(1.0))
 
 
+def _rejected(counts: list[Row], label: str) -> tuple[int, np.ndarray]:
+    """The number of documents, and how many of them each combination rejects."""
+    passed = np.zeros([len(cutoffs) + 1 for _, cutoffs in RULES.values()], np.int64)
+    for row in counts:
+        passed[tuple(row[rule] for rule in RULES)] += row[label]
+    total = int(passed.sum())
+    for axis in range(passed.ndim):
+        passed = np.flip(np.cumsum(np.flip(passed, axis), axis), axis)
+    return total, total - passed
+
+
+def _best(chance: np.ndarray, bad: np.ndarray, error: float) -> np.ndarray:
+    """How many cutoffs of each rule to go down, by the chance of each combination's result."""
+    proven = chance <= error / 10 / chance.size
+    proven.flat[0] = True  # rejects nothing
+    used = [0] * chance.ndim
+    for step, axis in sorted((step, axis) for axis, n in enumerate(chance.shape) for step in range(1, n)):
+        used[axis] = step
+        if chance[tuple(used)] > error * 9 / 10:
+            break
+        proven[tuple(slice(n + 1) for n in used)] = True
+    found = np.argwhere(proven)
+    return found[np.lexsort((-found.sum(axis=1), (found > 0).sum(axis=1), bad[proven]))[-1]]
+
+
 def proven_cutoffs(labelled: DataFrame, stratum: str, label: str = "quality",
                    max_false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
     """``stratum, cutoffs``: a map from rule to cutoff for each stratum.
 
     ``labelled`` has the columns of ``measures`` and a label, 1 for good
-    and 0 for bad; other rows are left out.
+    and 0 for bad; other rows are left out.  Only counts per stratum and
+    combination leave Spark.
     """
-    levels = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.expr(
-            f"size(filter(array({', '.join(f'{c}D' for c in cutoffs)}), c -> c > coalesce({measure}, 0)))"
-        ).alias("level")) for rule, (measure, cutoffs) in RULES.items()])
-    some = labelled.where(F.col(label).isin(0, 1) & (F.col("n_words") > 0))
-    counts = (some.select(F.col(stratum).alias("stratum"), F.col(label).alias("good"), F.explode(levels).alias("l"))
-              .groupBy("stratum", "l.rule", "l.level")
-              .agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("bad")))
-    ladders = F.create_map(*[x for rule, (_, cutoffs) in RULES.items()
-                             for x in (F.lit(rule), F.array(*map(F.lit, map(float, cutoffs))))])
-    sums = counts.groupBy("stratum", "rule").agg(
-        F.sum("good").alias("n"), F.collect_list(F.struct("level", "good", "bad")).alias("by_level"))
-    steps = sums.select("*", F.posexplode(ladders[F.col("rule")]).alias("step", "cutoff")).select(
-        "stratum", "rule", "step", "cutoff", "n",
-        F.expr("aggregate(filter(by_level, x -> x.level <= step), 0L, (s, x) -> s + x.good)").alias("good"),
-        F.expr("aggregate(filter(by_level, x -> x.level <= step), 0L, (s, x) -> s + x.bad)").alias("bad"))
-    strata = some.select(F.col(stratum)).distinct().count()
-    chance = binomial_tail(F.col("good"), F.col("n"), max_false_rejection / len(RULES))
-    steps = steps.withColumn("proven", chance <= error / (len(RULES) * max(strata, 1)))
-    failed = F.coalesce(F.min(F.when(~F.col("proven"), F.col("step"))), F.lit(1000))
-    safe = steps.groupBy("stratum", "rule").agg(
-        failed.alias("failed"), F.collect_list(F.struct("bad", (-F.col("step")).alias("lenient"), "cutoff")).alias("s"))
-    return (safe.select("stratum", "rule", F.expr(
-        "array_max(filter(s, x -> -x.lenient < failed)).cutoff").alias("cutoff"))
-        .where("cutoff is not null").groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    levels = [F.expr(
+        f"size(filter(array({', '.join(f'{c}D' for c in cutoffs)}), c -> c > coalesce({measure}, 0)))"
+    ).alias(rule) for rule, (measure, cutoffs) in RULES.items()]
+    strata: dict[object, list[Row]] = {}
+    for row in (labelled.where(F.col(label).isin(0, 1) & (F.col("n_words") > 0))
+                .select(F.col(stratum).alias("stratum"), F.col(label).alias("label"), *levels)
+                .groupBy("stratum", *RULES)
+                .agg(F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad"))
+                .collect()):
+        strata.setdefault(row["stratum"], []).append(row)
+
+    spark = labelled.sparkSession
+    results = set()
+    for counts in strata.values():
+        n, good = _rejected(counts, "good")
+        results.update((n, k) for k in np.unique(good).tolist())
+    tails = spark.createDataFrame(
+        pa.table({"n": pa.array([n for n, _ in results], pa.int64()), "k": pa.array([k for _, k in results], pa.int64())}))
+    chances = {(r["n"], r["k"]): r["chance"] for r in tails.select(
+        "n", "k", binomial_tail(F.col("k"), F.col("n"), max_false_rejection).alias("chance")).collect()}
+
+    cutoffs = []
+    for counts in strata.values():
+        n, good = _rejected(counts, "good")
+        each, which = np.unique(good, return_inverse=True)
+        chance = np.array([chances[n, k] for k in each.tolist()])[which].reshape(good.shape)
+        best = _best(chance, _rejected(counts, "bad")[1], error / len(strata))
+        cutoffs.append([(rule, float(ladder[n - 1])) for (rule, (_, ladder)), n in zip(RULES.items(), best) if n])
+    schema = T.StructType([T.StructField("stratum", labelled.schema[stratum].dataType),
+                           T.StructField("cutoffs", T.MapType(T.StringType(), T.DoubleType()))])
+    return spark.createDataFrame(pa.table({
+        "stratum": pa.array(list(strata)),
+        "cutoffs": pa.array(cutoffs, pa.map_(pa.string(), pa.float64()))}), schema).where(F.size("cutoffs") > 0)
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
