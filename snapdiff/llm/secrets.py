@@ -23,7 +23,7 @@ PATTERNS = {
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
     "prefixed": r"(?:gh[pousr]_|github_pat_|glpat-|sk_live_|rk_live_|xox[abprs]-|AIza|eyJ)[A-Za-z0-9_.-]{16,}",
-    "random": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[0-9+/_-]{0,40}[A-Za-z])[A-Za-z0-9+/_-]{20,}",
+    "random": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}",
 }
 """Patterns of whole matches; of ``assign``, the second group is the value."""
 NEEDS = {"assign": ":=", "access": "K", "hex": "", "prefixed": "_-AJ", "random": "0123456789"}
