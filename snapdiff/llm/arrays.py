@@ -11,6 +11,7 @@ characters tab to carriage return.  A null text has no words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,16 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 """Text handled at once; scratch arrays take some 60 times as much."""
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def byte_set(values) -> np.ndarray:
+    """A mark for each byte value of whether it is among ``values``."""
+    marks = np.zeros(256, bool)
+    marks[list(values)] = True
+    return marks
+
+
+_SPACE = byte_set([0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
@@ -61,10 +70,11 @@ class Words:
 
     ``starts``/``ends`` are byte positions of the words in ``data``;
     the words of text d have the indices ``first[d]`` to ``first[d + 1]``;
-    ``hashes`` has one 64-bit hash per word.
+    ``hashes`` has one 64-bit hash per word.  ``outside`` marks the bytes
+    that separate words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, outside: np.ndarray = _SPACE):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[
             texts.offset:texts.offset + len(texts) + 1]
@@ -75,7 +85,7 @@ class Words:
         if lower:
             data = _LOWER[data]
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~_SPACE[data]
+        inside[1:-1] = ~outside[data]
         first_byte = np.zeros(len(data) + 1, bool)
         first_byte[offsets] = True
         self.starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first_byte))
@@ -133,3 +143,26 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str,
             end = max(start + 1, int(np.searchsorted(total, before + size, "right")))
             yield batch.slice(start, end - start)
             start = end
+
+
+def text_parts(texts: pa.Array, outside: np.ndarray = _SPACE, overlap: int = 0,
+               size: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, int | None]]:
+    """Cut a column of one very long text between words.
+
+    Every part comes with the number of its own bytes.  What follows them
+    are up to ``overlap`` words with which the next part begins.  Other
+    columns come as they are, with None.
+    """
+    if len(texts) != 1 or not texts[0].is_valid or texts[0].as_buffer().size <= size:
+        yield texts, None
+        return
+    text = memoryview(texts[0].as_buffer())
+    gap = re.escape(bytes(np.flatnonzero(outside).tolist()))
+    word = re.compile(b"[^%b]*" % gap)
+    words = re.compile(b"(?:[%b]+[^%b]+){0,%d}" % (gap, gap, overlap))
+    start = 0
+    while start < len(text):
+        own = word.match(text, min(start + size, len(text))).end()
+        end = words.match(text, own).end()
+        yield pa.array([text[start:end]], pa.binary()).cast(pa.string()), own - start
+        start = own
