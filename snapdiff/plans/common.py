@@ -88,31 +88,65 @@ def day_marks(records: DataFrame, day: Column, id_col: str) -> dict:
     return {r["day"]: f"{r['n']}:{r['ids']}" for r in rows if r["day"]}
 
 
+def sighting_marks(spark: SparkSession, data_dir: str) -> dict:
+    """The mark of each date with valid sightings; reads only files not seen before.
+
+    A stored index has, for every input file, how many valid sightings of
+    each date it holds, so that new files add to the marks and files that
+    left the input no longer count.
+    """
+    root = f"{dataset_store(spark, data_dir)}/sighting_files"
+    records = tables.sightings(spark, data_dir)
+    there = files.input_files(spark, tables.table_path(data_dir, "job_sightings"))
+    index = files.read_version(spark, root)[0]
+    if index is not None:
+        new = [r[0] for r in there.join(index, files.FILE_COLUMNS, "left_anti").collect()]
+        records = records.where(F.col("_metadata.file_path").isin(new)) if new else empty_like(records)
+        index = index.join(there, files.FILE_COLUMNS, "left_semi")
+    valid = F.col(KEY).isNotNull()
+    found = records.groupBy(*[F.col(f"_metadata.{c}") for c in files.FILE_COLUMNS],
+                            utc_date("seen_at").alias("day")).agg(
+        F.count_if(valid).alias("n"), F.bit_xor(F.when(valid, F.xxhash64("sighting_id"))).alias("ids"))
+    index = files.write_version(found if index is None else index.unionByName(found), root, {})
+    days = index.where("n > 0").groupBy("day").agg(F.sum("n").alias("n"), F.bit_xor("ids").alias("ids"))
+    return {r["day"]: f"{r['n']}:{r['ids']}" for r in days.collect() if r["day"]}
+
+
 def refresh_snapshots(spark: SparkSession, data_dir: str) -> dict:
     """Bring the stored snapshots up to date; returns the mark of each snapshot date.
 
-    If the input files are the same as last time, only their metadata is
-    looked at.  Otherwise the dates that new or late records fall on are
-    built anew, and no others.
+    The stored snapshots are those of the records in the input folder.  If
+    its files are the same as last time, they are only listed.  Otherwise
+    new files are read to find the dates that they touch.  Only these are
+    built anew, and dates that lost all records are cleared.
     """
     path = f"{dataset_store(spark, data_dir)}/{SNAPSHOT_TABLE}"
-    sightings = tables.sightings(spark, data_dir)
-    found = sightings.select("_metadata.file_path", "_metadata.file_size",
-                             "_metadata.file_modification_time").distinct().agg(
-        F.count("*"), F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()
+    found = files.input_files(spark, tables.table_path(data_dir, "job_sightings")).agg(
+        F.count("*"), F.bit_xor(F.xxhash64(*files.FILE_COLUMNS))).first()
     state, done = f"{found[0]}:{found[1]}", files.finished_marks(spark, path)
     last = done.pop(None, None)
     if state == last:
         return done
-    marks = day_marks(valid_sightings(sightings), utc_date("seen_at"), "sighting_id")
-    stale = sorted(d for d, mark in marks.items() if done.get(d) != mark)
+    marks = sighting_marks(spark, data_dir)
+    stale = sorted(d for d in {*marks, *done} if done.get(d) != marks.get(d))
     if stale:
-        records = sightings if len(stale) == len(marks) else seen_on(sightings, stale)
-        files.write_partitions(build_snapshots(records), path, DATE, stale, present=stale)
-    files.mark_finished(spark, path, {d: marks[d] for d in stale} | {None: state})
+        sightings = tables.sightings(spark, data_dir)
+        records = sightings if {*stale} >= {*marks} else seen_on(sightings, stale)
+        files.write_partitions(build_snapshots(records), path, DATE, stale, present=[d for d in stale if d in marks])
+    files.mark_finished(spark, path, {d: marks.get(d) for d in stale} | {None: state})
     return marks
 
 
+def changed_dates(marks: dict, done: dict) -> list | None:
+    """Dates whose mark is not the one of a stored table, in order.
+
+    None if the table has dates that are gone: then it must be built anew.
+    """
+    if {*done} - {*marks}:
+        return None
+    return sorted(d for d, mark in marks.items() if done.get(d) != mark)
+
+
 def snapshots(spark: SparkSession, data_dir: str, days: Iterable | None = None) -> DataFrame:
     """Stored daily snapshots of a data folder, all days or only ``days``."""
     refresh_snapshots(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.text import hours_between, minutes_between, utc_date
@@ -135,20 +135,22 @@ def late_arrivals_report(spark: SparkSession, data_dir: str, late_hours: float =
         F.max(delay).alias("max_delay_hours"))
 
 
+def on_time(cutoff_hours: float) -> Column:
+    """Whether a sighting landed before the end of its UTC seen date plus ``cutoff_hours``."""
+    next_midnight = F.unix_date(F.date_add(utc_date("seen_at"), 1)).cast("long") \
+        * F.lit(86_400_000_000)
+    return F.unix_micros("ingested_at") < next_midnight + F.lit(int(cutoff_hours * 3_600_000_000))
+
+
 def late_days_report(spark: SparkSession, data_dir: str, cutoff_hours: float = 24) -> DataFrame:
     """Snapshot dates whose content changes once late records are included.
 
-    A sighting is on time when it landed before the end of its UTC seen
-    date plus ``cutoff_hours``.  Both snapshot builds come from the same
-    scan; the comparison is one join on (date, job_ref).
+    See :func:`on_time`.  Both snapshot builds come from the same scan; the
+    comparison is one join on (date, job_ref).
     """
     s = tables.sightings(spark, data_dir)
-    next_midnight = F.unix_date(F.date_add(utc_date("seen_at"), 1)).cast("long") \
-        * F.lit(86_400_000_000)
-    deadline_micros = next_midnight + F.lit(int(cutoff_hours * 3_600_000_000))
-    on_time = s.where(F.unix_micros("ingested_at") < deadline_micros)
     full = build_snapshots(s).select(DATE, KEY, "sighting_id")
-    timely = build_snapshots(on_time).select(DATE, KEY, F.col("sighting_id").alias("_sid"))
+    timely = build_snapshots(s.where(on_time(cutoff_hours))).select(DATE, KEY, F.col("sighting_id").alias("_sid"))
     cmp = full.join(timely, [DATE, KEY], "left")
     out = cmp.groupBy(DATE).agg(
         F.count_if(F.col("_sid").isNull()).alias("n_missing_jobs"),

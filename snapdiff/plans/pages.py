@@ -11,7 +11,7 @@ from snapdiff.functions.urls import canonical_url, job_ref_of_url, resolve_href
 from snapdiff.operators import aggregates
 from snapdiff.operators.minhash import similar_pairs, word_shingles
 from snapdiff.operators.snapshots import latest_per_key
-from snapdiff.plans.common import DATE, KEY, day_marks, in_days, snapshots
+from snapdiff.plans.common import DATE, KEY, changed_dates, day_marks, in_days, snapshots
 from snapdiff.plans.daily import store_path
 from snapdiff.sources import files, tables
 
@@ -146,19 +146,6 @@ def job_details_latest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_good_records(_good_details(spark, data_dir))
 
 
-def upsert_catalogue(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge new per-job records into catalogue rows of the same jobs.
-
-    The newer record (by fetch time, then page id) wins and fetch counts
-    add up, so a failed or title-less fetch never replaces a good record.
-    """
-    rows = current.select(KEY, *CATALOGUE_FIELDS, "n_fetches").unionByName(
-        updates.select(KEY, *CATALOGUE_FIELDS, "n_fetches"))
-    best = F.max_by(F.struct(*CATALOGUE_FIELDS), F.struct(F.col("fetched_at"), F.col("page_id")))
-    return rows.groupBy(KEY).agg(best.alias("_r"), F.sum("n_fetches").alias("n_fetches")) \
-        .select(KEY, *[F.col("_r." + c).alias(c) for c in CATALOGUE_FIELDS], "n_fetches")
-
-
 def job_details_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest good detail record of every job into the stored catalogue.
 
@@ -171,9 +158,9 @@ def job_details_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("kind") == "detail") & (F.col("http_status") == 200))
     marks = day_marks(pages_, utc_date("fetched_at"), "page_id")
     stored, done, _ = files.read_version(spark, root)
-    changed = [d for d, mark in marks.items() if done.get(d) != mark]
-    if stored is None or changed:
-        if stored is None:
+    changed = changed_dates(marks, done)
+    if stored is None or changed != []:
+        if stored is None or not changed:
             rows = latest_good_records(extract_details(pages_))
         else:
             touched = in_days(pages_, "fetched_at", changed).select(

@@ -18,7 +18,7 @@ import time as _time
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,36 +177,52 @@ def read_partitions(spark: SparkSession, path: str, part_col: str, values: Itera
     return df
 
 
-def _rows_or_none(spark: SparkSession, path: str) -> list | None:
+MARKS = T.StructType([T.StructField("run", T.LongType()), T.StructField("day", T.DateType()),
+                      T.StructField("mark", T.StringType())])
+
+
+def _rows_or_none(reader: DataFrameReader, path: str) -> list | None:
     """All rows of a small table, or None if it was never written."""
     try:
-        return spark.read.parquet(path).collect()
+        return reader.schema(MARKS).parquet(path).collect()
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
 
-MARKS = T.StructType([T.StructField("run", T.LongType()), T.StructField("day", T.DateType()),
-                      T.StructField("mark", T.StringType())])
+FILE_COLUMNS = ["file_path", "file_size", "file_modification_time"]
+
+
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """Name, size and time of the files below a path, without reading them."""
+    return spark.read.format("binaryFile").load(path).select(*[f"_metadata.{c}" for c in FILE_COLUMNS])
+
+
+def _progress(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """Number of the last record of progress, and its marks."""
+    rows = _rows_or_none(spark.read.option("recursiveFileLookup", "true"), f"{path.rstrip('/')}/{PROGRESS_DIR}")
+    run = max((r["run"] for r in rows or []), default=0)
+    return run, {r["day"]: r["mark"] for r in rows or [] if r["run"] == run}
 
 
 def finished_marks(spark: SparkSession, path: str) -> dict:
-    """The last mark recorded for each date by :func:`mark_finished`."""
-    rows = _rows_or_none(spark, f"{path.rstrip('/')}/{PROGRESS_DIR}") or []
-    return {r["day"]: r["mark"] for r in sorted(rows, key=lambda r: r["run"])}
+    """The mark of each date recorded by :func:`mark_finished`."""
+    return _progress(spark, path)[1]
 
 
 def mark_finished(spark: SparkSession, path: str, marks: dict) -> None:
     """Record that dates are finished for the state of their input named by a mark.
 
     A date whose input has changed since then has another mark, so it is
-    not taken for finished.  Call this after the dates were written.
+    not taken for finished.  A mark of None removes the date.  Call this
+    after the dates were written.  All marks are written together, next to
+    the record before, which counts until the new one is whole.
     """
-    if marks:
-        rows = [(_time.time_ns(), day, mark) for day, mark in marks.items()]
-        (spark.createDataFrame(rows, MARKS).coalesce(1).write.mode("append")
-         .parquet(f"{path.rstrip('/')}/{PROGRESS_DIR}"))
+    run, known = _progress(spark, path)
+    rows = [(run + 1, day, mark) for day, mark in (known | marks).items() if mark is not None]
+    (spark.createDataFrame(rows or [(run + 1, None, None)], MARKS).coalesce(1).write.mode("overwrite")
+     .parquet(f"{path.rstrip('/')}/{PROGRESS_DIR}/{'ab'[(run + 1) % 2]}"))
 
 
 def read_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, dict, str]:
@@ -214,7 +230,7 @@ def read_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, dict
 
     A table has two slots, ``a`` and ``b``.  See :func:`write_version`.
     """
-    states = {s: _rows_or_none(spark, f"{root}/{s}/state") or [] for s in "ab"}
+    states = {s: _rows_or_none(spark.read, f"{root}/{s}/state") or [] for s in "ab"}
     slot = max("ab", key=lambda s: max((r["run"] for r in states[s]), default=0))
     if not states[slot]:
         return None, {}, "b"

@@ -224,19 +224,8 @@ def test_stored_history_and_registry_are_stable_on_rerun(spark, data_dir):
     assert r1 == r2
 
 
-def test_catalogue_upsert_equals_one_pass(spark, data_dir):
-    from snapdiff.functions.text import utc_date
-    pages_ = tables.board_pages(spark, data_dir).where(
-        (F.col("kind") == "detail") & (F.col("http_status") == 200))
-    days = sorted(r[0] for r in pages_.select(utc_date("fetched_at")).distinct().collect())
-    cut = days[len(days) // 2]
-    early = pages.latest_good_records(pages.extract_details(
-        pages_.where(utc_date("fetched_at") < cut)))
-    late = pages.latest_good_records(pages.extract_details(
-        pages_.where(utc_date("fetched_at") >= cut)))
-    merged = pages.upsert_catalogue(early, late)
+def test_stored_catalogue_equals_one_pass(spark, data_dir):
     whole = pages.job_details_latest_frame(spark, data_dir)
-    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in whole.collect())
     stored = sorted(tuple(r) for r in pages.job_details_latest(spark, data_dir).collect())
     again = sorted(tuple(r) for r in pages.job_details_latest(spark, data_dir).collect())
     assert stored == again == sorted(tuple(r) for r in whole.collect())

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from snapdiff.plans import daily, dashboard, lifetimes, pages
+from snapdiff.plans import common, daily, dashboard, lifetimes, pages
 from snapdiff.session import dataset_store
 from snapdiff.sources import files
 
@@ -54,6 +54,35 @@ def test_change_log_keeps_earlier_dates(spark, twice):
     assert log.select("snapshot_date").distinct().count() > 30
 
 
+def test_records_that_leave_the_input(spark, sf_small, tmp_path):
+    """Dates without records are gone from all results, at once and later."""
+    folder, rest = str(tmp_path / "board"), str(tmp_path / "rest")
+    late = F.col("seen_at") >= F.lit("2026-10-10").cast("timestamp")
+    deliver(spark, sf_small, folder, F.lit(True), F.col("page_id") % 50 == 0)
+    for job in JOBS.values():
+        job(spark, folder).count()
+    deliver(spark, sf_small, folder, late, F.col("page_id") % 100 == 0)
+    deliver(spark, sf_small, rest, late, F.col("page_id") % 100 == 0)
+    expected = rows(daily.snapshot_pairs(spark, rest))
+    assert rows(daily.snapshot_pairs(spark, folder)) == rows(daily.snapshot_pairs(spark, folder)) == expected
+    for name, job in JOBS.items():
+        assert rows(job(spark, folder)) == rows(job(spark, rest)), name
+
+
+def test_only_new_files_are_read_for_their_dates(spark, sf_small, tmp_path):
+    folder = str(tmp_path / "board")
+    path, table = f"{folder}/job_sightings.parquet", spark.read.parquet(f"{sf_small}/job_sightings.parquet")
+    day = F.to_date("seen_at")
+    table.where(day < "2026-09-10").write.parquet(path)
+    before = common.refresh_snapshots(spark, folder)
+    table.where(day == "2026-09-12").coalesce(1).write.mode("append").parquet(path)
+    index = files.read_version(spark, f"{dataset_store(spark, folder)}/sighting_files")[0].count()
+    after = common.refresh_snapshots(spark, folder)
+    assert {**after, **before} == after and len(after) == len(before) + 1
+    assert files.read_version(spark, f"{dataset_store(spark, folder)}/sighting_files")[0].count() == index + 1
+    assert rows(common.snapshots(spark, folder)) == rows(common.build_snapshots(spark.read.parquet(path)))
+
+
 def test_stopped_write_leaves_the_last_version(spark, tmp_path):
     root, day = str(tmp_path), dt.date(2026, 9, 1)
     files.write_version(spark.range(3), root, {day: "one"})
