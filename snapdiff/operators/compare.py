@@ -77,6 +77,25 @@ def snapshot_diff(current: DataFrame, previous: DataFrame | None, keys: Sequence
     return out.select(*keys, "change_type", "changed_columns", *attrs)
 
 
+def change_between(current: Column, previous: Column, compare: Sequence[str],
+                   attrs: Sequence[str]) -> Column:
+    """The change from one struct of attributes to another, NULL if there is none.
+
+    A struct ``change_type, changed_columns, attrs`` with the labels and
+    values of :func:`snapshot_diff`.  A struct that is NULL stands for a
+    key that is absent.
+    """
+    names = F.array_compact(F.array(*[
+        F.when(~current[c].eqNullSafe(previous[c]), F.lit(c)) for c in compare]))
+    both = current.isNotNull() & previous.isNotNull()
+    kind = (F.when(previous.isNull(), F.lit(ADDED)).when(current.isNull(), F.lit(REMOVED))
+            .when(F.size(names) > 0, F.lit(CHANGED)))
+    columns = F.when(both, names).otherwise(F.array().cast("array<string>"))
+    return F.when(kind.isNotNull(), F.struct(
+        kind.alias("change_type"), columns.alias("changed_columns"),
+        *[F.when(current.isNull(), previous[a]).otherwise(current[a]).alias(a) for a in attrs]))
+
+
 def change_history(snapshots: DataFrame, keys: Sequence[str], compare: Sequence[str],
                    attrs: Sequence[str] | None = None, days: Iterable | None = None,
                    date_col: str = "snapshot_date", keep_unchanged: bool = False) -> DataFrame:

@@ -78,6 +78,14 @@ def build_snapshots(sightings: DataFrame) -> DataFrame:
     return snaps.select(*SNAPSHOT_COLUMNS)
 
 
+def snapshot_rows(sightings: DataFrame) -> DataFrame:
+    """Every valid sighting as it would stand in its snapshot."""
+    rows = valid_sightings(sightings).withColumn(DATE, utc_date("seen_at"))
+    for c in TEXT_COLUMNS:
+        rows = rows.withColumn(c, clean_display_text(c))
+    return rows.select(*SNAPSHOT_COLUMNS)
+
+
 SNAPSHOT_TABLE = "snapshots"
 
 

@@ -16,13 +16,13 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.text import utc_date
 from snapdiff.operators import compare
-from snapdiff.plans.common import (CHANGE_COLUMNS, COMPARE, DATE, KEY, SNAPSHOT_COLUMNS, build_snapshots,
-                                   refresh_snapshots, seen_on, snapshots, valid_sightings)
+from snapdiff.plans.common import (CHANGE_COLUMNS, COMPARE, DATE, KEY, SNAPSHOT_COLUMNS, refresh_snapshots,
+                                   seen_on, snapshot_rows, snapshots, valid_sightings)
 from snapdiff.plans.crawls import on_time
 from snapdiff.plans.daily import CHANGE_LOG_TABLE, DIFF_ATTRS, comparison_marks, store_path
 from snapdiff.sources import files, tables
@@ -75,34 +75,49 @@ class DatedState:
         return rows.where("log is not null").select(DATE, KEY, "log.*").select(*CHANGE_COLUMNS)
 
     def correct(self, step: str, new: DataFrame, days: Iterable, present: Iterable, progress: str) -> None:
-        """Replace the snapshots of ``days`` by ``new`` and bring the change log in line.
+        """Replace the snapshots of ``days`` and bring the change log in line.
 
-        ``present`` are those of the days that have rows in ``new``.  The
-        others have no snapshot from here on, so that the date after them
-        is compared with the one before.  ``progress`` is stored together
-        with the step.
+        ``new`` has the sightings of these days as snapshot rows; the latest
+        one of each job counts.  ``present`` are those of the days that have
+        any.  The others have no snapshot from here on, so that the date
+        after them is compared with the one before.  ``progress`` is stored
+        together with the step.
+
+        Every row goes to its own date and to the next one, where it is the
+        row to compare with, so that one grouping does all the work.
         """
         days, present = {*days}, {*present}
         after = sorted({*self.steps} - days | present)
-        following = {after[i] for d in days if (i := bisect_right(after, d)) < len(after)}
-        altered = days | following
-        before = {after[i - 1] for d in altered if (i := bisect_left(after, d))}
-        kept = self.snapshots((altered | before) - days)
-        snaps = new.select(*SNAPSHOT_COLUMNS).unionByName(kept)
-        log = compare.change_history(snaps, [KEY], COMPARE, DIFF_ATTRS, sorted(altered & {*after}))
-
-        columns = {"snap": _struct(SNAPSHOT_FIELDS), "log": _struct(LOG_FIELDS),
-                   "old_sighting_id": "bigint", "old_log": _struct(LOG_FIELDS)}
-
-        def part(rows: DataFrame, **given) -> DataFrame:
-            return rows.select(DATE, KEY, *[given.get(c, F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
-
-        parts = part(snaps.where(F.col(DATE).isin(sorted(altered))),
-                     snap=F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in (DATE, KEY)]))
-        parts = parts.unionByName(part(log, log=F.struct(*[c for c in CHANGE_COLUMNS if c not in (DATE, KEY)])))
-        parts = parts.unionByName(part(self.rows(altered).where("snap is not null or log is not null"),
-                                       old_sighting_id=F.col("snap.sighting_id"), old_log=F.col("log")))
-        (parts.groupBy(DATE, KEY).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+        altered = days | {after[i] for d in days if (i := bisect_right(after, d)) < len(after)}
+        places = [(d, d, False) for d in after if d in altered]
+        places += [(d, following, True) for d, following in zip(after, after[1:]) if following in altered]
+        places = self.spark.createDataFrame(places, f"{DATE} date, place date, earlier boolean")
+
+        rows = new.select(*SNAPSHOT_COLUMNS).unionByName(
+            self.snapshots(({*after} & altered | {after[i - 1] for d in altered if (i := bisect_left(after, d))}) - days))
+        snap = F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in (DATE, KEY)])
+        types = {"snap": _struct(SNAPSHOT_FIELDS), "earlier": "boolean", "old_sighting_id": "bigint",
+                 "old_log": _struct(LOG_FIELDS)}
+
+        def part(rows: DataFrame, day: str, **given) -> DataFrame:
+            return rows.select(F.col(day).alias(DATE), KEY, *[
+                given.get(c, F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+
+        # one row per date: small, however many jobs there are
+        placed = part(rows.join(F.broadcast(places), DATE), "place", snap=snap, earlier=F.col("earlier"))
+        stored = part(self.rows(altered).where("snap is not null or log is not null"), DATE,
+                      old_sighting_id=F.col("snap.sighting_id"), old_log=F.col("log"))
+
+        def latest(where: Column) -> Column:
+            return F.max_by("snap", F.when(where, F.struct("snap.seen_at", "snap.sighting_id")))
+
+        grouped = placed.unionByName(stored).groupBy(DATE, KEY).agg(
+            latest(~F.col("earlier")).alias("snap"), latest(F.col("earlier")).alias("before"),
+            F.max("old_sighting_id").alias("old_sighting_id"),
+            F.first("old_log", ignorenulls=True).alias("old_log"))
+        log = compare.change_between(F.col("snap"), F.col("before"), COMPARE, DIFF_ATTRS)
+        log = F.when(F.col("snap").isNotNull() | F.col("before").isNotNull(), log)
+        (grouped.select(DATE, KEY, "snap", log.cast(_struct(LOG_FIELDS)).alias("log"), "old_sighting_id", "old_log")
          .hint("rebalance", DATE).write.mode("overwrite").partitionBy(DATE)
          .parquet(f"{self.root}/steps/step={step}"))
         marks = {d: step if d in after else None for d in altered}
@@ -124,13 +139,6 @@ def _digest(marks: dict) -> str:
     return hashlib.sha1(repr(sorted((str(k), v) for k, v in marks.items())).encode()).hexdigest()
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """One snapshot row per date and job: that of the latest sighting."""
-    rest = [c for c in SNAPSHOT_COLUMNS if c not in (DATE, KEY)]
-    best = F.max_by(F.struct(*rest), F.struct("seen_at", "sighting_id"))
-    return rows.groupBy(DATE, KEY).agg(best.alias("_best")).select(DATE, KEY, "_best.*")
-
-
 def publish(spark: SparkSession, data_dir: str, state: DatedState, days: Iterable | None = None) -> None:
     """Put dates of a state that has absorbed all records into the common change log.
 
@@ -184,7 +192,7 @@ def absorb_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in sorted({*marks} - {*absorbed}):
         absorbed[delivery] = marks[delivery]
         arrived = files.read_partitions(spark, landed, "delivered", [delivery], schema=records.schema)
-        new = _latest(build_snapshots(arrived).unionByName(state.snapshots(days[delivery])))
+        new = snapshot_rows(arrived).unionByName(state.snapshots(days[delivery]))
         state.correct(str(delivery), new, days[delivery], days[delivery], f"{delivery} {_digest(absorbed)}")
     publish(spark, data_dir, state)
 
@@ -232,7 +240,7 @@ def recompute_late_days(spark: SparkSession, data_dir: str, cutoff_hours: float
     timely = on_time(cutoff_hours)
     if state.progress is None:
         days = _days_of(records.where(timely))
-        state.correct("on_time", build_snapshots(records.where(timely)), days, days, f"{source} on_time")
+        state.correct("on_time", snapshot_rows(records.where(timely)), days, days, f"{source} on_time")
     late = _days_of(records.where(~timely))
     if not state.progress.endswith(" late"):
         state.correct("late", snapshots(spark, data_dir, late), late, late, f"{source} late")
@@ -264,5 +272,5 @@ def retract_crawls(spark: SparkSession, data_dir: str, crawl_ids: Iterable[int]
         records = valid_sightings(tables.sightings(spark, data_dir))
         days = _days_of(records.join(faulty, "crawl_id", "left_semi"))
         rest = seen_on(records, days).join(faulty, "crawl_id", "left_anti")
-        state.correct("retracted", build_snapshots(rest), days, _days_of(rest), f"{source} retracted")
+        state.correct("retracted", snapshot_rows(rest), days, _days_of(rest), f"{source} retracted")
     return _altered_jobs(state, "retracted")
