@@ -119,15 +119,23 @@ def list_item_texts(clean_html, list_tag: str, cls: str) -> Column:
     return F.when(inner.isNotNull(), F.transform(items, lambda x: markup_to_text(x)))
 
 
+_HREF = r'(?is)\bhref\s*=\s*"([^"]*)"'
+
+
 def anchor_hrefs(clean_html, cls: str) -> Column:
     """hrefs of the ``a`` elements of class ``cls``, in document order."""
     tags = F.regexp_extract_all(_c(clean_html), F.lit(r"(?is)<a\b[^>]*>"), F.lit(0))
     with_cls = F.filter(tags, lambda t: t.rlike(rf"(?is){_class_attr(cls)}"))
-    hrefs = F.transform(
-        with_cls, lambda t: F.regexp_extract(t, r'(?is)\bhref\s*=\s*"([^"]*)"', 1))
+    hrefs = F.transform(with_cls, lambda t: F.regexp_extract(t, _HREF, 1))
     return F.filter(hrefs, lambda h: h != F.lit(""))
 
 
+def first_href(clean_html, cls: str) -> Column:
+    """href of the first ``a`` element of class ``cls``, closed or not."""
+    tag = F.regexp_extract(_c(clean_html), rf"(?is)<a\b[^>]*{_class_attr(cls)}[^>]*>", 0)
+    return empty_to_null(F.regexp_extract(tag, _HREF, 1))
+
+
 @dataclass(frozen=True)
 class Field:
     """Where a record field sits in a page and how it is typed.

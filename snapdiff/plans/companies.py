@@ -14,7 +14,7 @@ from snapdiff.plans.daily import CHANGE_HISTORY_BACKFILL_SQL, change_history_fra
 from snapdiff.sources import tables
 
 
-def _profiles_by_key(spark, data_dir) -> DataFrame:
+def profiles_by_key(spark, data_dir) -> DataFrame:
     """(name_key, company_id = least id, n_candidates) of the company profiles."""
     comp = tables.companies(spark, data_dir)
     return (comp.groupBy(name_key("name").alias("name_key"))
@@ -27,7 +27,7 @@ def company_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     names = (tables.sightings(spark, data_dir).where(F.col("company").isNotNull())
              .select("company").distinct()
              .withColumn("name_key", name_key("company")))
-    out = names.join(_profiles_by_key(spark, data_dir), "name_key", "left")
+    out = names.join(profiles_by_key(spark, data_dir), "name_key", "left")
     return out.select("company", "name_key", "company_id",
                       F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates"))
 
@@ -109,7 +109,7 @@ def open_jobs_by_industry(spark: SparkSession, data_dir: str, run_date=None) ->
     snaps = snapshots(spark, data_dir, [run] if run else []) \
         .withColumn("name_key", name_key("company"))
     profiles = tables.companies(spark, data_dir).select("company_id", "industry", "hq_country")
-    resolved = (snaps.join(_profiles_by_key(spark, data_dir).select("name_key", "company_id"),
+    resolved = (snaps.join(profiles_by_key(spark, data_dir).select("name_key", "company_id"),
                            "name_key", "left")
                 .join(profiles, "company_id", "left"))
     ok = F.col("company").isNotNull() & F.col("company_id").isNotNull()

@@ -35,9 +35,13 @@ DETAIL_FIELDS = {
 }
 
 
-def extract_fields(pages: DataFrame, fields: dict, keep: tuple = ()) -> DataFrame:
+def extract_fields(pages: DataFrame, fields: dict, keep: tuple = (),
+                   link_class: str | None = None) -> DataFrame:
     """One typed record per page: ``keep`` columns, job_ref and ``fields``.
 
+    job_ref comes from the page's URL or, with ``link_class``, from the
+    page's first link of that class.
+
     Script, style and comment blocks are removed once per page; every
     field is then one column expression over that text, so extraction is a
     narrow, codegen'd projection with no shuffle and no Python worker.
@@ -47,7 +51,7 @@ def extract_fields(pages: DataFrame, fields: dict, keep: tuple = ()) -> DataFram
     p = pages.withColumn("_clean", html.strip_blocks(body))
     c = F.col("_clean")
     return p.select(*[x for x in keep if x in pages.columns],
-                    job_ref_of_url("url").alias("job_ref"),
+                    job_ref_of_url(html.first_href(c, link_class) if link_class else "url").alias("job_ref"),
                     *[html.field_value(c, f).alias(name) for name, f in fields.items()])
 
 
@@ -66,9 +70,17 @@ def extract_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(records.schema).parquet(path)
 
 
-def extract_details_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract job records from a folder of saved HTML files (url = file path)."""
-    return extract_details(files.read_pages(spark, folder, fmt="html"))
+def extract_saved_pages(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Extract job records from a folder of saved HTML files and store them.
+
+    Each file is one page, named by its page_id.  Saved files have no URL,
+    so the job is taken from the link to apply for it.
+    """
+    pages = files.read_pages(spark, folder, fmt="html").withColumn(
+        "page_id", F.regexp_extract("url", r"([0-9]+)\.html?$", 1).try_cast("bigint"))
+    records = extract_fields(pages, DETAIL_FIELDS, keep=("page_id",), link_class="apply")
+    records.write.mode("overwrite").parquet(store)
+    return spark.read.schema(records.schema).parquet(store)
 
 
 def extract_links(pages: DataFrame, link_class: str = "job-link",
@@ -173,6 +185,44 @@ def job_details_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(KEY, *CATALOGUE_FIELDS, "n_fetches")
 
 
+COMPARED_DETAILS = ["title", "company", "location", "salary_text", "employment_type", "seniority",
+                    "posted_on", "tags", "description"]
+
+
+def detail_versions(details: DataFrame) -> DataFrame:
+    """Each job's first good page and every good one that differs from the one before.
+
+    Good pages have status 200, a job, a title and a description.  Pages
+    are ordered by fetch time, then page_id.  Only digests of the compared
+    fields are ordered per job, so that a job fetched very often does not
+    bring all its descriptions into one task.
+    """
+    kept = ["page_id", "fetched_at", "lang", *COMPARED_DETAILS]
+    good = details.where((F.col("http_status") == 200) & F.col(KEY).isNotNull()
+                         & F.col("title").isNotNull() & F.col("description").isNotNull())
+    digest = F.array(*[F.sha2(F.to_json(F.struct(c)), 256) for c in COMPARED_DETAILS])
+    order = Window.partitionBy(KEY).orderBy("fetched_at", "page_id")
+    differs = F.zip_with("digests", "_before", lambda a, b: a != b)
+    names = F.array(*[F.lit(c) for c in COMPARED_DETAILS])
+    versions = (good.select(KEY, "page_id", "fetched_at", digest.alias("digests"))
+                .withColumn("_before", F.lag("digests").over(order))
+                .withColumn("prev_page_id", F.lag("page_id").over(order))
+                .where(F.col("_before").isNull() | (F.col("digests") != F.col("_before")))
+                .select("page_id", "prev_page_id", F.coalesce(
+                    F.filter(F.zip_with(names, differs, lambda n, d: F.when(d, n)), lambda n: n.isNotNull()),
+                    F.array().cast("array<string>")).alias("changed_fields")))
+    return good.select(KEY, *kept).join(versions, "page_id").select(
+        KEY, "page_id", "fetched_at", "prev_page_id", "changed_fields", *kept[2:])
+
+
+def job_details_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store how the full details of each job changed from fetch to fetch."""
+    details = extract_job_details(spark, data_dir)
+    path, history = store_path(spark, data_dir, "job_details_history"), detail_versions(details)
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def canonical_job_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical URL and job key of every raw job URL of pages and sightings."""
     pages = (tables.board_pages(spark, data_dir).where(F.col("kind") == "detail")

@@ -295,7 +295,6 @@ def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     written.
     """
     if fmt == "html":
-        return (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-                .text(path)
-                .select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("html")))
+        return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                .select(F.col("_metadata.file_path").alias("url"), F.col("content").cast("string").alias("html")))
     return spark.read.format(fmt).load(path)
