@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.llm.arrays import Words, chunks
-from snapdiff.session import checkpoint_dir
+from snapdiff.llm.skew import join_groups
+from snapdiff.session import checkpoint_dir, free_shuffles
 
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -99,22 +100,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                  pa.ListArray.from_arrays(pa.array(cut), pa.array((at - words.first[text]).astype(np.int32)))],
                 ["id", "words_key", "n_words", "hashes", "starts"])
 
-    sampled = texts.mapInArrow(sample, f"id {id_type}, words_key long, n_words long, "
-                                       "hashes array<long>, starts array<int>").checkpoint()
-    same = ["words_key", "n_words"]
-    firsts = (sampled.where(F.col("n_words") >= window).groupBy(same)
-              .agg(F.min("id").alias("first")).checkpoint())
-    originals = sampled.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-
-    def repeated(windows: DataFrame) -> DataFrame:
-        """Hashes that several documents have, with the least of their ids."""
-        return (windows.groupBy("h").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
-                .where("least < greatest").select("h", "least"))
-
-    short = originals.select("id", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
-        "id", F.col("w.hashes").alias("h"), F.col("w.starts").alias("start"))
-    marks = (short.join(repeated(short), "h").groupBy("id")
-             .agg(F.collect_list("start").alias("starts")))
+    def repeated(windows: DataFrame, n_windows: int) -> DataFrame:
+        """The windows that several documents have, with the least of their ids."""
+        groups = (windows.groupBy("h").agg(F.min("id").alias("least"), F.max("id").alias("greatest"),
+                                           F.count("*").alias("n"))
+                  .where("least < greatest").select("h", "least", "n").checkpoint())
+        return join_groups(windows, groups, "h", "n", n_windows)
 
     def extend(batches):
         for batch in chunks(batches, "text"):
@@ -129,12 +120,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 [batch.column("id").take(pa.array(text)), _long(words.window_hashes(at, window)),
                  pa.array((at - words.first[text]).astype(np.int32))], ["id", "h", "start"])
 
-    full = texts.join(marks, "id").mapInArrow(extend, f"id {id_type}, h long, start int").checkpoint()
-    cuts = (full.join(repeated(full), "h").where("least < id").groupBy("id")
-            .agg(F.collect_set("start").alias("cuts")))
-    copies = (sampled.select("id", *same).join(firsts, same).where("first < id")
-              .select("id", F.array(F.lit(-1)).alias("cuts")))
-
     def remove(batches):
         for batch in chunks(batches, "text"):
             words = Words(batch.column("text"))
@@ -158,7 +143,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                  pa.array(kept, pa.binary()).cast(pa.string())],
                 [id_col, "n_words", "n_removed", "kept_text"])
 
-    return (texts.join(cuts.unionByName(copies), "id", "left").dropDuplicates(["id"])
+    with free_shuffles(spark):
+        sampled = texts.mapInArrow(sample, f"id {id_type}, words_key long, n_words long, "
+                                           "hashes array<long>, starts array<int>").checkpoint()
+        same = ["words_key", "n_words"]
+        firsts = (sampled.where(F.col("n_words") >= window).groupBy(same)
+                  .agg(F.min("id").alias("first")).checkpoint())
+        originals = sampled.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+
+        short = originals.select("id", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select(
+            "id", F.col("w.hashes").alias("h"), F.col("w.starts").alias("start"))
+        n_short = sampled.agg(F.sum(F.size("hashes"))).first()[0] or 0
+        marks = repeated(short, n_short).groupBy("id").agg(F.collect_list("start").alias("starts")).checkpoint()
+        full = texts.join(marks, "id").mapInArrow(extend, f"id {id_type}, h long, start int").checkpoint()
+        cuts = (repeated(full, full.count()).where("least < id").groupBy("id")
+                .agg(F.collect_set("start").alias("cuts")))
+        copies = (sampled.select("id", *same).join(firsts, same).where("first < id")
+                  .select("id", F.array(F.lit(-1)).alias("cuts")))
+        gone = cuts.unionByName(copies).checkpoint()
+    return (texts.join(gone, "id", "left").dropDuplicates(["id"])
             .mapInArrow(remove, f"`{id_col}` {id_type}, n_words long, n_removed long, kept_text string"))
 
 
