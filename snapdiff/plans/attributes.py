@@ -10,9 +10,9 @@ from snapdiff.functions.salary import parse_salary
 from snapdiff.functions.text import WHITESPACE_CLASS, utc_date, week_start
 from snapdiff.operators import aggregates, compare
 from snapdiff.plans.common import (DATE, KEY, RUN_DATES_SQL, SNAPSHOTS_SQL, WHITESPACE_RUN_RE2,
-                                   resolve_run,
-                                   snapshots, valid_sightings)
-from snapdiff.sources import tables
+                                   refresh_snapshots, resolve_run, snapshots, valid_sightings)
+from snapdiff.plans.daily import store_path
+from snapdiff.sources import files, tables
 
 
 # ---------------------------------------------------------------- locations
@@ -284,6 +284,55 @@ def approx_distinct_jobs_weekly(spark: SparkSession, data_dir: str,
     return jobs.join(sightings, "week_start")
 
 
+SUMMARY_SCHEMA = f"{DATE} date, jobs binary, companies binary, pay binary, n_pay bigint"
+DISTINCT_BITS = 14
+"""HyperLogLog sketches of 2**14 registers are off by 0.8 % as a rule."""
+QUANTILE_SIZE = 1000
+"""KLL sketches of this size are off by a third of a percent of all ranks."""
+
+
+def daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored row of sketches per snapshot date: its jobs, companies and yearly pay.
+
+    Only new or corrected dates are summarised, from their own snapshots,
+    and replace what was stored for them.
+    """
+    path, marks = store_path(spark, data_dir, "daily_summaries"), refresh_snapshots(spark, data_dir)
+    done = files.finished_marks(spark, path)
+    stale = sorted(d for d in marks if done.get(d) != marks[d])
+    if stale:
+        fx = tables.fx_rates(spark, data_dir)
+        first = fx.agg(F.min("rate_date")).first()[0] or stale[0]
+        rates = rate_calendar(fx, min(first, stale[0]), stale[-1])
+        rows = _yearly_usd(snapshots(spark, data_dir, stale), "salary_text", rates, "usd")
+        summaries = rows.groupBy(DATE).agg(
+            F.hll_sketch_agg(KEY, DISTINCT_BITS).alias("jobs"),
+            F.hll_sketch_agg(F.lower("company"), DISTINCT_BITS).alias("companies"),
+            F.kll_sketch_agg_double("usd", QUANTILE_SIZE).alias("pay"), F.count("usd").alias("n_pay"))
+        files.write_partitions(summaries, path, DATE, stale, present=stale)
+        files.mark_finished(spark, path, {d: marks[d] for d in stale})
+    schema = spark.createDataFrame([], SUMMARY_SCHEMA).schema
+    return files.read_partitions(spark, path, DATE, sorted(marks), schema=schema)
+
+
+def trailing_28d_figures(spark: SparkSession, data_dir: str, window_days: int = 28) -> DataFrame:
+    """Distinct jobs and companies, and median pay, over the days up to each snapshot date.
+
+    Every window is answered from the stored summaries alone: sketches of
+    its days are merged, however many jobs they stand for.
+    """
+    days = daily_summaries(spark, data_dir)
+    windows = days.withColumn("_end", F.explode(F.sequence(F.col(DATE), F.date_add(DATE, window_days - 1)))).join(
+        days.select(F.col(DATE).alias("_end")), "_end")
+    pay = F.kll_merge_agg_double(F.when(F.col("n_pay") > 0, F.col("pay")))
+    merged = windows.groupBy(F.col("_end").alias(DATE)).agg(
+        F.count("*").alias("n_days"), F.hll_sketch_estimate(F.hll_union_agg("jobs")).alias("n_jobs_est"),
+        F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("n_companies_est"),
+        pay.alias("_pay"), F.sum("n_pay").alias("_n"))
+    median = F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_pay", F.lit(0.5)))
+    return merged.select(DATE, "n_days", "n_jobs_est", "n_companies_est", median.alias("median_usd"))
+
+
 def approx_top_skills(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The most frequent canonical skills over all valid sightings.
 
