@@ -11,8 +11,10 @@ addresses with "at" spelled out) are judged by weak supervision:
    how they agree, and with that the probability that a candidate is
    personal data.  It works on counts of vote patterns, of which there are
    at most 3 to the number of labelers, whatever the corpus size.
-3. A classifier (naive Bayes) learns these probabilities from the shape
-   of the candidates, so that it also judges those that got no votes.
+3. A classifier (naive Bayes) learns these probabilities from the votes and
+   the shape of the candidates, so that it also judges those that got no votes.
+
+Strict spans take no part in this: they are known, and look different.
 """
 
 from __future__ import annotations
@@ -63,6 +65,8 @@ CHECKS = {
     "ip": lambda m: m.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})(?:\.|$)){4}$"),
     "card": lambda m: F.when(_digits(m).between(14, 19), _luhn(m)).otherwise(F.lit(False)),
     "phone": lambda m: _digits(m).between(10, 15),
+    # more digits than any telephone number has: a card, or nothing
+    "number": lambda m: (_digits(m) <= 15) | _luhn(m),
 }
 
 
@@ -78,6 +82,9 @@ def candidates(text: Column) -> Column:
     return F.concat(*found)
 
 
+LABELERS = 5
+
+
 def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
@@ -87,9 +94,7 @@ def votes(spans: DataFrame) -> DataFrame:
     before, after = F.lower(F.trim("before")), F.lower(F.trim("after"))
     word = F.regexp_extract(before, r"([^\s:.#]+)[\s:.#]*$", 1)
     n = _digits(F.col("match"))
-    strict = F.col("kind").isin(ALWAYS)
     return spans.withColumn("votes", F.array(
-        _vote(strict, F.lit(False)),
         _vote(word.isin(ANNOUNCING), word.isin(MEASURING)),
         _vote((n >= 14) & (n <= 19) & _luhn(F.col("match")), (n > 15) & ~_luhn(F.col("match"))),
         _vote(F.col("match").rlike(r"[()]|^0[1-9]|[0-9][\x20-][0-9]{3}"), F.col("match").rlike(r"^[12][0-9]{3}[./-]")),
@@ -107,7 +112,7 @@ def vote_probabilities(voted: DataFrame, turns: int = 12) -> DataFrame:
     patterns = voted.groupBy("votes").agg(F.count("*").alias("n")).checkpoint()
     total = F.aggregate("votes", F.lit(0), lambda s, v: s + v)
     p: Column = 1 / (1 + F.exp(-2.0 * total))
-    labelers = range(6)
+    labelers = range(LABELERS)
     for _ in range(turns):
         weighted = patterns.withColumn("p", p)
         sums = [F.sum(F.col("n") * F.col("p")).alias("yes"), F.sum("n").alias("all")]
@@ -128,9 +133,10 @@ def vote_probabilities(voted: DataFrame, turns: int = 12) -> DataFrame:
 
 
 def _features() -> Column:
-    """Properties with few values each, whatever the corpus."""
+    """Votes, and properties with few values each, whatever the corpus."""
     shape = F.regexp_replace(F.regexp_replace("match", "[0-9]+", "9"), "[A-Za-z]+", "a")
     return F.array(
+        *[F.concat(F.lit(f"vote {i} "), F.col("votes")[i].cast("string")) for i in range(LABELERS)],
         F.concat(F.lit("shape "), F.left(shape, F.lit(12))),
         F.concat(F.lit("digits "), F.least(_digits(F.col("match")), F.lit(20)).cast("string")),
         F.concat(F.lit("before "), F.regexp_replace(F.right("before", F.lit(2)), r"\p{L}", "a")),
@@ -138,7 +144,7 @@ def _features() -> Column:
 
 
 def classified(spans: DataFrame) -> DataFrame:
-    """Add ``p``, the probability that a candidate is personal data."""
+    """``id, kind, start, end, p``: the probability that a loose candidate is personal data."""
     voted = votes(spans).withColumn("features", _features()).checkpoint()
     taught = voted.join(vote_probabilities(voted), "votes")
     whole = taught.agg(F.sum("p").alias("yes"), F.count("*").alias("n")).first()
@@ -163,7 +169,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     checkpoint_dir(docs.sparkSession)
     spans = docs.select(F.col(id_col).alias("id"), F.explode(candidates(F.col(text_col))).alias("s")).select(
         "id", "s.*").dropDuplicates(["id", "kind", "start", "end"]).checkpoint()
-    by_text = classified(spans).groupBy("id").agg(F.collect_list(F.struct("kind", "start", "end", "p")).alias("all"))
+    strict = spans.where(F.col("kind").isin(ALWAYS)).select("id", "kind", "start", "end", F.lit(1.0).alias("p"))
+    judged = classified(spans.where(~F.col("kind").isin(ALWAYS))).select(strict.columns)
+    by_text = strict.unionByName(judged).groupBy("id").agg(F.collect_list(F.struct("kind", "start", "end", "p")).alias("all"))
     strict = F.filter("all", lambda s: s["kind"].isin(ALWAYS))
     return by_text.withColumn("strict", strict).select(F.col("id").alias(id_col), F.concat(
         "strict", F.filter("all", lambda s: ~s["kind"].isin(ALWAYS) & (s["p"] >= least) & ~F.exists(
