@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.text import hours_between, minutes_between, utc_date
 from snapdiff.functions.urls import JOB_REF_PATTERN, job_ref_of_url, valid_job_ref
 from snapdiff.plans import daily
-from snapdiff.plans.common import DATE, KEY, build_snapshots, resolve_run
+from snapdiff.plans.common import DATE, KEY, build_snapshots, resolve_run, snapshots
 from snapdiff.plans.daily import store_path
 from snapdiff.sources import files, tables
 
@@ -200,6 +200,46 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("n_extra_rows"))
 
 
+FILLED_COLUMNS = [DATE, KEY, "observed_on", "carried", "title", "company", "location", "salary_text", "category"]
+
+
+def fill_gaps(snaps: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Snapshots with jobs carried over dates on which no crawl could have seen them.
+
+    A job stays from the last date it was listed until it is listed again,
+    or until its feed has a successful crawl that shows it gone.  So each
+    snapshot row knows by itself how long it counts, and only rows followed
+    by a gap are copied.  Dates are those of snapshots and crawls.
+    """
+    dates = sorted({r[0] for r in snaps.select(DATE).union(crawls.select("run_date")).distinct().collect()})
+    good = crawls.where(F.col("status") == "succeeded").select(
+        "feed", F.col("run_date").alias(DATE), F.col("run_date").alias("_success"))
+    seen = snaps.join(crawls.select("crawl_id", "feed"), "crawl_id", "left")
+    # the next success after each date of a feed: one row per feed and date
+    after = Window.partitionBy("feed").orderBy(F.unix_date(DATE)).rangeBetween(1, Window.unboundedFollowing)
+    following = (seen.where(F.col("feed").isNotNull()).select("feed", DATE).distinct()
+                 .withColumn("_success", F.lit(None).cast("date")).unionByName(good)
+                 .withColumn("_gone", F.min("_success").over(after)).select("feed", DATE, "_gone").distinct())
+    rows = (seen.withColumn("_again", F.lead(DATE).over(Window.partitionBy(KEY).orderBy(DATE)))
+            .join(following, ["feed", DATE], "left")
+            .withColumn("observed_on", F.col(DATE)).withColumn("carried", F.lit(False)))
+    end = F.coalesce(F.least("_again", "_gone"), F.date_add(F.lit(dates[-1] if dates else None).cast("date"), 1))
+    all_dates = F.array(*map(F.lit, dates)).cast("array<date>")
+    carried = (rows.withColumn("_end", end)
+               .where(F.col("feed").isNotNull() & (F.datediff("_end", DATE) > 1))
+               .withColumn(DATE, F.explode(F.filter(all_dates, lambda d: (d > F.col("observed_on")) & (d < F.col("_end")))))
+               .withColumn("carried", F.lit(True)))
+    return rows.select(*FILLED_COLUMNS).unionByName(carried.select(*FILLED_COLUMNS))
+
+
+def gap_filled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the snapshots without the holes of failed crawls, by date and apart from the observed ones."""
+    path = daily.store_path(spark, data_dir, "filled_snapshots")
+    filled = fill_gaps(snapshots(spark, data_dir), tables.crawl_runs(spark, data_dir)).checkpoint()
+    written = files.write_partitions(filled, path, DATE)
+    return files.read_snapshots(spark, path, written, schema=filled.schema).select(*FILLED_COLUMNS)
+
+
 INGEST_COLUMNS = ["sighting_id", "crawl_id", "seen_at", "ingested_at", "job_ref", "job_url",
                   "title", "company", "location", "salary_text", "category", "seniority",
                   "employment_type", "tags", "posted_text", "page_no", "position", "seen_date"]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from snapdiff.plans import (attributes, companies, daily, job_table, lifetimes, pages)
+from snapdiff.plans import attributes, companies, crawls, daily, job_table, lifetimes, pages
 from snapdiff.plans.common import snapshots
+from snapdiff.sources import tables
 
 PAGE = """<html lang="en"><body><a href="/jobs">All</a>
 <h1 class="job-title">{title}</h1>
@@ -85,3 +86,22 @@ def test_open_jobs_say_what_the_single_queries_say(spark, sf_small):
         assert (row["lang"], row["description"]) == (
             (details[job]["lang"], details[job]["description"]) if job in details else (None, None))
     assert job_table.open_jobs_enriched(spark, sf_small, "2030-01-01").count() == 0
+
+
+def test_jobs_are_carried_over_failed_crawls(spark, sf_mid):
+    snaps = {(r["snapshot_date"], r["job_ref"]): r for r in snapshots(spark, sf_mid).collect()}
+    runs = tables.crawl_runs(spark, sf_mid).collect()
+    feed = {r["crawl_id"]: r["feed"] for r in runs}
+    good = {(r["feed"], r["run_date"]) for r in runs if r["status"] == "succeeded"}
+    dates = sorted({d for d, _ in snaps} | {r["run_date"] for r in runs})
+    expected, last = {}, {}
+    for day in dates:
+        last = {j: r for j, r in last.items() if (feed.get(r["crawl_id"]), day) not in good}
+        last |= {j: r for (d, j), r in snaps.items() if d == day}
+        for job, r in last.items():
+            if r["snapshot_date"] == day or r["crawl_id"] in feed:
+                expected[day, job] = (r["snapshot_date"], r["snapshot_date"] != day, r["title"], r["company"],
+                                      r["location"], r["salary_text"], r["category"])
+    got = crawls.gap_filled_snapshots(spark, sf_mid).collect()
+    assert {(r[0], r[1]): tuple(r)[2:] for r in got} == expected and len(got) == len(expected)
+    assert any(r["carried"] for r in got)
