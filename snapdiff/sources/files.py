@@ -256,6 +256,79 @@ def write_version(df: DataFrame, root: str, marks: dict) -> DataFrame:
     return spark.read.parquet(f"{root}/{slot}/table")
 
 
+# ------------------------------------------------------------- dated tables
+
+RUN, SLOT = "_run", "_slot"
+
+
+class DatedTable:
+    """A table stored by a date column, of which only altered dates are rewritten.
+
+    Each date has two slots.  A change is written to the slots that aren't
+    in use; an index names the slot of every date and is replaced last, as
+    a whole (see :func:`write_version`).  A run that stops before that
+    leaves the table as it was.  Rows need a date; one job at a time may
+    write.  ``rows`` is None before the first write, and ``marks`` tell
+    what the table has absorbed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, date_col: str, schema: T.StructType):
+        self.spark, self.root, self.date_col = spark, f"{root}/by_{date_col}", date_col
+        self.schema = T.StructType([f for f in schema if f.name != date_col]
+                                   + [T.StructField(date_col, T.DateType())])
+        index, self.marks, _ = read_version(spark, self.root)
+        self.slots = None if index is None else {r[0]: r[1] for r in index.collect()}
+
+    def _files(self) -> DataFrame:
+        """The rows of all slots, with the slot and the run that wrote them."""
+        schema = T.StructType([*self.schema, T.StructField(RUN, T.LongType()), T.StructField(SLOT, T.StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/rows")
+
+    @property
+    def rows(self) -> DataFrame | None:
+        """The stored rows."""
+        if self.slots is None:
+            return None
+        if not self.slots:
+            return self.spark.createDataFrame([], self.schema)
+        there = F.lit(False)
+        for slot in "ab":
+            dates = [d for d, s in self.slots.items() if s == slot]
+            there = there | ((F.col(SLOT) == slot) & F.col(self.date_col).isin(dates))
+        return self._files().where(there).select(self.schema.names)
+
+    def write(self, df: DataFrame, marks: dict, dates: list | None = None) -> None:
+        """Replace the given dates, or the whole table, with ``df``."""
+        slots, run = self.slots or {}, _time.time_ns()
+        in_a = [d for d, s in slots.items() if s == "a"]
+        (df.select(self.schema.names).withColumn(RUN, F.lit(run))
+         .withColumn(SLOT, F.when(F.col(self.date_col).isin(in_a), "b").otherwise("a"))
+         .hint("rebalance", self.date_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.date_col, SLOT)
+         .parquet(f"{self.root}/rows"))
+        written = self._files().where(F.col(RUN) == run)
+        if dates is not None:
+            written = written.where(F.col(self.date_col).isin(dates))
+        new = {r[0]: r[1] for r in written.select(self.date_col, SLOT).distinct().collect()}
+        kept = {} if dates is None else {d: s for d, s in slots.items() if d not in {*dates}}
+        index = self.spark.createDataFrame([*(kept | new).items()], "date date, slot string")
+        write_version(index.coalesce(1), self.root, marks)
+        self.slots, self.marks = kept | new, marks
+
+    def replace(self, old: DataFrame, new: DataFrame, keys: list[str], marks: dict) -> None:
+        """Put the rows ``new`` in the place of the stored rows ``old``.
+
+        Only dates with a row that differs are rewritten.  ``keys`` tell
+        rows apart.
+        """
+        columns = self.schema.names
+        old, new = old.select(columns).checkpoint(), new.select(columns).checkpoint()
+        gone, added = old.exceptAll(new), new.exceptAll(old)
+        dates = [r[0] for r in gone.select(self.date_col).union(added.select(self.date_col)).distinct().collect()]
+        kept = self.rows.where(F.col(self.date_col).isin(dates)).join(gone.select(keys), keys, "left_anti")
+        self.write(kept.unionByName(added), marks, dates)
+
+
 # ---------------------------------------------------------------- snapshots
 
 def write_snapshot(df: DataFrame, path: str, day, fmt: str = "parquet",
