@@ -9,16 +9,17 @@ or nearly so, shares a whole window with it.
 Fingerprints up to ``RADIUS`` bits apart are found through an index over
 four blocks of 16 bits: such a pair has at least one block in common.
 Each find aligns the item with the document, and the weighted similarity
-of the shingles of both texts decides.  Shingles that many items have
-weigh less.
+of the shingles of both texts decides.  Shingles that many items of the
+benchmark have weigh less; those that only the document has weigh in full.
 
 The benchmark is the query set.  It is taken in blocks of bounded size;
-each block is sent to all tasks and compared with all documents.
+one after another is sent to all tasks and compared with all documents.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,7 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.llm.arrays import Words, chunks
+from snapdiff.llm.arrays import Words, chunks, text_parts
+from snapdiff.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIZES = (1, 2, 3, 4, 5, 6, 8, 10, 12, 14, 17, 20, 24)
@@ -79,18 +81,22 @@ def fingerprints(words: Words, sizes: list[int]) -> Iterator[tuple[int, np.ndarr
 
 
 class Items:
-    """A block of benchmark items and the index of their windows."""
+    """A block of benchmark items and the index of their windows.
 
-    def __init__(self, ids: list, texts: list[str]):
+    ``common`` tells how many of all ``total`` items have a shingle, if
+    more than one.
+    """
+
+    def __init__(self, ids: list, texts: list[str], common: dict[int, int], total: int):
         self.ids = ids
         words = Words(pc.utf8_lower(pa.array(texts, pa.string())))
         text, shingles = words.shingles(SHINGLE_WORDS)
         cut = np.searchsorted(text, np.arange(len(ids) + 1))
         self.counts = [Counter(shingles[a:b].tolist()) for a, b in zip(cut[:-1], cut[1:])]
         self.length = words.counts
-        have = Counter(s for c in self.counts for s in c)
-        self.weight = {s: math.log(1 + len(ids) / n) for s, n in have.items()}
-        self.unknown = math.log(1 + len(ids))
+        self.longest = int(self.length.max())
+        self.common = {s: math.log(1 + total / n) for s, n in common.items()}
+        self.rare = math.log(1 + total)
         wanted = np.array([window_size(n) if n else 0 for n in self.length])
         self.sizes = sorted({int(s) for s in wanted if s})
         self.windows = {}
@@ -130,23 +136,40 @@ class Items:
         size = min(SHINGLE_WORDS, self.length[item])
         at = np.arange(a, b - size + 1)
         passage, own = Counter(words.window_hashes(at, size).tolist()), self.counts[item]
-        both = sum(self.weight[s] * n for s, n in (own & passage).items())
-        return both / sum(self.weight.get(s, self.unknown) * n for s, n in (own | passage).items())
+        both = sum(self.common.get(s, self.rare) * n for s, n in (own & passage).items())
+        return both / sum((self.common.get(s, self.rare) if s in own else self.rare) * n
+                          for s, n in (own | passage).items())
+
+
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different shingles of each item, as signed integers."""
+    for batch in chunks(batches, "text"):
+        text, shingles = Words(pc.utf8_lower(batch.column("text"))).shingles(SHINGLE_WORDS)
+        yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(text)), pa.array(shingles.view(np.int64))],
+                                         ["row", "shingle"])
 
 
 def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Items]:
-    """The items with words, in blocks of bounded size."""
-    ids, texts, size = [], [], 0
-    for row in benchmark.select(id_col, text_col).toLocalIterator():
-        if row[1] and row[1].strip():
-            ids.append(row[0])
-            texts.append(row[1])
-            size += len(row[1])
+    """The different items with words, in blocks of bounded size."""
+    items = (benchmark.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct()
+             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    shingles = items.select("row", "text").mapInArrow(_item_shingles, "row long, shingle long").distinct()
+    common = shingles.groupBy("shingle").count().where("count > 1")
+    shared = shingles.join(common, "shingle").groupBy("row").agg(
+        F.collect_list(F.struct("shingle", "count")).alias("common"))
+    total = items.count()
+    ids, texts, size, counts = [], [], 0, {}
+    for row in items.join(shared, "row", "left").select("id", "text", "common").toLocalIterator():
+        ids.append(row[0])
+        texts.append(row[1])
+        size += len(row[1])
+        counts.update((s % (1 << 64), n) for s, n in row[2] or [])
         if len(ids) == BLOCK_ITEMS or size >= BLOCK_BYTES:
-            yield Items(ids, texts)
-            ids, texts, size = [], [], 0
+            yield Items(ids, texts, counts, total)
+            ids, texts, size, counts = [], [], 0, {}
     if ids:
-        yield Items(ids, texts)
+        yield Items(ids, texts, counts, total)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -158,36 +181,48 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     document and item that are similar enough; ``first_word`` counts from 0.
     Case doesn't matter.  Items with fewer than five words
     are one shingle.  Null and empty texts on either side match nothing.
+    Repeated items count once; repeated documents have a row each.  The
+    finds are kept below the session's checkpoint folder.
     """
+    spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     item_type = benchmark.schema[item_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, `{item_col}` {item_type}, similarity double, first_word long"
+    stored_type = benchmark.select(item_col).limit(0).toArrow().schema[0].type
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    result = docs.sparkSession.createDataFrame([], schema)
+    folder = f"{checkpoint_dir(spark)}/benchmark-passages-{uuid.uuid4().hex}"
+    spark.createDataFrame([], schema).write.parquet(folder)
 
     def compare(shared):
         def run(batches):
             items = shared.value
             for batch in chunks(batches, "text"):
-                words, best = Words(pc.utf8_lower(batch.column("text"))), {}
-                for text, item, start in items.aligned(words):
-                    s = items.similarity(words, text, item, start)
-                    if s >= threshold:
-                        place = max(0, start - int(words.first[text]))
-                        best[text, item] = max(best.get((text, item), (0, 0)), (s, -place))
+                best, before = {}, 0
+                for part, size in text_parts(pc.utf8_lower(batch.column("text")), overlap=items.longest):
+                    words = Words(part)
+                    own = None if size is None else int(np.searchsorted(words.starts, size))
+                    for text, item, start in items.aligned(words):
+                        place = start - int(words.first[text])
+                        if own is not None and (place >= own or before and place < 0):
+                            continue  # another part has the whole passage
+                        s = items.similarity(words, text, item, start)
+                        if s >= threshold:
+                            best[text, item] = max(best.get((text, item), (0, 0)), (s, -before - max(0, place)))
+                    before += own or 0
                 texts, found = [t for t, _ in best], [i for _, i in best]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(texts, pa.int64())),
-                     pa.array(items.ids).take(pa.array(found, pa.int64())),
+                     pa.array(items.ids, stored_type).take(pa.array(found, pa.int64())),
                      pa.array([s for s, _ in best.values()], pa.float64()),
                      pa.array([-p for _, p in best.values()], pa.int64())],
                     [id_col, item_col, "similarity", "first_word"])
         return run
 
     for items in item_blocks(benchmark, item_col, item_text_col):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
-        result = result.unionByName(texts.mapInArrow(compare(shared), schema))
-    return result
+        shared = spark.sparkContext.broadcast(items)
+        texts.mapInArrow(compare(shared), schema).write.mode("append").parquet(folder)
+        shared.destroy()
+    return spark.read.schema(schema).parquet(folder)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
