@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.session import checkpoint_dir
+
 FORMATS = ("parquet", "csv", "json")
 
 CSV_OPTIONS = {
@@ -322,6 +324,7 @@ class DatedTable:
         rows apart.
         """
         columns = self.schema.names
+        checkpoint_dir(self.spark)  # sets the folder if the session has none yet
         old, new = old.select(columns).checkpoint(), new.select(columns).checkpoint()
         gone, added = old.exceptAll(new), new.exceptAll(old)
         dates = [r[0] for r in gone.select(self.date_col).union(added.select(self.date_col)).distinct().collect()]
