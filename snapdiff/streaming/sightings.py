@@ -75,7 +75,8 @@ def ingest_batch(batch: DataFrame, target: str, quarantine: str) -> None:
     if stored is not None and days:
         ids = stored.where(F.col("seen_date").isin(days)).select("sighting_id")
         rows = rows.join(ids, "sighting_id", "left_anti")
-    rows.write.mode("append").partitionBy("seen_date").parquet(target)
+    # few files a day, so that later batches find its ids quickly
+    rows.hint("rebalance", "seen_date").write.mode("append").partitionBy("seen_date").parquet(target)
     old_bad = _read_or_none(spark, quarantine)
     if old_bad is not None:
         bad = bad.join(old_bad.select("sighting_id"), "sighting_id", "left_anti")
@@ -83,9 +84,10 @@ def ingest_batch(batch: DataFrame, target: str, quarantine: str) -> None:
 
 
 def start_sighting_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                          checkpoint: str, available_now: bool = True,
+                          files_per_batch: int = 1) -> StreamingQuery:
     """Land arriving records once each, partitioned by seen_date."""
-    w = sighting_stream(spark, source).writeStream.foreachBatch(
+    w = sighting_stream(spark, source, files_per_batch).writeStream.foreachBatch(
         lambda df, _id: ingest_batch(df, target, quarantine))
     return _run(w, checkpoint, available_now)
 
@@ -129,9 +131,10 @@ def alerts_batch(batch: DataFrame, target: str, n_buckets: int) -> None:
 
 
 def start_first_seen_alerts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            n_buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+                            n_buckets: int = 64, available_now: bool = True,
+                            files_per_batch: int = 1) -> StreamingQuery:
     """Keep one alert per job: its earliest sighting, replaced if an earlier one arrives."""
-    w = sighting_stream(spark, source).writeStream.foreachBatch(
+    w = sighting_stream(spark, source, files_per_batch).writeStream.foreachBatch(
         lambda df, _id: alerts_batch(df, target, n_buckets))
     return _run(w, checkpoint, available_now)
 
@@ -154,14 +157,15 @@ def lag_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 
 def start_ingest_lag_hourly(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            files_per_batch: int = 1) -> StreamingQuery:
     """Hourly arrival counts and lags; each sighting counted at its first arrival.
 
     Copies of a record are identical, so they share ingested_at; the
     event-time deduplication on sighting_id therefore only needs state
     for a short watermark behind the newest arrival.
     """
-    deduped = (sighting_stream(spark, source).withWatermark("ingested_at", "2 hours")
+    deduped = (sighting_stream(spark, source, files_per_batch).withWatermark("ingested_at", "2 hours")
                .dropDuplicatesWithinWatermark(["sighting_id"]))
     w = deduped.writeStream.foreachBatch(lambda df, bid: lag_batch(df, bid, target))
     return _run(w, checkpoint, available_now)
@@ -219,9 +223,10 @@ def open_counts_batch(batch: DataFrame, batch_id: int, target: str,
 
 
 def start_daily_open_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            files_per_batch: int = 1) -> StreamingQuery:
     """Distinct jobs per seen date, dropping records later than the 48-hour allowance."""
-    w = sighting_stream(spark, source).writeStream.foreachBatch(
+    w = sighting_stream(spark, source, files_per_batch).writeStream.foreachBatch(
         lambda df, bid: open_counts_batch(df, bid, target))
     return _run(w, checkpoint, available_now)
 
