@@ -22,6 +22,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
+PART = "_part"
+
+
+def gather_days(rows: DataFrame, day: str, key: str, n_days: int) -> DataFrame:
+    """Bring the rows of each day and part of the keys together, with one shuffle.
+
+    Adds the column ``PART``.  Grouping by day, ``PART`` and key and then
+    writing few files per day need no further shuffle.  Fewer days are cut
+    into more parts, so that all tasks have work.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, 4 * partitions // max(n_days, 1))
+    return rows.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(parts))).repartition(day, PART)
+
+
 def daily_snapshot(observations: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
                    day: Column | None = None, date_col: str = "snapshot_date") -> DataFrame:
     """Reduce observations to one row per day and key: the latest one wins.
