@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.text import utc_date
 from snapdiff.operators import compare
+from snapdiff.operators.snapshots import PART, gather_days
 from snapdiff.plans.common import (CHANGE_COLUMNS, COMPARE, DATE, KEY, SNAPSHOT_COLUMNS, refresh_snapshots,
                                    seen_on, snapshot_rows, snapshots, valid_sightings)
 from snapdiff.plans.crawls import on_time
@@ -111,14 +112,14 @@ class DatedState:
         def latest(where: Column) -> Column:
             return F.max_by("snap", F.when(where, F.struct("snap.seen_at", "snap.sighting_id")))
 
-        grouped = placed.unionByName(stored).groupBy(DATE, KEY).agg(
+        grouped = gather_days(placed.unionByName(stored), DATE, KEY, len(altered)).groupBy(DATE, PART, KEY).agg(
             latest(~F.col("earlier")).alias("snap"), latest(F.col("earlier")).alias("before"),
             F.max("old_sighting_id").alias("old_sighting_id"),
             F.first("old_log", ignorenulls=True).alias("old_log"))
         log = compare.change_between(F.col("snap"), F.col("before"), COMPARE, DIFF_ATTRS)
         log = F.when(F.col("snap").isNotNull() | F.col("before").isNotNull(), log)
         (grouped.select(DATE, KEY, "snap", log.cast(_struct(LOG_FIELDS)).alias("log"), "old_sighting_id", "old_log")
-         .hint("rebalance", DATE).write.mode("overwrite").partitionBy(DATE)
+         .write.mode("overwrite").partitionBy(DATE)
          .parquet(f"{self.root}/steps/step={step}"))
         marks = {d: step if d in after else None for d in altered}
         files.mark_finished(self.spark, self.root, marks | {None: progress})
