@@ -165,7 +165,8 @@ def start_ingest_lag_hourly(spark: SparkSession, source: str, target: str, check
     event-time deduplication on sighting_id therefore only needs state
     for a short watermark behind the newest arrival.
     """
-    deduped = (sighting_stream(spark, source, files_per_batch).withWatermark("ingested_at", "2 hours")
+    records = sighting_stream(spark, source, files_per_batch).select("sighting_id", "seen_at", "ingested_at")
+    deduped = (records.withWatermark("ingested_at", "2 hours")
                .dropDuplicatesWithinWatermark(["sighting_id"]))
     w = deduped.writeStream.foreachBatch(lambda df, bid: lag_batch(df, bid, target))
     return _run(w, checkpoint, available_now)
