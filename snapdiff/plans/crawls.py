@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.text import hours_between, minutes_between, utc_date
 from snapdiff.functions.urls import JOB_REF_PATTERN, job_ref_of_url, valid_job_ref
 from snapdiff.plans import daily
-from snapdiff.plans.common import DATE, KEY, build_snapshots, resolve_run, snapshots
+from snapdiff.plans.common import DATE, KEY, resolve_run, snapshots, valid_sightings
 from snapdiff.plans.daily import store_path
 from snapdiff.sources import files, tables
 
@@ -145,17 +145,15 @@ def on_time(cutoff_hours: float) -> Column:
 def late_days_report(spark: SparkSession, data_dir: str, cutoff_hours: float = 24) -> DataFrame:
     """Snapshot dates whose content changes once late records are included.
 
-    See :func:`on_time`.  Both snapshot builds come from the same scan; the
-    comparison is one join on (date, job_ref).
+    See :func:`on_time`.  One grouping finds the sighting that each job's
+    snapshot has with late records and the one it would have without.
     """
-    s = tables.sightings(spark, data_dir)
-    full = build_snapshots(s).select(DATE, KEY, "sighting_id")
-    timely = build_snapshots(s.where(on_time(cutoff_hours))).select(DATE, KEY, F.col("sighting_id").alias("_sid"))
-    cmp = full.join(timely, [DATE, KEY], "left")
-    out = cmp.groupBy(DATE).agg(
-        F.count_if(F.col("_sid").isNull()).alias("n_missing_jobs"),
-        F.count_if(F.col("_sid").isNotNull() & (F.col("_sid") != F.col("sighting_id")))
-        .alias("n_replaced"))
+    latest = F.struct("seen_at", "sighting_id")
+    chosen = valid_sightings(tables.sightings(spark, data_dir)).groupBy(utc_date("seen_at").alias(DATE), KEY).agg(
+        F.max(latest).alias("_full"), F.max(F.when(on_time(cutoff_hours), latest)).alias("_timely"))
+    out = chosen.groupBy(DATE).agg(
+        F.count_if(F.col("_timely").isNull()).alias("n_missing_jobs"),
+        F.count_if(F.col("_timely.sighting_id") != F.col("_full.sighting_id")).alias("n_replaced"))
     return out.where((F.col("n_missing_jobs") > 0) | (F.col("n_replaced") > 0))
 
 
