@@ -94,55 +94,46 @@ def start_sighting_ingest(spark: SparkSession, source: str, target: str, quarant
 
 # ------------------------------------------------------------ first-seen alerts
 
-def alert_bucket(n_buckets: int):
-    """Hash bucket of a job key in the alert table."""
-    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
-
-
 def alert_order() -> list:
     """Earliest sighting first: by seen time, then by the smaller id."""
     return [F.col("first_seen_at").asc(), F.col("sighting_id").asc()]
 
 
-def alerts_batch(batch: DataFrame, target: str, n_buckets: int) -> None:
-    """Upsert the earliest sighting of each job into the alert table.
+def alerts_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Store the batch's sightings that are the earliest of their job so far.
 
-    The table is hash-bucketed by job_ref; a batch rewrites only the
-    buckets holding its jobs (dynamic partition overwrite), after
-    merging them with the batch and checkpointing the merge so the files
-    being replaced are no longer read.
+    They go to the batch's own partition.  A job seen before is written
+    again only if an earlier sighting of it arrives, so a batch writes its
+    new jobs, however many the table holds.  Of the stored alerts only the
+    columns that decide are compared.
     """
     spark = batch.sparkSession
     cand = (batch.where(F.col(KEY).isNotNull())
             .select(KEY, F.col("seen_at").alias("first_seen_at"), "sighting_id", "title",
-                    "company"))
-    cand = latest_per_key(cand, [KEY], alert_order()).withColumn("bucket", alert_bucket(n_buckets))
-    cand = cand.checkpoint(eager=True)
-    buckets = [r[0] for r in cand.select("bucket").distinct().collect()]
-    if not buckets:
-        return
+                    "company", F.lit(True).alias("_new")))
     stored = _read_or_none(spark, target)
-    rows = cand
     if stored is not None:
-        rows = cand.unionByName(stored.where(F.col("bucket").isin(buckets)))
-    merged = latest_per_key(rows, [KEY], alert_order()).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
+        known = stored.where(F.col("batch_id") < batch_id).select(
+            KEY, "first_seen_at", "sighting_id", F.lit(False).alias("_new"))
+        cand = cand.unionByName(known, allowMissingColumns=True)
+    # an equal sighting that is stored comes first: false sorts before true
+    first = latest_per_key(cand, [KEY], [*alert_order(), F.col("_new").asc()])
+    files.write_partition(first.where("_new").drop("_new"), target, "batch_id", batch_id)
 
 
 def start_first_seen_alerts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            n_buckets: int = 64, available_now: bool = True,
+                            available_now: bool = True,
                             files_per_batch: int = 1) -> StreamingQuery:
     """Keep one alert per job: its earliest sighting, replaced if an earlier one arrives."""
     w = sighting_stream(spark, source, files_per_batch).writeStream.foreachBatch(
-        lambda df, _id: alerts_batch(df, target, n_buckets))
+        lambda df, bid: alerts_batch(df, bid, target))
     return _run(w, checkpoint, available_now)
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The alert table: one earliest sighting per job."""
-    return spark.read.parquet(target).select(KEY, "first_seen_at", "sighting_id", "title",
-                                             "company")
+    return latest_per_key(spark.read.parquet(target), [KEY], alert_order()).select(
+        KEY, "first_seen_at", "sighting_id", "title", "company")
 
 
 # ----------------------------------------------------------- ingest lag by hour
