@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.operators.components import connected_components
+from snapdiff.operators.minhash import similar_pairs
 from snapdiff.plans import common, companies, learning, lifetimes, pages
 from snapdiff.plans.lifetimes import REGISTRY_ATTRS
 from snapdiff.sources import tables
@@ -127,12 +128,31 @@ def test_near_duplicates_against_all_pairs(spark, sf_small):
             exact[(a, b)] = len(sh[a] & sh[b]) / len(sh[a] | sh[b])
     got = {(r.job_ref_a, r.job_ref_b): r.similarity
            for r in pages.near_duplicate_postings(spark, sf_small).collect()}
+    # jobs with the same text are each paired with the least of them only
+    least = {b: a for (a, b), s in got.items() if s == 1}
+    assert all(a not in least for a, _ in got)
+    linked = {(a, b): 1.0 if a2 == b2 else got[a2, b2] for a, b in exact
+              for a2, b2 in [sorted((least.get(a, a), least.get(b, b)))] if a2 == b2 or (a2, b2) in got}
     must = {p for p, s in exact.items() if s >= 0.85}
-    assert must <= set(got)
-    for p, s in got.items():
+    assert must <= set(linked) and set(got) <= set(linked)
+    for p, s in linked.items():
         assert s >= 0.7 and abs(s - exact[p]) < 1e-9
 
 
+def test_copies_add_one_pair_each(spark):
+    docs = [(i, ["a", "b", "c", "d", "e"]) for i in range(40)] + [(i, ["a", "b", "c", "d"]) for i in range(40, 70)]
+    got = similar_pairs(spark.createDataFrame(docs, "id int, s array<string>"), "id", "s", 0.7, bands=30, rows=1)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(
+        [(0, i, 1.0) for i in range(1, 40)] + [(40, i, 1.0) for i in range(41, 70)] + [(0, 40, 0.8)])
+
+
+def test_training_rows_are_spread_over_tasks(spark):
+    rows = spark.range(1000).coalesce(1).select(F.col("id").cast("string").alias("job_ref"))
+    sizes = [len(p) for p in learning.spread_rows(rows, 100).rdd.glom().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 1000 and max(sizes) < 200
+    assert learning.spread_rows(rows, 1000).rdd.getNumPartitions() == 1
+
+
 def test_spells_lifetimes_and_survival(spark, data_dir):
     snaps = _snap_rows(spark, data_dir)
     dates = sorted({r.snapshot_date for r in snaps})
