@@ -129,6 +129,19 @@ def salary_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return _salary_features(examples), _salary_features(todo)
 
 
+TRAINING_ROWS = 20_000
+
+
+def spread_rows(examples: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """Deal examples out so that a task trains on about ``most`` of them.
+
+    Training keeps a few KB for each example, far more than its stored row,
+    so the size of the files does not tell how many a task can take.
+    """
+    parts = -(-examples.count() // most)
+    return examples.repartition(parts, KEY) if parts > 1 else examples
+
+
 def train_salary_model(examples: DataFrame, seed: int = 17):
     """Random forest of log pay on hashed attribute tokens.
 
@@ -138,7 +151,7 @@ def train_salary_model(examples: DataFrame, seed: int = 17):
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 10, binary=True)
     rf = RandomForestRegressor(featuresCol="features", labelCol="log_label", numTrees=100,
                                maxDepth=8, seed=seed)
-    data = examples.withColumn("log_label", F.log(F.col("label_usd")))
+    data = spread_rows(examples).withColumn("log_label", F.log(F.col("label_usd")))
     return Pipeline(stages=[tf, rf]).fit(data)
 
 
