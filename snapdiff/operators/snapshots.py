@@ -25,16 +25,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 PART = "_part"
 
 
-def gather_days(rows: DataFrame, day: str, key: str, n_days: int) -> DataFrame:
+def gather_days(rows: DataFrame, day: str, key: str, n_days: int, large: Column | None = None) -> DataFrame:
     """Bring the rows of each day and part of the keys together, with one shuffle.
 
     Adds the column ``PART``.  Grouping by day, ``PART`` and key and then
     writing few files per day need no further shuffle.  Fewer days are cut
-    into more parts, so that all tasks have work.
+    into more parts, so that all tasks have work.  If some days have only a
+    few rows, ``large`` tells the others, and these alone are cut.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, 4 * partitions // max(n_days, 1))
-    return rows.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(parts))).repartition(day, PART)
+    part = F.pmod(F.xxhash64(key), F.lit(parts))
+    return rows.withColumn(PART, part if large is None else F.when(large, part)).repartition(day, PART)
 
 
 def daily_snapshot(observations: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,

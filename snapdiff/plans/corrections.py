@@ -4,7 +4,9 @@ A *dated state* holds the snapshots and the change log of a data folder as
 of the last correction.  Each step writes only the dates that it alters,
 into a folder of its own, and a small table names the step whose rows count
 for each date.  Writing that table is what makes a step take effect.  A run
-that stops before leaves the state as it was, and repeats the step.
+that stops before leaves the state as it was, and repeats the step.  Where a
+few records come late to a date, a step holds only the jobs that they alter,
+and counts on top of the steps before it.
 
 Every row of a step keeps what the row before it said, so that the stored
 steps also report what each correction altered.
@@ -13,15 +15,15 @@ steps also report what each correction altered.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.functions.text import utc_date
 from snapdiff.operators import compare
-from snapdiff.operators.snapshots import PART, gather_days
+from snapdiff.operators.snapshots import PART, gather_days, latest_per_key
 from snapdiff.plans.common import (CHANGE_COLUMNS, COMPARE, DATE, KEY, SNAPSHOT_COLUMNS, refresh_snapshots,
                                    seen_on, snapshot_rows, snapshots, valid_sightings)
 from snapdiff.plans.crawls import on_time
@@ -42,6 +44,8 @@ def _struct(fields: str) -> str:
 STEP_SCHEMA = (f"{KEY} string, snap {_struct(SNAPSHOT_FIELDS)}, log {_struct(LOG_FIELDS)}, "
                f"old_sighting_id bigint, old_log {_struct(LOG_FIELDS)}, step string, {DATE} date")
 
+FEW_RECORDS = 200_000  # late records of one step whose jobs every task can hold
+
 
 class DatedState:
     """Snapshots and change log below ``root``, with the steps that led to them.
@@ -58,24 +62,38 @@ class DatedState:
             files.mark_finished(spark, root, {d: None for d in [*self.steps, None]})
             self.steps, self.progress = {}, None
 
-    def rows(self, days: Iterable) -> DataFrame:
-        """The rows that count for some dates."""
-        paths = [f"{self.root}/steps/step={self.steps[d]}/{DATE}={d}" for d in sorted({*days} & {*self.steps})]
-        if not paths:
+    def _read(self, places: list) -> DataFrame:
+        """Stored rows of some (step, date) pairs."""
+        if not places:
             return self.spark.createDataFrame([], STEP_SCHEMA)
+        paths = [f"{self.root}/steps/step={step}/{DATE}={d}" for step, d in places]
         return self.spark.read.schema(STEP_SCHEMA).option("basePath", f"{self.root}/steps").parquet(*paths)
 
+    def rows(self, days: Iterable) -> DataFrame:
+        """The rows of all steps that count for some dates; a job's last step has its state."""
+        return self._read([(step, d) for d in sorted({*days} & {*self.steps}) for step in self.steps[d].split("+")])
+
+    def _current(self, part: str, days: Iterable | None) -> DataFrame:
+        """The snapshot or log part of some dates, or of all, one row per date and job."""
+        steps = {d: self.steps[d].split("+") for d in sorted({*self.steps} if days is None else {*days} & {*self.steps})}
+        rows = self._read([(s[0], d) for d, s in steps.items()]).where(f"{part} is not null")
+        later = [(step, d) for d, s in steps.items() for step in s[1:]]
+        if later:
+            last = latest_per_key(self._read(later), [DATE, KEY], [F.col("step").desc()])
+            rows = rows.join(last.select(DATE, KEY), [DATE, KEY], "left_anti").unionByName(
+                last.where(f"{part} is not null"))
+        return rows.select(DATE, KEY, f"{part}.*")
+
     def snapshots(self, days: Iterable | None = None) -> DataFrame:
         """Snapshots of some dates, or of all."""
-        rows = self.rows(self.steps if days is None else days)
-        return rows.where("snap is not null").select(DATE, KEY, "snap.*").select(*SNAPSHOT_COLUMNS)
+        return self._current("snap", days).select(*SNAPSHOT_COLUMNS)
 
     def change_log(self, days: Iterable | None = None) -> DataFrame:
         """Change log of some dates, or of all."""
-        rows = self.rows(self.steps if days is None else days)
-        return rows.where("log is not null").select(DATE, KEY, "log.*").select(*CHANGE_COLUMNS)
+        return self._current("log", days).select(*CHANGE_COLUMNS)
 
-    def correct(self, step: str, new: DataFrame, days: Iterable, present: Iterable, progress: str) -> None:
+    def correct(self, step: str, new: DataFrame, days: Iterable, present: Iterable, progress: str,
+                kept: Iterable = (), n_late: int = 0) -> None:
         """Replace the snapshots of ``days`` and bring the change log in line.
 
         ``new`` has the sightings of these days as snapshot rows; the latest
@@ -84,44 +102,65 @@ class DatedState:
         after them is compared with the one before.  ``progress`` is stored
         together with the step.
 
+        ``kept`` are those of the days whose stored snapshots stay, so that
+        ``new`` has only the ``n_late`` further records of them.  If these are
+        few, only their jobs are compared and written again.  Steps that add
+        to a date must be named in ascending order.
+
         Every row goes to its own date and to the next one, where it is the
         row to compare with, so that one grouping does all the work.
         """
-        days, present = {*days}, {*present}
+        days, present, replaced = {*days}, {*present}, {*days} - {*kept}
         after = sorted({*self.steps} - days | present)
-        altered = days | {after[i] for d in days if (i := bisect_right(after, d)) < len(after)}
-        places = [(d, d, False) for d in after if d in altered]
-        places += [(d, following, True) for d, following in zip(after, after[1:]) if following in altered]
-        places = self.spark.createDataFrame(places, f"{DATE} date, place date, earlier boolean")
 
-        rows = new.select(*SNAPSHOT_COLUMNS).unionByName(
-            self.snapshots(({*after} & altered | {after[i - 1] for d in altered if (i := bisect_left(after, d))}) - days))
-        snap = F.struct(*[c for c in SNAPSHOT_COLUMNS if c not in (DATE, KEY)])
-        types = {"snap": _struct(SNAPSHOT_FIELDS), "earlier": "boolean", "old_sighting_id": "bigint",
-                 "old_log": _struct(LOG_FIELDS)}
+        def with_next(some: set) -> set:
+            return some | {after[i] for d in some if (i := bisect_right(after, d)) < len(after)}
+
+        altered = with_next(days)
+        whole = with_next(replaced) if n_late <= FEW_RECORDS else altered
+        before = {d: following for d, following in zip(after, after[1:]) if following in altered}
+        places = [(d, d, False) for d in after if d in days] + [(d, following, True) for d, following in before.items()]
+        places = self.spark.createDataFrame(places, f"{DATE} date, place date, earlier boolean")
+        fields = [c for c in SNAPSHOT_COLUMNS if c not in (DATE, KEY)]
+        types = {"snap": _struct(SNAPSHOT_FIELDS), "earlier": "boolean", "old_step": "string",
+                 "old": f"struct<sighting_id:bigint,log:{_struct(LOG_FIELDS)}>"}
 
         def part(rows: DataFrame, day: str, **given) -> DataFrame:
             return rows.select(F.col(day).alias(DATE), KEY, *[
                 given.get(c, F.lit(None)).cast(t).alias(c) for c, t in types.items()])
 
-        # one row per date: small, however many jobs there are
-        placed = part(rows.join(F.broadcast(places), DATE), "place", snap=snap, earlier=F.col("earlier"))
+        def placed(rows: DataFrame, places: DataFrame) -> DataFrame:
+            # a row to compare with needs no more than what is compared and logged
+            snap = F.struct(*[F.col(c) if c in ("sighting_id", "seen_at", *DIFF_ATTRS)
+                              else F.when(~F.col("earlier"), F.col(c)).alias(c) for c in fields])
+            # one row per date: small, however many jobs there are
+            return part(rows.join(F.broadcast(places), DATE), "place", snap=snap, earlier=F.col("earlier"))
+
+        arrived = placed(new.select(*SNAPSHOT_COLUMNS), places)
         stored = part(self.rows(altered).where("snap is not null or log is not null"), DATE,
-                      old_sighting_id=F.col("snap.sighting_id"), old_log=F.col("log"))
+                      snap=F.when(~F.col(DATE).isin([*replaced]), F.col("snap")), earlier=F.lit(False),
+                      old_step=F.col("step"), old=F.struct("snap.sighting_id", "log")).unionByName(
+            placed(self.rows({*before} - replaced).where("snap is not null").select(DATE, KEY, "snap.*"),
+                   places.where("earlier")))
+        if altered - whole:
+            late = arrived.where(~F.col(DATE).isin([*whole])).select(DATE, KEY, F.lit(True).alias("late")).distinct()
+            stored = stored.join(F.broadcast(late), [DATE, KEY], "left").where(
+                F.col(DATE).isin([*whole]) | F.col("late")).drop("late")
 
         def latest(where: Column) -> Column:
-            return F.max_by("snap", F.when(where, F.struct("snap.seen_at", "snap.sighting_id")))
+            return F.max_by("snap", F.when(where & F.col("snap").isNotNull(), F.struct("snap.seen_at", "snap.sighting_id")))
 
-        grouped = gather_days(placed.unionByName(stored), DATE, KEY, len(altered)).groupBy(DATE, PART, KEY).agg(
+        rows = gather_days(arrived.unionByName(stored), DATE, KEY, len(whole), F.col(DATE).isin([*whole]))
+        grouped = rows.groupBy(DATE, PART, KEY).agg(
             latest(~F.col("earlier")).alias("snap"), latest(F.col("earlier")).alias("before"),
-            F.max("old_sighting_id").alias("old_sighting_id"),
-            F.first("old_log", ignorenulls=True).alias("old_log"))
+            F.max_by("old", "old_step").alias("old"))
         log = compare.change_between(F.col("snap"), F.col("before"), COMPARE, DIFF_ATTRS)
         log = F.when(F.col("snap").isNotNull() | F.col("before").isNotNull(), log)
-        (grouped.select(DATE, KEY, "snap", log.cast(_struct(LOG_FIELDS)).alias("log"), "old_sighting_id", "old_log")
+        (grouped.select(DATE, KEY, "snap", log.cast(_struct(LOG_FIELDS)).alias("log"),
+                        F.col("old.sighting_id").alias("old_sighting_id"), F.col("old.log").alias("old_log"))
          .write.mode("overwrite").partitionBy(DATE)
          .parquet(f"{self.root}/steps/step={step}"))
-        marks = {d: step if d in after else None for d in altered}
+        marks = {d: None if d not in after else step if d in whole else f"{self.steps[d]}+{step}" for d in altered}
         files.mark_finished(self.spark, self.root, marks | {None: progress})
         self.steps = {d: s for d, s in (self.steps | marks).items() if s is not None}
         self.progress = progress
@@ -162,9 +201,10 @@ def absorb_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A delivery is all valid sightings that landed on the same UTC day.  They
     are stored by that day first, so that each is read alone.  A delivery is
-    merged with the stored snapshots of the dates it touches, and only these
-    dates and each one's next are compared again.  Later calls go on with
-    new deliveries; if an earlier one has changed, the store starts anew.
+    merged with the stored snapshots of the dates it touches.  New dates are
+    compared as a whole, and of dates stored before only the jobs that the
+    delivery has.  Later calls go on with new deliveries; if an earlier one
+    has changed, the store starts anew.
 
     Returns per delivery and altered snapshot date the jobs in the snapshot,
     how many of them are new or replaced, and how many rows of the change
@@ -173,10 +213,11 @@ def absorb_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     root = store_path(spark, data_dir, "deliveries")
     records = valid_sightings(tables.sightings(spark, data_dir)).withColumn("delivered", utc_date("ingested_at"))
     found = records.groupBy("delivered").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("sighting_id")).alias("ids"),
-        F.collect_set(utc_date("seen_at")).alias("days")).collect()
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("sighting_id")).alias("ids")).collect()
     marks = {r["delivered"]: f"{r['n']}:{r['ids']}" for r in found}
-    days = {r["delivered"]: r["days"] for r in found}
+    days = {d: {} for d in marks}  # how many records each delivery has of each date
+    for r in records.groupBy("delivered", utc_date("seen_at").alias("seen")).count().collect():
+        days[r["delivered"]][r["seen"]] = r["count"]
 
     landed = f"{root}/landed"
     done = files.finished_marks(spark, landed)
@@ -193,21 +234,26 @@ def absorb_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in sorted({*marks} - {*absorbed}):
         absorbed[delivery] = marks[delivery]
         arrived = files.read_partitions(spark, landed, "delivered", [delivery], schema=records.schema)
-        new = snapshot_rows(arrived).unionByName(state.snapshots(days[delivery]))
-        state.correct(str(delivery), new, days[delivery], days[delivery], f"{delivery} {_digest(absorbed)}")
+        seen = days[delivery]
+        kept = {*seen} & {*state.steps}
+        state.correct(str(delivery), snapshot_rows(arrived), seen, seen, f"{delivery} {_digest(absorbed)}",
+                      kept=kept, n_late=sum(seen[d] for d in kept))
     publish(spark, data_dir, state)
 
-    # counted over all rows of a date, altered or not
     rows = spark.read.schema(STEP_SCHEMA).parquet(f"{root}/steps") if marks else spark.createDataFrame([], STEP_SCHEMA)
     now, old = F.col("log").isNotNull(), F.col("old_log").isNotNull()
     report = rows.where(F.col("step").isin([str(d) for d in marks])).groupBy(
         F.to_date("step").alias("delivery_date"), DATE).agg(
-        F.count("snap").alias("n_open"),
+        F.count_if(F.col("snap").isNotNull() & F.col("old_sighting_id").isNull()).alias("n_new"),
         F.count_if(F.col("snap").isNotNull() & ~F.col("snap.sighting_id").eqNullSafe(F.col("old_sighting_id")))
         .alias("n_upserted"),
         F.count_if(now & ~old).alias("n_log_added"), F.count_if(old & ~now).alias("n_log_withdrawn"),
         F.count_if(now & old & (F.col("log") != F.col("old_log"))).alias("n_log_revised"))
-    return report.where("n_upserted + n_log_added + n_log_withdrawn + n_log_revised > 0")
+    # jobs never leave a snapshot when records arrive; there is one row per delivery and date here
+    so_far = Window.partitionBy(DATE).orderBy("delivery_date")
+    return (report.withColumn("n_open", F.sum("n_new").over(so_far))
+            .where("n_upserted + n_log_added + n_log_withdrawn + n_log_revised > 0")
+            .select("delivery_date", DATE, "n_open", "n_upserted", "n_log_added", "n_log_withdrawn", "n_log_revised"))
 
 
 # ------------------------------------------------- late records and retractions

@@ -149,3 +149,22 @@ def test_retracted_crawls(spark, board):
     state = corrections.DatedState(spark, f"{dataset_store(spark, folder)}/retracted_crawls")
     assert content(state.change_log()) == plain_state(rest)[1]
     assert corrections.retract_crawls(spark, folder, [12345]).count() == 0
+
+
+@pytest.mark.parametrize("few", [corrections.FEW_RECORDS, 0])
+def test_a_late_record_rewrites_its_own_job_only(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(corrections, "FEW_RECORDS", few)
+    rows = [{"sighting_id": 100 * day + k, "crawl_id": 1, "seen_at": FIRST + dt.timedelta(days=day),
+             "ingested_at": FIRST + dt.timedelta(days=day), "job_ref": f"jb-{k}", "title": "Engineer"}
+            for day in range(3) for k in range(20)]
+    rows.append(rows[3] | {"sighting_id": 999, "seen_at": FIRST + dt.timedelta(hours=1), "title": "Manager",
+                           "ingested_at": FIRST + dt.timedelta(days=2)})
+    rows = [dict.fromkeys(tables.SIGHTINGS_SCHEMA.names) | r for r in rows]
+    (spark.createDataFrame([tuple(r.values()) for r in rows], tables.SIGHTINGS_SCHEMA)
+     .write.parquet(f"{tmp_path}/job_sightings.parquet"))
+    assert {tuple(r) for r in corrections.absorb_deliveries(spark, str(tmp_path)).collect()} == plain_report(rows)
+    state = corrections.DatedState(spark, f"{dataset_store(spark, str(tmp_path))}/deliveries")
+    assert content(state.change_log()) == plain_state(rows)[1]
+    assert state.snapshots().count() == 60
+    written = spark.read.parquet(f"{state.root}/steps/step={FIRST.date() + dt.timedelta(days=2)}")
+    assert written.where(written.snapshot_date == FIRST.date()).count() == (1 if few else 20)
