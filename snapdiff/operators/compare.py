@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdiff.operators.snapshots import snapshot_pairs
+from snapdiff.operators.snapshots import snapshot_pairs, spread
 
 ADDED, REMOVED, CHANGED, UNCHANGED = "added", "removed", "changed", "unchanged"
 
@@ -130,6 +130,35 @@ def change_history(snapshots: DataFrame, keys: Sequence[str], compare: Sequence[
     return out.select(date_col, *keys, "change_type", "changed_columns", *attrs)
 
 
+def key_histories(snapshots: DataFrame, key: str, compare: Sequence[str], attrs: Sequence[str],
+                  n_rows: int = 0, date_col: str = "snapshot_date") -> DataFrame:
+    """The rows of :func:`change_history` for one key column, with a single shuffle.
+
+    Each key must be set and occur once a date at most, as in daily
+    snapshots.  All dates of a key come together, so that each row sees the
+    one before and the one after it.  The result stays grouped by key.  With
+    the number of rows, tasks stay small enough to sort in memory.
+    """
+    attrs = list(dict.fromkeys([*compare, *attrs]))
+    _check_comparable(snapshots, [key, *attrs])
+    dates = snapshot_pairs(snapshots, date_col).select(
+        date_col, "prev_date", F.lead(date_col).over(Window.orderBy(date_col)).alias("_next"))
+    # one row per date: small, however many keys there are
+    rows = spread(snapshots.select(date_col, key, F.struct(*attrs).alias("_now")), n_rows, key).join(
+        F.broadcast(dates), date_col)
+    by_date = Window.partitionBy(key).orderBy(date_col)
+    rows = rows.select("*", F.lag(date_col).over(by_date).alias("_seen"), F.lag("_now").over(by_date).alias("_last"),
+                       F.lead(date_col).over(by_date).alias("_again"))
+    now, before = F.col("_now"), F.when(F.col("_seen") == F.col("prev_date"), F.col("_last"))
+    gone = F.when(~F.col("_again").eqNullSafe(F.col("_next")), F.struct(
+        F.lit(REMOVED).alias("change_type"), F.array().cast("array<string>").alias("changed_columns"),
+        *[now[a].alias(a) for a in attrs]))
+    events = F.array(F.struct(F.col(date_col), change_between(now, before, compare, attrs).alias("_change")),
+                     F.struct(F.col("_next").alias(date_col), gone.alias("_change")))
+    return (rows.select(key, F.inline(events)).where(F.col("_change").isNotNull())
+            .select(date_col, key, "_change.*"))
+
+
 def attribute_changes(snapshots: DataFrame, keys: Sequence[str], compare: Sequence[str],
                       date_col: str = "snapshot_date") -> DataFrame:
     """One row per key, date and compare column whose value differs from t-1.

@@ -23,20 +23,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 PART = "_part"
+TASK_ROWS = 200_000
 
 
-def gather_days(rows: DataFrame, day: str, key: str, n_days: int, large: Column | None = None) -> DataFrame:
+def spread(rows: DataFrame, n_rows: int, *cols: str) -> DataFrame:
+    """Shuffle by columns, into more tasks than usual if there are very many rows.
+
+    Each task then has about ``TASK_ROWS`` rows at most, which it can sort in
+    memory, however large the table is.
+    """
+    tasks = -(-n_rows // TASK_ROWS)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *cols) if tasks > usual else rows.repartition(*cols)
+
+
+def gather_days(rows: DataFrame, day: str, key: str, n_days: int, large: Column | None = None,
+                n_rows: int = 0) -> DataFrame:
     """Bring the rows of each day and part of the keys together, with one shuffle.
 
     Adds the column ``PART``.  Grouping by day, ``PART`` and key and then
     writing few files per day need no further shuffle.  Fewer days are cut
     into more parts, so that all tasks have work.  If some days have only a
-    few rows, ``large`` tells the others, and these alone are cut.
+    few rows, ``large`` tells the others, and these alone are cut.  With the
+    number of rows, tasks stay small (see :func:`spread`).
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // TASK_ROWS))
     parts = max(1, 4 * partitions // max(n_days, 1))
     part = F.pmod(F.xxhash64(key), F.lit(parts))
-    return rows.withColumn(PART, part if large is None else F.when(large, part)).repartition(day, PART)
+    return spread(rows.withColumn(PART, part if large is None else F.when(large, part)), n_rows, day, PART)
 
 
 def daily_snapshot(observations: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,

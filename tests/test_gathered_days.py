@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from snapdiff.operators import compare, snapshots
 from snapdiff.operators.snapshots import PART, gather_days
 from snapdiff.plans import common
 from snapdiff.sources import tables
@@ -40,3 +41,16 @@ def test_grouping_gathered_rows_needs_no_other_shuffle(spark):
     assert _shuffles(counts) == 1
     assert sorted(tuple(r) for r in counts.drop(PART).collect()) == sorted(
         tuple(r) for r in rows.groupBy("day", "key").count().collect())
+
+
+def test_large_tables_are_cut_into_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "TASK_ROWS", 50)
+    rows = spark.range(1000).where("id % 7 > 1").select(
+        F.date_add(F.lit("2026-09-01"), (F.col("id") / 100).cast("int")).alias("snapshot_date"),
+        (F.col("id") % 100).cast("string").alias("key"), (F.col("id") % 13 % 2).alias("value"))
+    assert gather_days(rows, "snapshot_date", "key", 10, n_rows=1000).rdd.getNumPartitions() == 20
+    history = compare.key_histories(rows, "key", ["value"], [], n_rows=1000)
+    last = history.groupBy("key").agg(F.max("snapshot_date"))
+    assert last._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(key") == 1
+    assert sorted(map(str, history.collect())) == sorted(
+        map(str, compare.change_history(rows, ["key"], ["value"]).collect()))
