@@ -30,7 +30,11 @@ WATERMARK_HOURS = 48
 
 
 def sighting_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a landing folder of sighting files as a stream, with the declared schema."""
+    """Read a landing folder of sighting files as a stream, with the declared schema.
+
+    Select the columns a job needs before its batches start: a batch
+    reads all columns of the stream each time it is used.
+    """
     return (spark.readStream.schema(SIGHTINGS_SCHEMA)
             .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source))
 
@@ -125,8 +129,8 @@ def start_first_seen_alerts(spark: SparkSession, source: str, target: str, check
                             available_now: bool = True,
                             files_per_batch: int = 1) -> StreamingQuery:
     """Keep one alert per job: its earliest sighting, replaced if an earlier one arrives."""
-    w = sighting_stream(spark, source, files_per_batch).writeStream.foreachBatch(
-        lambda df, bid: alerts_batch(df, bid, target))
+    records = sighting_stream(spark, source, files_per_batch).select(KEY, "seen_at", "sighting_id", "title", "company")
+    w = records.writeStream.foreachBatch(lambda df, bid: alerts_batch(df, bid, target))
     return _run(w, checkpoint, available_now)
 
 
@@ -179,59 +183,47 @@ def open_counts_batch(batch: DataFrame, batch_id: int, target: str,
     """Split a batch into kept and too-late records under a record-level watermark.
 
     A record's watermark is the greatest seen_at among records that
-    arrived strictly before it, minus the allowance.  Earlier batches
-    contribute their stored maximum; within the batch, arrivals are
-    grouped by minute, so the running maximum is a prefix over a small
-    per-minute table plus a window inside each minute.  Each batch writes
-    its kept (day, job) pairs, dropped ids and maximum to its own
-    partition, replaced if the batch is replayed.
+    arrived strictly before it, minus the allowance.  Each batch stores
+    the greatest seen_at per minute of arrival.  The running maximum is
+    that of earlier batches and minutes, from this small table, and that
+    of a window inside the record's own minute.  The records themselves
+    are dealt out once and written as they come: the seen date, whether
+    the record is late, and what is counted of it - the job of a kept
+    one, the sighting of a late one.  A batch that is replayed replaces
+    its own partitions.
     """
     spark = batch.sparkSession
-    valid = batch.where(F.col(KEY).isNotNull()).select("sighting_id", KEY, "seen_at",
-                                                       "ingested_at")
-    stored = _read_or_none(spark, f"{target}/max_seen")
-    prev_max = None
-    if stored is not None:
-        prev_max = stored.where(F.col("batch_id") < batch_id).agg(F.max("max_seen")).first()[0]
     t = F.unix_micros("ingested_at")
-    rows = valid.withColumn("_t", t).withColumn("_m", F.floor(t / F.lit(60_000_000)))
-    minute = rows.groupBy("_m").agg(F.max("seen_at").alias("_mmax"))
-    before = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
-    minute = minute.withColumn("_prefix", F.max("_mmax").over(before)).drop("_mmax")
-    within = Window.partitionBy("_m").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.join(minute, "_m").withColumn("_inmax", F.max("seen_at").over(within))
-    parts = [F.col("_prefix"), F.col("_inmax")]
-    if prev_max is not None:
-        parts.append(F.lit(prev_max))
-    wm_micros = F.unix_micros(F.greatest(*parts)) - F.lit(allowance_hours * 3_600_000_000)
-    late = F.coalesce(F.unix_micros("seen_at") < wm_micros, F.lit(False))
-    rows = rows.withColumn("_late", late).withColumn("seen_date", utc_date("seen_at"))
-    rows = rows.checkpoint(eager=True)
-    kept = rows.where(~F.col("_late")).select("seen_date", KEY).distinct()
-    dropped = rows.where(F.col("_late")).select("seen_date", "sighting_id").distinct()
-    mx = valid.agg(F.max("seen_at").alias("max_seen"))
-    for name, df in (("kept", kept), ("dropped", dropped), ("max_seen", mx)):
-        files.write_partition(df, f"{target}/{name}", "batch_id", batch_id)
+    rows = batch.where(F.col(KEY).isNotNull()).select(
+        "sighting_id", KEY, "seen_at", t.alias("_t"), F.floor(t / F.lit(60_000_000)).alias("minute"))
+    files.write_partition(rows.groupBy("minute").agg(F.max("seen_at").alias("max_seen")),
+                          f"{target}/max_seen", "batch_id", batch_id)
+    stored = spark.read.parquet(f"{target}/max_seen")
+    earlier = stored.where(F.col("batch_id") < batch_id).agg(F.max("max_seen")).first()[0]
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = stored.where(F.col("batch_id") == batch_id).select(
+        "minute", F.max("max_seen").over(before).alias("_prefix"))
+    within = Window.partitionBy("minute").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    highest = F.greatest("_prefix", F.max("seen_at").over(within), F.lit(earlier).cast("timestamp"))
+    late = F.unix_micros("seen_at") < F.unix_micros(highest) - F.lit(allowance_hours * 3_600_000_000)
+    split = rows.join(minutes, "minute").select(
+        utc_date("seen_at").alias("seen_date"), F.coalesce(late, F.lit(False)).alias("late"), KEY, "sighting_id")
+    counted = F.when(F.col("late"), F.col("sighting_id").cast("string")).otherwise(F.col(KEY))
+    files.write_partition(split.select("seen_date", "late", counted.alias("counted")),
+                          f"{target}/records", "batch_id", batch_id)
 
 
 def start_daily_open_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                             available_now: bool = True,
                             files_per_batch: int = 1) -> StreamingQuery:
     """Distinct jobs per seen date, dropping records later than the 48-hour allowance."""
-    w = sighting_stream(spark, source, files_per_batch).writeStream.foreachBatch(
-        lambda df, bid: open_counts_batch(df, bid, target))
+    records = sighting_stream(spark, source, files_per_batch).select("sighting_id", KEY, "seen_at", "ingested_at")
+    w = records.writeStream.foreachBatch(lambda df, bid: open_counts_batch(df, bid, target))
     return _run(w, checkpoint, available_now)
 
 
 def read_daily_open_counts(spark: SparkSession, target: str) -> DataFrame:
     """Distinct kept jobs and dropped records per seen date."""
-    kept = spark.read.parquet(f"{target}/kept").select("seen_date", KEY)
-    dropped = _read_or_none(spark, f"{target}/dropped")
-    jobs = kept.groupBy("seen_date").agg(F.count_distinct(KEY).alias("n_jobs"))
-    if dropped is None:
-        return jobs.withColumn("n_dropped", F.lit(0).cast("bigint"))
-    drops = dropped.groupBy("seen_date").agg(F.count_distinct("sighting_id").alias("n_dropped"))
-    out = jobs.join(drops, "seen_date", "full")
-    return out.select("seen_date", F.coalesce("n_jobs", F.lit(0)).cast("bigint").alias("n_jobs"),
-                      F.coalesce("n_dropped", F.lit(0)).cast("bigint").alias("n_dropped"))
-
+    counted = spark.read.parquet(f"{target}/records").select("seen_date", "late", "counted").distinct()
+    return counted.groupBy("seen_date").agg(F.count_if(~F.col("late")).alias("n_jobs"),
+                                            F.count_if("late").alias("n_dropped"))
